@@ -1,0 +1,27 @@
+"""Reference SQL for the jobs, one file per result, for DuckDB over the tables.
+
+Each ``<name>.sql`` states in plain SQL what one job returns; the tests run it
+in DuckDB over the same Parquet tables and compare the rows with the Spark
+job's. The score of a packet needs the forest walk, which is written out
+level by level in ``scored_packets.sql`` and shared by the report files.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def load(name: str) -> str:
+    """The SQL text of ``<name>.sql``, with shared parts substituted."""
+    text = (_HERE / f"{name}.sql").read_text()
+    for part in ("parsed_log", "scored_log", "classified_log", "parsed_training", "scored_training"):
+        marker = "{{" + part + "}}"
+        if marker in text:
+            text = text.replace(marker, load(f"_{part}"))
+    return text
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
