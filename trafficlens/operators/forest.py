@@ -86,6 +86,9 @@ class ForestArrays:
         is_split = ~np.isnan(feat)
         split_feature[ti, node_ids] = np.where(is_split, np.nan_to_num(feat, nan=-1), -1).astype(np.int64)
         thr = nodes["threshold"].to_numpy(dtype=np.float64, na_value=np.nan)
+        # A split without a threshold never satisfies "value <= threshold",
+        # so every row goes right.
+        thr = np.where(np.isnan(thr), -np.inf, thr)
         threshold[ti, node_ids] = np.where(is_split, thr, np.inf)
         depth = np.floor(np.log2(node_ids + 1.0))
         samples = nodes["n_samples"].to_numpy(dtype=np.float64)
