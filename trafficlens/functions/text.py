@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from trafficlens.functions import col_of
 
 # The stored time layout: year-month-day, a space, 24-hour clock to the second.
-TIMESTAMP_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIMESTAMP_LENGTH = 19
 
-# An optional sign and ASCII digits, nothing else.
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+# White space removed around values: space, tab, line feed, vertical tab,
+# form feed, carriage return.
+WHITESPACE = " \t\n\x0b\x0c\r"
+
+_SIGN_OR_DIGIT = list("+-0123456789")
+_DIGIT = list("0123456789")
 
 # One dotted-quad octet: 1 to 3 decimal digits worth 0 to 255.
 _OCTET = r"(?:[01]?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])"
@@ -26,26 +30,31 @@ DOTTED_IPV4_PATTERN = rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col_of(c), r"\A\s+|\s+\z", "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def parse_int(c) -> Column:
     """Integer written as an optional sign and digits that fits 32 bits, else null.
 
-    ``'4444.0'``, ``'n/a'``, ``'1.2e3'``, empty and null all give null.
+    ``'4444.0'``, ``'n/a'``, ``'1.2e3'``, empty and null all give null. The
+    cast checks the digits and the range; the end checks make sure it had
+    nothing else to strip (a cast also drops control characters).
     """
     t = strip_ws(c)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
+    ends_ok = F.substring(t, 1, 1).isin(*_SIGN_OR_DIGIT) & F.substring(t, -1, 1).isin(*_DIGIT)
+    return F.when(ends_ok, t.try_cast("int"))
 
 
 def parse_timestamp(c) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` (after trimming) as a timestamp, else null.
 
     Other layouts (ISO with ``T`` or ``Z``, epoch seconds, day-first) and
-    impossible dates give null. The session zone must be UTC.
+    impossible dates give null. The pattern's fields are fixed-width except
+    the year, so the length check pins the year to four digits. The session
+    zone must be UTC.
     """
     t = strip_ws(c)
-    return F.when(t.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(t, F.lit(TIMESTAMP_FORMAT)))
+    return F.when(F.length(t) == TIMESTAMP_LENGTH, F.try_to_timestamp(t, F.lit(TIMESTAMP_FORMAT)))
 
 
 def normalize_flags(c) -> Column:

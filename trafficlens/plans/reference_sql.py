@@ -15,7 +15,7 @@ _WALK_LEVELS = 10
 
 
 def _trim(c: str) -> str:
-    return rf"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+    return f"trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 
 
 def _int(c: str) -> str:
