@@ -165,15 +165,22 @@ def size_histogram(classified: DataFrame, bins: int = 30) -> DataFrame:
     The bounds are one scalar subquery; the counts one grouped aggregation.
     """
     sized = classified.filter(F.col("packet_size").isNotNull())
-    bounds = sized.agg(F.min("packet_size").cast("bigint").alias("lo"), F.max("packet_size").cast("bigint").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    width = F.ceil((hi - lo + F.lit(1)) / F.lit(bins)).cast("bigint")
-    binned = sized.select(
-        F.floor((F.col("packet_size").cast("bigint") - lo) / width).cast("int").alias("bin"),
+    bounds = sized.agg(
+        F.struct(
+            F.min("packet_size").cast("bigint").alias("lo"), F.max("packet_size").cast("bigint").alias("hi")
+        ).alias("b")
+    ).scalar()
+    framed = sized.select(
+        F.col("packet_size").cast("bigint").alias("size"),
         "status",
-        lo.alias("_lo"),
-        width.alias("_width"),
+        bounds["lo"].alias("_lo"),
+        F.ceil((bounds["hi"] - bounds["lo"] + F.lit(1)) / F.lit(bins)).cast("bigint").alias("_width"),
+    )
+    binned = framed.select(
+        F.floor((F.col("size") - F.col("_lo")) / F.col("_width")).cast("int").alias("bin"),
+        "status",
+        "_lo",
+        "_width",
     )
     return (
         binned.groupBy("bin", "status", "_lo", "_width")
@@ -315,3 +322,33 @@ def sensor_attack_breakdown(classified: DataFrame) -> DataFrame:
 def alert_table(classified: DataFrame, columns: list[str]) -> DataFrame:
     """Every flagged packet with its fields and attack type, in arrival order."""
     return classified.filter(F.col("prediction") == -1).select(*columns, "attack_type").orderBy("packet_id")
+
+
+def alert_bursts(classified: DataFrame, width: str = "5 minutes", step: str = "1 minute") -> DataFrame:
+    """Each anomalous source's busiest sliding window of ``width``, every ``step``.
+
+    Rows are counted per (source, window) with partial aggregation; the peak
+    per source is a ``max`` over (count, earlier start), itself an aggregate,
+    so a source with a long history never lands in one window partition.
+    Ties go to the earliest window.
+    """
+    flagged = anomalies(classified).filter(F.col("src_ip").isNotNull() & F.col("timestamp").isNotNull())
+    per_window = flagged.groupBy("src_ip", F.window("timestamp", width, step).alias("w")).agg(
+        F.count(F.lit(1)).alias("anomalies")
+    )
+    peak = per_window.groupBy("src_ip").agg(
+        F.max(
+            F.struct(
+                F.col("anomalies").alias("anomalies"),
+                (-F.unix_micros(F.col("w.start"))).alias("neg_start"),
+                F.col("w.start").alias("start"),
+                F.col("w.end").alias("end"),
+            )
+        ).alias("p"),
+    )
+    return peak.select(
+        "src_ip",
+        F.col("p.start").alias("window_start"),
+        F.col("p.end").alias("window_end"),
+        F.col("p.anomalies").alias("anomalies"),
+    ).orderBy(F.col("anomalies").desc(), "src_ip")

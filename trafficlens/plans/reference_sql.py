@@ -483,3 +483,24 @@ CAPTURE_DETECT_SQL = f"""SELECT packet_id, src_ip, dst_ip, dst_port, protocol, p
        '  ⚠ ANOMALY DETECTED: ' || src_ip || ' → ' || dst_ip || ':' || CAST(dst_port AS VARCHAR) || ' ('
        || protocol || ', ' || CAST(packet_size AS VARCHAR) || ' bytes)' AS line
 FROM ({_scored(_DECODED_AS_LOG, CURRENT_MODEL_SQL)}) s WHERE prediction = -1 ORDER BY packet_id"""
+
+SCAN_SUSPECTS_SQL = f"""SELECT src_ip, dst_ip, date_trunc('minute', timestamp) AS minute,
+       CAST(count(*) AS BIGINT) AS syn_packets, CAST(count(DISTINCT dst_port) AS BIGINT) AS distinct_ports,
+       min(dst_port) AS lowest_port, max(dst_port) AS highest_port
+FROM ({PARSED_LOG_SQL}) p
+WHERE upper(protocol) = 'TCP' AND {_trim('flags')} = 'S' AND src_ip IS NOT NULL AND dst_ip IS NOT NULL
+  AND dst_port IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT dst_port) >= 10"""
+
+ALERT_BURSTS_SQL = _over_classified(
+    """, flagged AS (SELECT src_ip, timestamp FROM classified
+                WHERE status = 'ANOMALY' AND src_ip IS NOT NULL AND timestamp IS NOT NULL),
+starts AS (SELECT DISTINCT src_ip, time_bucket(INTERVAL 1 MINUTE, timestamp) - INTERVAL (k) MINUTE AS window_start
+           FROM flagged CROSS JOIN range(0, 5) r(k)),
+counts AS (SELECT s.src_ip, s.window_start, s.window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS anomalies
+           FROM starts s JOIN flagged f ON f.src_ip = s.src_ip
+            AND f.timestamp >= s.window_start AND f.timestamp < s.window_start + INTERVAL 5 MINUTE
+           GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY src_ip ORDER BY anomalies DESC, window_start) AS rn FROM counts)
+SELECT src_ip, window_start, window_end, CAST(anomalies AS BIGINT) AS anomalies FROM ranked WHERE rn = 1"""
+)

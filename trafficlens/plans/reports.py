@@ -111,3 +111,8 @@ def filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_options(classified_table(spark, data_dir))
+
+
+def alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each anomalous source's busiest five-minute window, sliding by a minute."""
+    return reports.alert_bursts(classified_table(spark, data_dir))
