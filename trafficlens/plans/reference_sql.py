@@ -484,13 +484,13 @@ CAPTURE_DETECT_SQL = f"""SELECT packet_id, src_ip, dst_ip, dst_port, protocol, p
        || protocol || ', ' || CAST(packet_size AS VARCHAR) || ' bytes)' AS line
 FROM ({_scored(_DECODED_AS_LOG, CURRENT_MODEL_SQL)}) s WHERE prediction = -1 ORDER BY packet_id"""
 
-SCAN_SUSPECTS_SQL = f"""SELECT src_ip, dst_ip, date_trunc('minute', timestamp) AS minute,
-       CAST(count(*) AS BIGINT) AS syn_packets, CAST(count(DISTINCT dst_port) AS BIGINT) AS distinct_ports,
-       min(dst_port) AS lowest_port, max(dst_port) AS highest_port
+SCAN_SUSPECTS_SQL = f"""SELECT src_ip, CAST(count(*) AS BIGINT) AS syn_packets,
+       CAST(count(DISTINCT dst_port) AS BIGINT) AS distinct_ports,
+       CAST(count(DISTINCT dst_ip) AS BIGINT) AS distinct_targets,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
 FROM ({PARSED_LOG_SQL}) p
-WHERE upper(protocol) = 'TCP' AND {_trim('flags')} = 'S' AND src_ip IS NOT NULL AND dst_ip IS NOT NULL
-  AND dst_port IS NOT NULL AND timestamp IS NOT NULL
-GROUP BY ALL HAVING count(DISTINCT dst_port) >= 10"""
+WHERE upper(protocol) = 'TCP' AND {_trim('flags')} = 'S' AND src_ip IS NOT NULL AND dst_port IS NOT NULL
+GROUP BY src_ip HAVING count(DISTINCT dst_port) >= 20"""
 
 ALERT_BURSTS_SQL = _over_classified(
     """, flagged AS (SELECT src_ip, timestamp FROM classified
