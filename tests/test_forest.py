@@ -147,3 +147,25 @@ def test_row_numbers_follow_the_order(spark):
         assert [n for _, n in mine] == list(range(1, len(mine) + 1))
     plain = number_rows(df, [F.col("v")], name="n").collect()
     assert sorted((r["v"], r["n"]) for r in plain) == [(v, i + 1) for i, v in enumerate(sorted(v for _, v in rows))]
+
+
+def test_dictionaries_agree_on_both_paths(spark):
+    parsed = parsed_training(spark, data_dir("odd"))
+    small = sorted(tuple(r) for r in fit_dictionaries(parsed).collect())
+    large = sorted(tuple(r) for r in fit_dictionaries(parsed, small=0).collect())
+    assert small == large and len(small) > 0
+
+
+def test_ml_estimator_fit_transform_save_load(spark):
+    from trafficlens.operators.ml import IsolationForest, IsolationForestModel
+
+    parsed = parsed_training(spark, data_dir("sf0.001"))
+    model = IsolationForest(numTrees=30, seed=7).fit(parsed)
+    scored = model.transform(parsed)
+    assert set(scored.columns) >= {"anomaly_score", "prediction", "status"}
+    path = tempfile.mkdtemp(prefix="ml-")
+    model.save(path)
+    again = IsolationForestModel.load(path).transform(parsed)
+    a = {r["packet_id"]: r["anomaly_score"] for r in scored.select("packet_id", "anomaly_score").collect()}
+    b = {r["packet_id"]: r["anomaly_score"] for r in again.select("packet_id", "anomaly_score").collect()}
+    assert a.keys() == b.keys() and max(abs(a[k] - b[k]) for k in a) < 1e-12

@@ -102,12 +102,14 @@ def model_features(encoded: DataFrame, features: list[str] = DEFAULT_FEATURES) -
     )
 
 
-def fit_dictionaries(parsed: DataFrame) -> DataFrame:
+def fit_dictionaries(parsed: DataFrame, small: int = INLINE_LIMIT) -> DataFrame:
     """Learn the codes: distinct protocols as stored and normalised flags.
 
     Each feature's distinct values are sorted by code point and coded 0, 1, ...
-    Null protocols are ignored. Codes come from a distributed row numbering,
-    so a dictionary of any size never lands in one task.
+    Null protocols are ignored. Up to ``small`` distinct values are sorted on
+    the driver after a size check; larger dictionaries are coded by a
+    distributed row numbering, so a dictionary of any size never lands in one
+    task.
     """
     values = parsed.select(
         F.explode(
@@ -118,6 +120,13 @@ def fit_dictionaries(parsed: DataFrame) -> DataFrame:
         ).alias("kv")
     ).select("kv.feature", "kv.value")
     distinct = values.filter(F.col("value").isNotNull()).distinct()
+    head = distinct.limit(small + 1).collect()
+    if len(head) <= small:
+        by_feature: dict[str, list[str]] = {}
+        for r in head:
+            by_feature.setdefault(r["feature"], []).append(r["value"])
+        rows = [(f, v, i) for f, vs in sorted(by_feature.items()) for i, v in enumerate(sorted(vs))]
+        return parsed.sparkSession.createDataFrame(rows, "feature string, value string, code int")
     numbered = number_rows(distinct, [F.col("value")], partition_by=["feature"], name="code")
     return numbered.select("feature", "value", (F.col("code") - 1).cast("int").alias("code"))
 
