@@ -104,10 +104,12 @@ def test_fitted_forest_obeys_the_tree_laws(spark):
 
 def test_training_flags_about_a_tenth_and_survives_storage(spark):
     parsed = parsed_training(spark, data_dir("sf0.01"))
-    model, scored = detection.train_model(parsed, model_id=1, n_trees=100)
-    n = scored.count()
-    flagged = scored.filter(F.col("prediction") == -1).count()
+    model, counts = detection.train_model(parsed, model_id=1, n_trees=100)
+    n, flagged = counts["total_rows"], counts["predicted_anomalies"]
+    assert n == parsed.count()
     assert 0.05 * n <= flagged <= math.ceil(0.1 * n)
+    assert detection.score_packets(parsed, model).filter(F.col("prediction") == -1).count() == flagged
+    assert counts["labelled_anomalies"] == parsed.filter(F.col("label") == "anomaly").count()
     store = tempfile.mkdtemp(prefix="store-")
     save_model(spark, model, store)
     loaded = load_model(spark, store)

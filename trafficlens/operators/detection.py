@@ -54,11 +54,13 @@ def score_packets(parsed: DataFrame, model: ForestModel) -> DataFrame:
     ).withColumn("status", status_of("prediction"))
 
 
-def score_only(parsed: DataFrame, model: ForestModel) -> DataFrame:
-    """``packet_id`` and ``anomaly_score`` only (for calibration)."""
+def score_only(parsed: DataFrame, model: ForestModel, keep: list[str] | None = None) -> DataFrame:
+    """``packet_id`` and ``anomaly_score`` (plus ``keep``), for calibration."""
     encoded = encode_features(spread(parsed), model.dictionaries)
     inputs = [feature_column(f) for f in model.features]
-    return encoded.select("packet_id", model.score_column(parsed.sparkSession, inputs).alias("anomaly_score"))
+    return encoded.select(
+        "packet_id", *(keep or []), model.score_column(parsed.sparkSession, inputs).alias("anomaly_score")
+    )
 
 
 def unscored(parsed: DataFrame) -> DataFrame:
@@ -167,13 +169,15 @@ def train_model(
     contamination: float = 0.1,
     seed: int = 42,
     features: list[str] = DEFAULT_FEATURES,
-) -> tuple[ForestModel, DataFrame]:
+) -> tuple[ForestModel, dict[str, int]]:
     """Fit dictionaries, trees and cutoff on parsed training rows.
 
-    Returns the model and the training rows with their scores and verdicts.
-    The label, when present, is never used for fitting.
+    Returns the model and the training counts: ``total_rows``,
+    ``predicted_anomalies`` (strictly above the cutoff) and
+    ``labelled_anomalies`` (label exactly ``anomaly``, when a label column
+    exists). The label is never used for fitting. The training rows are
+    scored once; cutoff and counts come from those persisted scores.
     """
-    spark = parsed.sparkSession
     dictionaries = Dictionaries.from_table(fit_dictionaries(parsed))
     encoded = encode_features(parsed, dictionaries)
     inputs = [feature_column(f).alias(f"f_{f}") for f in features]
@@ -183,7 +187,6 @@ def train_model(
             feats, [f"f_{f}" for f in features], n_trees=n_trees, max_samples=max_samples, seed=seed
         )
         nodes = nodes_df.toPandas().sort_values(["tree_id", "node_id"]).reset_index(drop=True)
-        rows = feats.count()
     finally:
         feats.unpersist()
     model = ForestModel(
@@ -197,15 +200,28 @@ def train_model(
         max_depth=depth_cap,
         contamination=contamination,
         random_state=seed,
-        training_rows=rows,
         trained_at=datetime.now(),
         features=list(features),
     )
-    scores = score_only(parsed, model)
-    cutoff, _ = exact_quantile(scores, "anomaly_score", 1.0 - contamination)
-    model.cutoff = float(cutoff)
-    log.info("trained model %s on %s rows, cutoff %.6f", model_id, rows, model.cutoff)
-    return model, score_packets(parsed, model)
+    has_label = "label" in parsed.columns
+    scores = score_only(parsed, model, keep=["label"] if has_label else None).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cutoff, rows = exact_quantile(scores, "anomaly_score", 1.0 - contamination)
+        model.cutoff = float(cutoff)
+        model.training_rows = rows
+        counted = scores.agg(
+            F.count_if(F.col("anomaly_score") > F.lit(model.cutoff)).alias("predicted"),
+            (F.count_if(F.col("label") == "anomaly") if has_label else F.lit(0)).alias("labelled"),
+        ).first()
+    finally:
+        scores.unpersist()
+    counts = {
+        "total_rows": int(rows),
+        "predicted_anomalies": int(counted["predicted"]),
+        "labelled_anomalies": int(counted["labelled"]),
+    }
+    log.info("trained model %s: %s", model_id, counts)
+    return model, counts
 
 
 def is_anomaly():

@@ -15,6 +15,8 @@ from trafficlens.operators.numbering import number_rows
 
 ALL = "All"
 FILTER_COLUMNS = ("protocol", "status", "attack_type")
+OPTIONS_SCHEMA = "filter_name string, rank int, option string"
+SMALL_OPTIONS = 10_000
 
 
 def traffic_filter(
@@ -94,8 +96,9 @@ def filter_counts(classified: DataFrame, protocol: str = ALL, status: str = ALL,
 def filter_options(classified: DataFrame) -> DataFrame:
     """``All`` at rank 0, then each column's distinct non-null values ascending.
 
-    Values are numbered with a distributed row numbering, so even a column
-    full of distinct junk never lands in one task.
+    Up to ``SMALL_OPTIONS`` values are sorted on the driver after a size
+    check; beyond that they are numbered with a distributed row numbering, so
+    even a column full of distinct junk never lands in one task.
     """
     spark = classified.sparkSession
     values = classified.select(
@@ -104,8 +107,15 @@ def filter_options(classified: DataFrame) -> DataFrame:
         ).alias("kv")
     ).select("kv.filter_name", "kv.option")
     distinct = values.filter(F.col("option").isNotNull()).distinct()
+    alls = [(c, 0, ALL) for c in FILTER_COLUMNS]
+    head = distinct.limit(SMALL_OPTIONS + 1).collect()
+    if len(head) <= SMALL_OPTIONS:
+        by_name: dict[str, list[str]] = {}
+        for r in head:
+            by_name.setdefault(r["filter_name"], []).append(r["option"])
+        rows = alls + [(n, i + 1, o) for n, opts in by_name.items() for i, o in enumerate(sorted(opts))]
+        return spark.createDataFrame(rows, OPTIONS_SCHEMA).orderBy("filter_name", "rank")
     ranked = number_rows(distinct, [F.col("option")], partition_by=["filter_name"], name="rank")
-    alls = spark.createDataFrame([(c, 0, ALL) for c in FILTER_COLUMNS], "filter_name string, rank int, option string")
-    return alls.unionByName(ranked.select("filter_name", F.col("rank").cast("int"), "option")).orderBy(
-        "filter_name", "rank"
-    )
+    return spark.createDataFrame(alls, OPTIONS_SCHEMA).unionByName(
+        ranked.select("filter_name", F.col("rank").cast("int"), "option")
+    ).orderBy("filter_name", "rank")

@@ -72,27 +72,35 @@ def refresh_dashboard(
     return spark.read.parquet(out_path)
 
 
-def classified_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persisted classified table for a data folder, refreshed when inputs change."""
-    prepare(spark)
-    live = table_path(data_dir, LOG)
-    key = (
+def _refresh_key(spark: SparkSession, data_dir: str) -> tuple:
+    return (
         spark.sparkContext.applicationId,
         data_dir,
-        content_signature(spark, live),
+        content_signature(spark, table_path(data_dir, LOG)),
         content_signature(spark, table_path(data_dir, "detector_models")),
     )
+
+
+def classified_table(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
+    """The persisted classified table for a data folder.
+
+    A refresh scores and classifies the live log into a new folder. Without
+    ``refresh`` the latest table of this session is reused while the log and
+    the model table are unchanged, so the reports of one refresh all read the
+    same verdicts.
+    """
+    prepare(spark)
+    key = _refresh_key(spark, data_dir)
     path = _PERSISTED.get(key)
-    if path is None or not path_exists(spark, path):
+    if refresh or path is None or not path_exists(spark, path):
         path = run_dir(spark, "classified")
-        refresh_dashboard(spark, live, table_path(data_dir, TRAINING), data_dir, path)
+        refresh_dashboard(
+            spark, table_path(data_dir, LOG), table_path(data_dir, TRAINING), data_dir, path
+        )
         _PERSISTED[key] = path
     return spark.read.parquet(path)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one refresh of the report job into a new folder and return its table."""
-    out = run_dir(spark, "dashboard")
-    return refresh_dashboard(
-        spark, table_path(data_dir, LOG), table_path(data_dir, TRAINING), data_dir, out
-    ).select(*CLASSIFIED_COLUMNS)
+    """Run one refresh of the report job and return the table the reports read."""
+    return classified_table(spark, data_dir, refresh=True).select(*CLASSIFIED_COLUMNS)

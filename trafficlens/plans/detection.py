@@ -78,17 +78,9 @@ def train_detector(spark: SparkSession, data_dir: str, store_dir: str | None = N
     prepare(spark)
     store = store_dir or run_dir(spark, "models")
     parsed = parsed_training(spark, data_dir)
-    model, scored = detection.train_model(parsed, next_model_id(spark, store))
+    model, counts = detection.train_model(parsed, next_model_id(spark, store))
     save_model(spark, model, store)
-    counts = scored.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("label") == "anomaly").alias("labelled_anomalies"),
-        F.count_if(F.col("prediction") == -1).alias("predicted_anomalies"),
-    ).first()
-    log.info(
-        "training: %s rows, %s labelled anomalies, %s predicted",
-        counts["total_rows"], counts["labelled_anomalies"], counts["predicted_anomalies"],
-    )
+    log.info("training counts: %s", counts)
     return spark.createDataFrame(
         [(counts["total_rows"], counts["labelled_anomalies"], counts["predicted_anomalies"], model.n_trees)],
         "total_rows bigint, labelled_anomalies bigint, predicted_anomalies bigint, n_trees int",
