@@ -10,8 +10,9 @@ anomalous (Liu, Ting and Zhou, "Isolation Forest", ICDM 2008).
 Scoring runs as a vectorised pandas UDF over Arrow batches: the whole batch
 steps down each tree one level at a time without branches (leaves point to
 themselves), with the node arrays broadcast once per executor. Growing runs
-one tree per group with ``applyInPandas`` over a bounded sample (at most
-``max_samples`` rows per tree), however large the training table is.
+in parallel over tree ids with ``mapInPandas`` from a bounded, broadcast
+sample pool (at most ``n_trees * max_samples`` rows), however large the
+training table is.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,50 +186,57 @@ def fit_forest(
 ) -> tuple[DataFrame, int, int]:
     """Grow ``n_trees`` isolation trees; returns (node rows, sample size, depth cap).
 
-    Sampling is by hash rank, so it does not depend on partitioning: a pool of
-    at most ``n_trees * max_samples`` rows with the smallest hash of
-    ``(seed, id)`` is kept by a per-partition top-k, then each tree takes the
+    Sampling is by hash rank, so it does not depend on partitioning. A pool
+    of at most ``n_trees * max_samples`` rows with the smallest hash of
+    ``(seed, id, features)`` is kept by a per-partition top-k; that bound
+    holds however large the training table is, so the pool is checked,
+    collected and broadcast. Trees are then grown in parallel, one
+    ``mapInPandas`` task per slice of tree ids: each tree takes the
     ``m = min(max_samples, n)`` pool rows with the smallest hash of
-    ``(seed, tree, id)``. Only the pool (bounded, never the full table) is
-    repeated per tree. Random choices inside a tree come from a generator
-    seeded with ``(seed, tree)``.
+    ``(seed, tree, id)`` and draws its split choices from a generator seeded
+    with ``(seed, tree)``.
     """
+    spark = features.sparkSession
     n = features.count()
     if n < 2:
         raise ValueError("an isolation forest needs at least two training rows")
     m = min(max_samples, n)
     depth_cap = int(math.ceil(math.log2(m)))
     pool_size = min(n, n_trees * m)
-    ident = F.col(id_col)
     x_cols = [F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(input_cols)]
-    pool = (
-        features.select(ident.alias("_tl_id"), *x_cols)
-        .withColumn("_tl_h", F.xxhash64(F.lit(seed), F.col("_tl_id"), *[F.col(f"x{i}") for i in range(len(input_cols))]))
-        .orderBy("_tl_h", "_tl_id")
-        .limit(pool_size)
+    hashed = features.select(F.col(id_col).cast("bigint").alias("_tl_id"), *x_cols).withColumn(
+        "_tl_h", F.xxhash64(F.lit(seed), F.col("_tl_id"), *[F.col(f"x{i}") for i in range(len(input_cols))])
     )
-    per_tree = (
-        pool.select(F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"), "*")
-        .withColumn("_tl_h2", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_tl_h")))
-        .withColumn(
-            "_tl_rank",
-            F.row_number().over(Window.partitionBy("tree_id").orderBy("_tl_h2", "_tl_h", "_tl_id")),
-        )
-        .filter(F.col("_tl_rank") <= m)
-        .drop("_tl_h", "_tl_h2", "_tl_id")
-    )
-    grow = _make_grower(len(input_cols), depth_cap, seed)
-    nodes = per_tree.groupBy("tree_id").applyInPandas(grow, schema=NODE_SCHEMA)
+    pool = hashed.orderBy("_tl_h", "_tl_id").limit(pool_size).toPandas()
+    if len(pool) > n_trees * max_samples:
+        raise ValueError("training pool exceeds its bound")
+    ids = pool["_tl_id"].to_numpy(dtype=np.int64)
+    x = pool[[f"x{i}" for i in range(len(input_cols))]].to_numpy(dtype=np.float64)
+    payload = spark.sparkContext.broadcast((ids, x))
+    grow = _make_grower(payload, m, depth_cap, seed)
+    slices = max(1, min(n_trees, spark.sparkContext.defaultParallelism))
+    tree_ids = spark.range(0, n_trees, 1, numPartitions=slices).select(F.col("id").cast("int").alias("tree_id"))
+    nodes = tree_ids.mapInPandas(grow, schema=NODE_SCHEMA)
     return nodes, m, depth_cap
 
 
-def _make_grower(n_features: int, depth_cap: int, seed: int):
-    """Per-tree growing function for ``applyInPandas``; self-contained for shipping."""
+def _make_grower(payload, m: int, depth_cap: int, seed: int):
+    """Per-task tree growing for ``mapInPandas``; self-contained for shipping."""
+    mask = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+    def mix(v):
+        with np.errstate(over="ignore"):
+            v = (v ^ (v >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+            v = (v ^ (v >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+            return (v ^ (v >> np.uint64(31))) & mask
+
+    def sample(ids, tree_id):
+        with np.errstate(over="ignore"):
+            salt = mix(np.array([seed * 1_000_003 + tree_id], dtype=np.uint64))[0]
+        keys = mix(ids.view(np.uint64) ^ salt)
+        return np.lexsort((ids, keys))[:m]
 
-    def grow(sample: pd.DataFrame) -> pd.DataFrame:
-        sample = sample.sort_values("_tl_rank")
-        tree_id = int(sample["tree_id"].iloc[0])
-        x = sample[[f"x{i}" for i in range(n_features)]].to_numpy(dtype=np.float64)
+    def grow_one(x, tree_id):
         rng = np.random.default_rng([seed, tree_id])
         out = []
         queue = [(0, np.arange(len(x)))]
@@ -252,9 +260,17 @@ def _make_grower(n_features: int, depth_cap: int, seed: int):
             out.append((tree_id, node_id, f, threshold, len(rows)))
             queue.append((2 * node_id + 1, rows[left]))
             queue.append((2 * node_id + 2, rows[~left]))
-        frame = pd.DataFrame(out, columns=["tree_id", "node_id", "feature", "threshold", "n_samples"])
-        frame["feature"] = frame["feature"].astype("Int32")
-        frame["threshold"] = frame["threshold"].astype("float64")
-        return frame
+        return out
+
+    def grow(batches):
+        ids, x = payload.value
+        for batch in batches:
+            rows = []
+            for tree_id in batch["tree_id"].tolist():
+                rows.extend(grow_one(x[sample(ids, int(tree_id))], int(tree_id)))
+            frame = pd.DataFrame(rows, columns=["tree_id", "node_id", "feature", "threshold", "n_samples"])
+            frame["feature"] = frame["feature"].astype("Int32")
+            frame["threshold"] = frame["threshold"].astype("float64")
+            yield frame
 
     return grow
