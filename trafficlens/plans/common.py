@@ -37,7 +37,7 @@ def current_model(spark: SparkSession, store_dir: str, model_id: int | None = No
         spark.sparkContext.applicationId,
         store_dir,
         model_id,
-        content_signature(spark, table_path(store_dir, "detector_models")),
+        *[content_signature(spark, table_path(store_dir, t)) for t in ("detector_models", "forest_nodes", "category_codes")],
     )
     model = _MODELS.get(key)
     if model is None:

@@ -76,8 +76,7 @@ def _refresh_key(spark: SparkSession, data_dir: str) -> tuple:
     return (
         spark.sparkContext.applicationId,
         data_dir,
-        content_signature(spark, table_path(data_dir, LOG)),
-        content_signature(spark, table_path(data_dir, "detector_models")),
+        *[content_signature(spark, table_path(data_dir, t)) for t in (LOG, "detector_models", "forest_nodes", "category_codes")],
     )
 
 
