@@ -51,3 +51,26 @@ def test_files_landed_twice_repeat_their_records(spark):
     content = pcap([(1780315200, 0, b"\x45" * 20, 20)])
     out = split_capture_files(files_df(spark, [content, content])).collect()
     assert sorted(r.file_id for r in out) == [1, 2]
+
+
+def test_landed_capture_folder(spark, tmp_path):
+    from trafficlens.sources.pcap import read_landed_captures
+
+    sensor = tmp_path / "sensor-01"
+    sensor.mkdir()
+    (sensor / "a.pcap").write_bytes(pcap([(1780315200, 0, b"\x45" * 20, 20), (1780315201, 5, b"\x45" * 20, 20)]))
+    (sensor / "b.pcap").write_bytes(pcap([(1780315202, 0, b"\x45" * 20, 20)], "<", nano=True))
+    (sensor / "notes.txt").write_bytes(b"not a capture")
+    files = read_landed_captures(spark, str(tmp_path))
+    assert {r["sensor"] for r in files.collect()} == {"sensor-01"}
+    assert split_capture_files(files).count() == 3
+    streamed = split_capture_files(read_landed_captures(spark, str(tmp_path), stream=True))
+    query = (
+        streamed.writeStream.format("memory")
+        .queryName("landed_records")
+        .option("checkpointLocation", str(tmp_path / "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert spark.table("landed_records").count() == 3

@@ -33,6 +33,16 @@ RECORD_SCHEMA = T.StructType(
 
 FRAME_COLUMNS = ["file_id", "record_no", "captured_at", "link_type", "orig_len", "frame"]
 
+# The fixed layout of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 
 def _make_splitter():
     """Per-batch splitting function; self-contained so executors need no package."""
@@ -91,3 +101,28 @@ def split_capture_files(files: DataFrame) -> DataFrame:
         F.col("orig_len").cast("int").alias("orig_len"),
         "frame",
     )
+
+
+def read_landed_captures(spark, folder: str, glob: str = "*.pcap", stream: bool = False) -> DataFrame:
+    """Capture files landed in a folder, shaped like the ``capture_files`` table.
+
+    Reads whole files with the ``binaryFile`` source (batch, or as a stream of
+    newly landed files). ``file_id`` is a 64-bit hash of the path, ``sensor``
+    is the name of the folder holding the file, and ``landed_at`` the file's
+    modification time. Files must be rotated to a modest size, as each is one
+    row.
+    """
+    reader = spark.readStream.schema(BINARY_FILE_SCHEMA) if stream else spark.read
+    files = (
+        reader.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+    )
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.element_at(F.split("path", "/"), -2).alias("sensor"),
+        F.col("modificationTime").alias("landed_at"),
+        "path",
+        "content",
+    )
