@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from trafficlens.functions.rules import STATUS_ANOMALY, status_of
+from trafficlens.functions.rules import status_of
 from trafficlens.operators.features import (
     DEFAULT_FEATURES,
     Dictionaries,
@@ -222,7 +222,3 @@ def train_model(
     }
     log.info("trained model %s: %s", model_id, counts)
     return model, counts
-
-
-def is_anomaly():
-    return F.col("status") == STATUS_ANOMALY

@@ -9,7 +9,7 @@ code 0. Ports and size are used unscaled, with null as 0.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,6 @@ class Dictionaries:
 
     inline: dict[str, dict[str, int]] | None = None
     table: DataFrame | None = None  # feature, value, code
-    sizes: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def from_table(cls, codes: DataFrame, inline_limit: int = INLINE_LIMIT) -> Dictionaries:
@@ -42,7 +41,7 @@ class Dictionaries:
             inline: dict[str, dict[str, int]] = {f: {} for f in CATEGORY_FEATURES}
             for r in head:
                 inline.setdefault(r["feature"], {})[r["value"]] = int(r["code"])
-            return cls(inline=inline, sizes={k: len(v) for k, v in inline.items()})
+            return cls(inline=inline)
         return cls(table=codes)
 
     def rows(self) -> list[tuple[str, str, int]]:

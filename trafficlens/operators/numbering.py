@@ -4,7 +4,7 @@ A window with no partition key numbers rows in a single task. Instead we sort
 with range partitioning, tag each row with its partition and position, cut the
 lineage with a reliable checkpoint (so a lost executor cannot reshuffle the
 rows), and add the row counts of all earlier partitions. Only one row per
-partition travels to the driver side of the join.
+partition is broadcast to the join.
 """
 
 from __future__ import annotations

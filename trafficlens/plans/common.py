@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trafficlens.session import content_signature, prepare
 from trafficlens.sources import read_spread, table_path
 from trafficlens.sources.models import load_model
-from trafficlens.sources.packets import PARSED_COLUMNS, parse_packet_log
+from trafficlens.sources.packets import parse_packet_log
 
 LOG = "packet_log"
 TRAINING = "training_packets"
@@ -45,5 +45,3 @@ def current_model(spark: SparkSession, store_dir: str, model_id: int | None = No
         _MODELS[key] = model
     return model
 
-
-PACKET_COLUMNS = PARSED_COLUMNS

@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,10 +189,3 @@ def save_model(spark: SparkSession, model: ForestModel, store_dir: str) -> None:
     meta.coalesce(1).write.mode("append").parquet(table_path(store_dir, MODELS))
     log.info("stored model %s in %s", model.model_id, store_dir)
 
-
-def empty_store_frames(spark: SparkSession) -> dict[str, DataFrame]:
-    return {
-        MODELS: spark.createDataFrame([], MODEL_SCHEMA),
-        NODES: spark.createDataFrame([], NODE_SCHEMA),
-        CODES: spark.createDataFrame([], CODE_SCHEMA),
-    }
