@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows_of
+from trafficlens.operators.decode import decode_frames
 from trafficlens.plans.capture import capture_and_detect, capture_to_log
 from trafficlens.plans.logs import append_to_day_table
+from trafficlens.sources import id_cuts
 from trafficlens.sources.keyed import merge_by_key, read_keyed
 from trafficlens.sources.models import NoModelError
 from trafficlens.sources.packets import (
@@ -74,12 +76,27 @@ def test_keyed_merge_replaces_inserts_and_keeps(spark):
 def test_capture_resumes_without_loss_or_repeats(spark):
     frames = spark.read.parquet(f"{data_dir('sf0.001')}/frames.parquet")
     log = os.path.join(tempfile.mkdtemp(prefix="cap-"), "log")
-    middle = frames.agg(F.percentile_approx("packet_id", 0.5)).first()[0]
-    capture_to_log(frames, log, until_packet_id=middle)
+    low, high = frames.agg(F.min("packet_id"), F.max("packet_id")).first()
+    first = capture_to_log(frames, log, until_packet_id=low + (high - low) // 2).count()
     capture_to_log(frames, log)
     capture_to_log(frames, log)
     ids = [r[0] for r in spark.read.parquet(log).select("packet_id").collect()]
-    assert len(ids) == len(set(ids)) > 0
+    assert 0 < first < len(ids)
+    assert len(ids) == len(set(ids)) == decode_frames(frames).count()
+
+
+def test_an_empty_first_run_still_resumes(spark):
+    frames = spark.read.parquet(f"{data_dir('sf0.001')}/frames.parquet")
+    log = os.path.join(tempfile.mkdtemp(prefix="cap-"), "log")
+    assert capture_to_log(frames, log, until_packet_id=0).count() == 0
+    assert capture_to_log(frames, log).count() == decode_frames(frames).count()
+
+
+def test_id_cuts_are_exact_for_large_ids(spark):
+    base = 1 << 62
+    df = spark.createDataFrame([(base + i,) for i in range(1, 101)], "packet_id long")
+    (cut,) = id_cuts(df, "packet_id", [0.5])
+    assert base + 45 <= cut <= base + 55
 
 
 def test_capture_detect_refuses_without_a_model(spark):

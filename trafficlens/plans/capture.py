@@ -1,9 +1,10 @@
 """Capture jobs: decode stored frames, append them to the log, detect and alert.
 
-The packet log written here is a Parquet folder whose schema is fixed when it
-is created. A run appends only frames newer than the newest logged
-``packet_id`` (ids rise with capture time and every append commits as a
-whole), so a stopped run resumes without loss or repeats.
+The packet log written here is a Parquet folder partitioned by capture day,
+whose schema is fixed when it is created. A run appends only frames newer
+than the newest logged ``packet_id`` (ids rise with capture time and every
+append commits as a whole), so a stopped run resumes without loss or
+repeats; the newest id is read from the newest day folder only.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from trafficlens.operators.decode import PACKET_COLUMNS, decode_frames, first_fr
 from trafficlens.operators.detection import score_packets
 from trafficlens.operators.numbering import number_rows
 from trafficlens.plans.common import CAPTURE_FILES, FRAMES, current_model
-from trafficlens.session import path_exists, prepare, run_dir
-from trafficlens.sources import read_table
+from trafficlens.session import list_dirs, path_exists, prepare, run_dir
+from trafficlens.sources import id_cuts, read_table
 from trafficlens.sources.models import NoModelError, has_model
 from trafficlens.sources.pcap import FRAME_COLUMNS
 from trafficlens.sources.pcap import split_capture_files as split_files
@@ -28,6 +29,11 @@ log = logging.getLogger("trafficlens")
 
 CAPTURE_COUNT = 50
 
+LOG_SCHEMA = (
+    "packet_id bigint, timestamp timestamp, src_ip string, dst_ip string, protocol string, "
+    "src_port int, dst_port int, packet_size int, flags string, day date"
+)
+
 
 def decode_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
@@ -48,9 +54,12 @@ def packet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logged_upto(spark: SparkSession, log_path: str) -> int | None:
-    if not path_exists(spark, log_path):
+    """The newest logged ``packet_id``, read from the newest day partition."""
+    days = sorted(d for d in list_dirs(spark, log_path) if d.startswith("day=") and d != "day=__HIVE_DEFAULT_PARTITION__")
+    if not days:
         return None
-    return spark.read.parquet(log_path).agg(F.max("packet_id")).first()[0]
+    newest = spark.read.parquet(log_path).filter(F.col("day") == F.lit(days[-1][len("day="):]).cast("date"))
+    return newest.agg(F.max("packet_id")).first()[0]
 
 
 def capture_to_log(frames: DataFrame, log_path: str, until_packet_id: int | None = None) -> DataFrame:
@@ -66,17 +75,17 @@ def capture_to_log(frames: DataFrame, log_path: str, until_packet_id: int | None
         todo = todo.filter(F.col("packet_id") > F.lit(done))
     if until_packet_id is not None:
         todo = todo.filter(F.col("packet_id") <= F.lit(until_packet_id))
-    decoded = decode_frames(todo).select(*PACKET_COLUMNS)
-    if path_exists(spark, log_path):
+    decoded = decode_frames(todo).select(*PACKET_COLUMNS).withColumn("day", F.to_date("timestamp"))
+    if any(d.startswith("day=") for d in list_dirs(spark, log_path)):
         stored = spark.read.parquet(log_path).schema.simpleString()
         if stored != decoded.schema.simpleString():
             raise ValueError(f"packet log at {log_path} has schema {stored}")
     obs = Observation("capture")
-    decoded.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(log_path)
+    decoded.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy("day").parquet(log_path)
     appended = obs.get.get("rows", 0)
-    total = spark.read.parquet(log_path).count()
-    log.info("captured %s packets this run, %s in the log", appended, total)
-    new = spark.read.parquet(log_path)
+    stored = spark.read.schema(decoded.schema).parquet(log_path)
+    log.info("captured %s packets this run, %s in the log", appended, stored.count())
+    new = stored.select(*PACKET_COLUMNS)
     if done is not None:
         new = new.filter(F.col("packet_id") > F.lit(done))
     return new
@@ -87,10 +96,10 @@ def capture_log(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     frames = read_table(spark, data_dir, FRAMES)
     log_path = run_dir(spark, "capture-log")
-    middle = frames.agg(F.percentile_approx("packet_id", 0.5)).first()[0]
-    capture_to_log(frames, log_path, until_packet_id=middle)
+    middle = id_cuts(frames, "packet_id", [0.5])
+    capture_to_log(frames, log_path, until_packet_id=middle[0] if middle else None)
     capture_to_log(frames, log_path)
-    return spark.read.parquet(log_path).select(*PACKET_COLUMNS).orderBy("packet_id")
+    return spark.read.schema(LOG_SCHEMA).parquet(log_path).select(*PACKET_COLUMNS).orderBy("packet_id")
 
 
 def capture_and_detect(spark: SparkSession, frames: DataFrame, store_dir: str, log_path: str) -> DataFrame:

@@ -33,3 +33,20 @@ def spread(df: DataFrame, key: str = "packet_id") -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str, key: str = "packet_id") -> DataFrame:
     """``read_table`` followed by ``spread``."""
     return spread(read_table(spark, data_dir, name), key)
+
+
+def id_cuts(df: DataFrame, column: str, fractions: list[float]) -> list[int]:
+    """Approximate quantiles of a large integer id column, as exact integers.
+
+    Ids near 2**62 lose their low digits in floating point, so the quantiles
+    are taken of the offset from the smallest id and added back in Python.
+    """
+    from pyspark.sql import functions as F
+
+    low = df.agg(F.min(column)).first()[0]
+    if low is None:
+        return []
+    offsets = df.agg(
+        F.percentile_approx((F.col(column) - F.lit(low)).cast("double"), list(fractions)).alias("q")
+    ).first()["q"]
+    return [low + int(q) for q in offsets or []]
