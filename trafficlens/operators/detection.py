@@ -24,6 +24,7 @@ from trafficlens.operators.features import (
     fit_dictionaries,
 )
 from trafficlens.operators.forest import ForestArrays, ForestModel, fit_forest
+from trafficlens.operators.numbering import number_rows
 from trafficlens.sources import spread
 
 log = logging.getLogger("trafficlens")
@@ -84,18 +85,19 @@ def observe_counts(scored: DataFrame, name: str = "scored") -> tuple[DataFrame,
     return observed, obs
 
 
-def exact_quantile(df: DataFrame, column: str, q: float) -> tuple[float | None, int]:
+def exact_quantile(
+    df: DataFrame, column: str, q: float, collect_limit: int = 2_000_000
+) -> tuple[float | None, int]:
     """Linearly interpolated quantile ``q`` of ``column``; returns (value, row count).
 
     With the n values sorted, p = q(n - 1) and the result is
     ``s[floor p] + (p - floor p)(s[ceil p] - s[floor p])``. The two order
     statistics are found without sorting everything: an approximate quantile
-    brackets them, one counting pass proves the bracket, and only the rows
-    inside it (a small fraction) are collected. If the bracket ever fails,
-    it widens until it holds.
+    brackets them, one counting pass proves the bracket (widening it until it
+    holds), and only the rows inside it are ranked: on the driver when there
+    are at most ``collect_limit`` of them, else by distributed numbering.
     """
-    stats = df.agg(F.count(F.col(column)).alias("n")).first()
-    n = int(stats["n"])
+    n = int(df.agg(F.count(F.col(column)).alias("n")).first()["n"])
     if n == 0:
         return None, 0
     p = q * (n - 1)
@@ -106,25 +108,25 @@ def exact_quantile(df: DataFrame, column: str, q: float) -> tuple[float | None,
     while True:
         lo_q, hi_q = max(0.0, q - eps), min(1.0, q + eps)
         bounds = df.agg(F.percentile_approx(v, [lo_q, hi_q], accuracy).alias("b")).first()["b"]
-        lo, hi = float(bounds[0]), float(bounds[1])
-        if lo_q == 0.0:
-            lo = float("-inf")
-        if hi_q == 1.0:
-            hi = float("inf")
+        lo = float("-inf") if lo_q == 0.0 else float(bounds[0])
+        hi = float("inf") if hi_q == 1.0 else float(bounds[1])
         counts = df.agg(
             F.count_if(v < F.lit(lo)).alias("below"),
             F.count_if(v <= F.lit(hi)).alias("upto"),
         ).first()
         below, upto = int(counts["below"]), int(counts["upto"])
-        if below <= k0 and upto >= k1 + 1 and upto - below <= 2_000_000:
-            break
-        if lo_q == 0.0 and hi_q == 1.0:
+        if (below <= k0 and upto >= k1 + 1) or (lo_q == 0.0 and hi_q == 1.0):
             break
         eps *= 4
-    window = sorted(
-        r[0] for r in df.filter((v >= F.lit(lo)) & (v <= F.lit(hi))).select(v).collect()
-    )
-    s0, s1 = window[k0 - below], window[k1 - below]
+    inside = df.filter((v >= F.lit(lo)) & (v <= F.lit(hi))).select(v.alias("_tl_v"))
+    if upto - below <= collect_limit:
+        window = sorted(r[0] for r in inside.collect())
+        s0, s1 = window[k0 - below], window[k1 - below]
+    else:
+        wanted = [k0 - below + 1, k1 - below + 1]
+        numbered = number_rows(inside, [F.col("_tl_v")], name="_tl_n")
+        picked = {r["_tl_n"]: r["_tl_v"] for r in numbered.filter(F.col("_tl_n").isin(wanted)).collect()}
+        s0, s1 = picked[wanted[0]], picked[wanted[1]]
     return s0 + (p - k0) * (s1 - s0), n
 
 
