@@ -504,3 +504,37 @@ counts AS (SELECT s.src_ip, s.window_start, s.window_start + INTERVAL 5 MINUTE A
 ranked AS (SELECT *, row_number() OVER (PARTITION BY src_ip ORDER BY anomalies DESC, window_start) AS rn FROM counts)
 SELECT src_ip, window_start, window_end, CAST(anomalies AS BIGINT) AS anomalies FROM ranked WHERE rn = 1"""
 )
+
+
+def _u32(hx: str, offset: str, little: str) -> str:
+    """Unsigned 32-bit value at a byte offset of a hex string, in either byte order."""
+    b = [f"substr({hx}, 2 * CAST(({offset}) AS BIGINT) + {2 * i + 1}, 2)" for i in range(4)]
+    big = " || ".join(b)
+    small = " || ".join(reversed(b))
+    return f"CAST(CAST(('0x' || CASE WHEN {little} THEN {small} ELSE {big} END) AS UBIGINT) AS BIGINT)"
+
+
+SPLIT_CAPTURE_FILES_SQL = f"""WITH RECURSIVE files AS (
+  SELECT file_id, octet_length(content) AS n, hex(content) AS hx FROM capture_files
+), pcap AS (
+  SELECT file_id, n, hx, substr(hx, 1, 8) IN ('D4C3B2A1', '4D3CB2A1') AS little,
+         substr(hx, 1, 8) IN ('A1B23C4D', '4D3CB2A1') AS nano
+  FROM files WHERE n >= 24 AND substr(hx, 1, 8) IN ('A1B2C3D4', 'D4C3B2A1', 'A1B23C4D', '4D3CB2A1')
+), rec AS (
+  SELECT file_id, 0 AS record_no, 24 AS off FROM pcap
+  WHERE n >= 24 + 16 AND n >= 24 + 16 + {_u32('hx', '24 + 8', 'little')}
+  UNION ALL
+  SELECT r.file_id, r.record_no + 1, CAST(r.off + 16 + {_u32('p.hx', 'r.off + 8', 'p.little')} AS INTEGER)
+  FROM rec r JOIN pcap p ON p.file_id = r.file_id
+  WHERE p.n >= r.off + 16 + {_u32('p.hx', 'r.off + 8', 'p.little')} + 16
+    AND p.n >= r.off + 16 + {_u32('p.hx', 'r.off + 8', 'p.little')} + 16
+              + {_u32('p.hx', f"r.off + 16 + {_u32('p.hx', 'r.off + 8', 'p.little')} + 8", 'p.little')}
+)
+SELECT r.file_id, CAST(r.record_no AS INTEGER) AS record_no,
+       make_timestamp(CAST({_u32('p.hx', 'r.off', 'p.little')} AS BIGINT) * 1000000
+         + CAST(CASE WHEN p.nano THEN {_u32('p.hx', 'r.off + 4', 'p.little')} // 1000
+                     ELSE {_u32('p.hx', 'r.off + 4', 'p.little')} END AS BIGINT)) AS captured_at,
+       CAST({_u32('p.hx', '20', 'p.little')} & 65535 AS INTEGER) AS link_type,
+       CAST({_u32('p.hx', 'r.off + 12', 'p.little')} AS INTEGER) AS orig_len,
+       unhex(substr(p.hx, 2 * (r.off + 16) + 1, 2 * CAST({_u32('p.hx', 'r.off + 8', 'p.little')} AS INTEGER))) AS frame
+FROM rec r JOIN pcap p ON p.file_id = r.file_id"""
