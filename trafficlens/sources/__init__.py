@@ -16,16 +16,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str = "packet_id") -> DataFrame:
-    """Hash-partition a batch input over all cores when its scan is narrower.
+    """Hash-partition a batch input over all cores when its scan is much narrower.
 
-    Parsing and scoring are CPU-bound, so a table stored in few large row
-    groups would leave most cores idle. A large table already scans in at
-    least as many splits as there are cores and is left as it is: no shuffle.
+    Parsing and scoring are CPU-bound, so a table stored in a few large row
+    groups would leave most cores idle. Only when the scan would use at most
+    half of the cores is it spread; a large table already scans in many more
+    splits than there are cores and is left as it is: no shuffle.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 2 * df.rdd.getNumPartitions() <= cores:
         return df.repartition(cores, key)
     return df
 
