@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trafficlens.session import shared_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+BROADCAST_GROUPS = 100_000
 
 
 def number_rows(
@@ -54,6 +55,10 @@ def number_rows(
     )
     if partition_by:
         firsts = positioned.groupBy(*partition_by).agg(F.min("_tl_pos").alias("_tl_first"))
+        # One row per group: broadcast it after a count check, so the rows of
+        # a dominant group are not shuffled into one task by the join.
+        if firsts.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS:
+            firsts = F.broadcast(firsts)
         positioned = positioned.join(firsts, partition_by).withColumn(
             name, F.col("_tl_pos") - F.col("_tl_first") + F.lit(1)
         )
