@@ -136,6 +136,42 @@ def approx_quantile(df: DataFrame, column: str, q: float, accuracy: int = 10_000
     return None if row["v"] is None else float(row["v"])
 
 
+def approx_cutoff(
+    df: DataFrame, column: str, q: float, accuracy: int = 10_000, spread: float = 0.015, steps: int = 7
+) -> tuple[float | None, int, int]:
+    """A value whose rank share (rows <= it) is as close to ``q`` as the data allows.
+
+    Two passes, whatever the size: approximate quantiles on a small grid
+    around ``q``, then one aggregation that counts, for each candidate, the
+    rows at or below it and below it, and finds the largest value below it.
+    Many equal scores make the share jump at one value; the value just below
+    such a tie group is then a candidate too. Returns (cutoff, rows, rows
+    strictly above the cutoff).
+    """
+    v = F.col(column)
+    grid = sorted({min(1.0, max(0.0, q + spread * (2 * i / (steps - 1) - 1))) for i in range(steps)})
+    head = df.agg(F.count(v).alias("n"), F.percentile_approx(v, grid, accuracy).alias("c")).first()
+    n = int(head["n"])
+    if n == 0:
+        return None, 0, 0
+    candidates = sorted({float(c) for c in head["c"]})
+    aggs = []
+    for i, c in enumerate(candidates):
+        aggs += [
+            F.count_if(v <= F.lit(c)).alias(f"le{i}"),
+            F.count_if(v < F.lit(c)).alias(f"lt{i}"),
+            F.max(F.when(v < F.lit(c), v)).alias(f"pv{i}"),
+        ]
+    counts = df.agg(*aggs).first()
+    options = []
+    for i, c in enumerate(candidates):
+        options.append((c, int(counts[f"le{i}"])))
+        if counts[f"pv{i}"] is not None:
+            options.append((float(counts[f"pv{i}"]), int(counts[f"lt{i}"])))
+    cutoff, at_or_below = min(options, key=lambda o: (abs(o[1] / n - q), o[0]))
+    return cutoff, n, n - at_or_below
+
+
 def cutoff_report(scores: DataFrame, cutoff: float | None, rows: int) -> DataFrame:
     """One row: the cutoff, the row count and how many score strictly above it."""
     spark = scores.sparkSession

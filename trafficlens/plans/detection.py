@@ -120,12 +120,14 @@ def score_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_cutoff_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass approximate cutoff, for training sets too large to rank exactly."""
+    """Approximate cutoff in two passes, for training sets too large to rank exactly."""
     model = current_model(spark, data_dir)
-    scores = _training_scores(spark, data_dir)
-    cutoff = detection.approx_quantile(scores, "anomaly_score", 1.0 - model.contamination)
-    rows = scores.count()
-    return detection.cutoff_report(scores, cutoff, rows)
+    scores = _training_scores(spark, data_dir).persist()
+    try:
+        cutoff, rows, above = detection.approx_cutoff(scores, "anomaly_score", 1.0 - model.contamination)
+    finally:
+        scores.unpersist()
+    return spark.createDataFrame([(cutoff, rows, above)], "cutoff double, rows bigint, above bigint")
 
 
 def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
