@@ -36,11 +36,13 @@ LOG_SCHEMA = (
 
 
 def decode_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored frame that carries IPv4, decoded into the eight packet fields."""
     prepare(spark)
     return decode_frames(read_table(spark, data_dir, FRAMES))
 
 
 def first_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capture limit: the first 50 frames by id, decoded; non-IPv4 frames drop out."""
     prepare(spark)
     return first_frames(read_table(spark, data_dir, FRAMES), CAPTURE_COUNT)
 
@@ -130,6 +132,7 @@ def capture_and_detect(spark: SparkSession, frames: DataFrame, store_dir: str, l
 
 
 def capture_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture with detection over the stored frames, into a new log, with alert lines."""
     prepare(spark)
     return capture_and_detect(spark, read_table(spark, data_dir, FRAMES), data_dir, run_dir(spark, "capture-log"))
 
