@@ -172,3 +172,26 @@ def test_ml_estimator_fit_transform_save_load(spark):
     a = {r["packet_id"]: r["anomaly_score"] for r in scored.select("packet_id", "anomaly_score").collect()}
     b = {r["packet_id"]: r["anomaly_score"] for r in again.select("packet_id", "anomaly_score").collect()}
     assert a.keys() == b.keys() and max(abs(a[k] - b[k]) for k in a) < 1e-12
+
+
+def test_deep_sparse_tree_needs_no_dense_arrays(spark):
+    # One chain of splits 30 levels deep: node ids reach 2**31 - 2.
+    rows, node = [], 0
+    for depth in range(30):
+        rows.append((0, node, 3, 1000.0 + depth, 2))
+        rows.append((0, 2 * node + 2, None, None, 1))
+        node = 2 * node + 1
+    rows.append((0, node, None, None, 1))
+    nodes = pd.DataFrame(rows, columns=["tree_id", "node_id", "feature", "threshold", "n_samples"])
+    nodes["feature"] = nodes["feature"].astype("Int32")
+    arrays = ForestArrays.from_nodes(nodes)
+    assert len(arrays.feature) == len(nodes) and arrays.max_depth == 30
+    model = ForestModel(
+        model_id=9, arrays=arrays, nodes=nodes, dictionaries=Dictionaries(inline={"protocol": {}, "flags": {}}),
+        sample_size=4, cutoff=0.5, n_trees=1, max_depth=30,
+    )
+    df = spark.createDataFrame([(1, "TCP", 0, 0, 10, "A"), (2, "TCP", 0, 0, 5000, "A")], PACKET_SCHEMA)
+    got = {r["packet_id"]: r["anomaly_score"] for r in detection.score_only(df, model).collect()}
+    norm = average_path_length(4)
+    assert got[1] == pytest.approx(2 ** (-30 / norm))
+    assert got[2] == pytest.approx(2 ** (-1 / norm))

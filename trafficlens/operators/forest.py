@@ -53,18 +53,22 @@ def average_path_length(k):
 
 @dataclass
 class ForestArrays:
-    """Dense per-tree node arrays prepared for a branch-free walk.
-
-    ``feature`` and ``threshold`` describe each split; a leaf gets threshold
-    ``+inf`` and ``child`` equal to itself, so stepping from a leaf stays on
-    it. ``child`` is the left child of a split; the right child is one more.
-    ``leaf_length`` holds depth + c(n_samples) at each node.
+    """Compact node arrays of all trees, prepared for a branch-free walk.
+
+    Nodes are stored once each, ordered by (tree, node id), so the two
+    children of a split (ids 2i+1 and 2i+2) sit next to each other: ``child``
+    holds the left child's position and the right one is the next. A leaf
+    points to itself with threshold ``+inf``, so stepping from a leaf stays
+    on it. ``roots`` holds each tree's root position; ``leaf_length`` holds
+    depth + c(n_samples) at each node. Memory grows with the number of nodes,
+    not with the depth.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
     child: np.ndarray
     leaf_length: np.ndarray
+    roots: np.ndarray
     max_depth: int
 
     @classmethod
@@ -72,58 +76,61 @@ class ForestArrays:
         if nodes.empty:
             raise ValueError("the forest has no nodes")
         tree_ids = np.sort(nodes["tree_id"].unique())
-        row = {int(t): i for i, t in enumerate(tree_ids)}
+        tree_index = nodes["tree_id"].map({int(t): i for i, t in enumerate(tree_ids)}).to_numpy(dtype=np.int64)
         node_ids = nodes["node_id"].to_numpy(dtype=np.int64)
         if (node_ids < 0).any():
             raise ValueError("negative node id")
-        width = int(node_ids.max()) + 1
-        n_trees = len(tree_ids)
-        split_feature = np.full((n_trees, width), -1, dtype=np.int64)
-        threshold = np.full((n_trees, width), np.inf, dtype=np.float64)
-        leaf_length = np.zeros((n_trees, width), dtype=np.float64)
-        present = np.zeros((n_trees, width), dtype=bool)
-        ti = nodes["tree_id"].map(row).to_numpy(dtype=np.int64)
-        feat = nodes["feature"].to_numpy(dtype=np.float64, na_value=np.nan)
+        span = int(node_ids.max()) * 2 + 3
+        keys = tree_index * span + node_ids
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        if (np.diff(keys) == 0).any():
+            raise ValueError("a node id repeats within a tree")
+        feat = nodes["feature"].to_numpy(dtype=np.float64, na_value=np.nan)[order]
+        thr = nodes["threshold"].to_numpy(dtype=np.float64, na_value=np.nan)[order]
+        samples = nodes["n_samples"].to_numpy(dtype=np.float64)[order]
+        ids = node_ids[order]
+        tree_of = tree_index[order]
         is_split = ~np.isnan(feat)
-        split_feature[ti, node_ids] = np.where(is_split, np.nan_to_num(feat, nan=-1), -1).astype(np.int64)
-        thr = nodes["threshold"].to_numpy(dtype=np.float64, na_value=np.nan)
         # A split without a threshold never satisfies "value <= threshold",
         # so every row goes right.
         thr = np.where(np.isnan(thr), -np.inf, thr)
-        threshold[ti, node_ids] = np.where(is_split, thr, np.inf)
-        depth = np.floor(np.log2(node_ids + 1.0))
-        samples = nodes["n_samples"].to_numpy(dtype=np.float64)
-        leaf_length[ti, node_ids] = depth + average_path_length(samples)
-        present[ti, node_ids] = True
-        if not present[:, 0].all():
-            raise ValueError("a tree has no root node")
-        split_t, split_n = np.nonzero(present & (split_feature >= 0))
-        kids = 2 * split_n + 2
-        if (kids >= width).any() or not (present[split_t, kids - 1] & present[split_t, kids]).all():
+        position = np.arange(len(keys), dtype=np.int64)
+        left_keys = tree_of * span + 2 * ids + 1
+        left = np.searchsorted(keys, left_keys)
+        found = (left + 1 < len(keys)) & (keys[np.minimum(left, len(keys) - 1)] == left_keys)
+        found &= keys[np.minimum(left + 1, len(keys) - 1)] == left_keys + 1
+        if (is_split & ~found).any():
             raise ValueError("a split node is missing a child")
-        own = np.broadcast_to(np.arange(width, dtype=np.int64), (n_trees, width))
-        child = np.where(split_feature >= 0, 2 * own + 1, own)
-        feature = np.where(split_feature >= 0, split_feature, 0)
-        max_depth = int(np.floor(np.log2(width))) if width > 1 else 0
-        return cls(feature, threshold, child, leaf_length, max_depth)
+        root_keys = np.arange(len(tree_ids), dtype=np.int64) * span
+        roots = np.searchsorted(keys, root_keys)
+        if not (keys[np.minimum(roots, len(keys) - 1)] == root_keys).all():
+            raise ValueError("a tree has no root node")
+        depth = np.floor(np.log2(ids + 1.0))
+        return cls(
+            feature=np.where(is_split, feat, 0).astype(np.int64),
+            threshold=np.where(is_split, thr, np.inf),
+            child=np.where(is_split, left, position).astype(np.int64),
+            leaf_length=depth + average_path_length(samples),
+            roots=roots.astype(np.int64),
+            max_depth=int(depth.max()),
+        )
 
 
 def _make_path_sum():
     """Vectorised walk of all trees for a batch; self-contained for shipping."""
 
-    def path_sum(x: np.ndarray, feature, threshold, child, leaf_length, steps: int) -> np.ndarray:
+    def path_sum(x: np.ndarray, feature, threshold, child, leaf_length, roots, steps: int) -> np.ndarray:
         n = x.shape[0]
         columns = np.ascontiguousarray(x.T).ravel()
         rows = np.arange(n, dtype=np.intp)
+        offset = feature * n
         total = np.zeros(n, dtype=np.float64)
-        for t in range(feature.shape[0]):
-            offset = feature[t] * n
-            kids = child[t]
-            cut = threshold[t]
-            node = np.zeros(n, dtype=np.intp)
+        for root in roots:
+            node = np.full(n, root, dtype=np.intp)
             for _ in range(steps):
-                node = kids[node] + (columns[offset[node] + rows] > cut[node])
-            total += leaf_length[t][node]
+                node = child[node] + (columns[offset[node] + rows] > threshold[node])
+            total += leaf_length[node]
         return total
 
     return path_sum
@@ -161,16 +168,24 @@ class ForestModel:
         if self._scorer is None:
             arrays = self.arrays
             payload = spark.sparkContext.broadcast(
-                (arrays.feature, arrays.threshold, arrays.child, arrays.leaf_length, arrays.max_depth, self._norm)
+                (
+                    arrays.feature,
+                    arrays.threshold,
+                    arrays.child,
+                    arrays.leaf_length,
+                    arrays.roots,
+                    arrays.max_depth,
+                    self._norm,
+                )
             )
             path_sum = _make_path_sum()
 
             @F.pandas_udf("double")
             def forest_score(x0: pd.Series, x1: pd.Series, x2: pd.Series, x3: pd.Series, x4: pd.Series) -> pd.Series:
-                feature, threshold, child, leaf_length, steps, norm = payload.value
+                feature, threshold, child, leaf_length, roots, steps, norm = payload.value
                 x = np.column_stack([s.to_numpy(dtype=np.float64) for s in (x0, x1, x2, x3, x4)])
-                total = path_sum(x, feature, threshold, child, leaf_length, steps)
-                return pd.Series(np.exp2(-(total / feature.shape[0]) / norm))
+                total = path_sum(x, feature, threshold, child, leaf_length, roots, steps)
+                return pd.Series(np.exp2(-(total / len(roots)) / norm))
 
             self._scorer = forest_score
         return self._scorer(*inputs)

@@ -97,8 +97,9 @@ def load_model(
 ) -> ForestModel:
     """Load the current model (latest ``trained_at``), or the one named.
 
-    Node rows are bounded by ``n_trees * (2 ** (max_depth + 1) - 1)``; the
-    count is checked before they are brought to the driver.
+    A tree grown from ``sample_size`` rows to depth ``max_depth`` has at most
+    ``min(2 * sample_size - 1, 2 ** (max_depth + 1) - 1)`` nodes; the node
+    count is checked against that bound before the rows reach the driver.
     """
     models = list_models(spark, store_dir)
     if model_id is not None:
@@ -107,7 +108,8 @@ def load_model(
         raise NoModelError(f"no stored model in {store_dir}")
     meta = models[0]
     mid = meta["model_id"]
-    bound = int(meta["n_trees"]) * (2 ** (int(meta["max_depth"]) + 1) - 1)
+    per_tree = min(2 * int(meta["sample_size"]) - 1, 2 ** (min(int(meta["max_depth"]), 40) + 1) - 1)
+    bound = int(meta["n_trees"]) * per_tree
     nodes_df = (
         spark.read.parquet(table_path(store_dir, NODES))
         .filter(F.col("model_id") == F.lit(mid))
