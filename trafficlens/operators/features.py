@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.functions.rules import share_pct
 from trafficlens.functions.text import normalize_flags
 from trafficlens.operators.numbering import number_rows
 
@@ -147,3 +148,36 @@ def unseen_categories(parsed: DataFrame, codes: DataFrame) -> DataFrame:
     counted = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("packets"))
     known = codes.select("feature", "value").dropDuplicates()
     return counted.join(known, ["feature", "value"], "left_anti").select("feature", "value", "packets")
+
+
+def category_drift(parsed: DataFrame, models: list[tuple[int, object, Dictionaries]]) -> DataFrame:
+    """Per model: logged packets whose protocol or flags the dictionary lacks.
+
+    ``models`` holds (model_id, trained_at, inline dictionaries). One scan of
+    the log counts, for every model at once, the packets with an unseen (or
+    null) protocol, with unseen normalised flags, and with either; the
+    membership tests are literal lists, bounded by the inline limit.
+    """
+    spark = parsed.sparkSession
+    flags = normalize_flags("flags")
+    aggs = [F.count(F.lit(1)).alias("packets")]
+    for model_id, _, d in models:
+        if d.inline is None:
+            raise ValueError(f"dictionary of model {model_id} is too large to inline")
+        proto_unseen = ~F.coalesce(F.col("protocol").isin(list(d.inline.get("protocol", {}))), F.lit(False))
+        flags_unseen = ~flags.isin(list(d.inline.get("flags", {}))) if d.inline.get("flags") else F.lit(True)
+        aggs += [
+            F.count_if(proto_unseen).alias(f"p{model_id}"),
+            F.count_if(flags_unseen).alias(f"f{model_id}"),
+            F.count_if(proto_unseen | flags_unseen).alias(f"e{model_id}"),
+        ]
+    counts = parsed.agg(*aggs).first()
+    rows = [
+        (m, t, int(counts["packets"]), int(counts[f"p{m}"]), int(counts[f"f{m}"]), int(counts[f"e{m}"]))
+        for m, t, _ in models
+    ]
+    out = spark.createDataFrame(
+        rows,
+        "model_id bigint, trained_at timestamp, packets bigint, unseen_protocol bigint, unseen_flags bigint, unseen_either bigint",
+    )
+    return out.withColumn("drift_pct", share_pct("unseen_either", "packets")).orderBy("model_id")

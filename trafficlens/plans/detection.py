@@ -173,6 +173,15 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored model, how many logged packets carry protocol or flag values it never saw."""
+    prepare(spark)
+    models = [current_model(spark, data_dir, r["model_id"]) for r in list_models(spark, data_dir)]
+    return features.category_drift(
+        parsed_log(spark, data_dir), [(m.model_id, m.trained_at, m.dictionaries) for m in models]
+    )
+
+
 def no_model_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline when no model is stored: every packet unscored and ``Unknown``."""
     classified = reports.classify_attacks(detection.unscored(parsed_log(spark, data_dir)))

@@ -538,3 +538,21 @@ SELECT r.file_id, CAST(r.record_no AS INTEGER) AS record_no,
        CAST({_u32('p.hx', 'r.off + 12', 'p.little')} AS INTEGER) AS orig_len,
        unhex(substr(p.hx, 2 * (r.off + 16) + 1, 2 * CAST({_u32('p.hx', 'r.off + 8', 'p.little')} AS INTEGER))) AS frame
 FROM rec r JOIN pcap p ON p.file_id = r.file_id"""
+
+MODEL_DRIFT_SQL = f"""WITH p AS ({PARSED_LOG_SQL}),
+codes AS (SELECT DISTINCT model_id, feature, value FROM category_codes),
+flagged AS (
+  SELECT m.model_id,
+         NOT EXISTS (SELECT 1 FROM codes c WHERE c.model_id = m.model_id AND c.feature = 'protocol'
+                     AND c.value = p.protocol) AS up,
+         NOT EXISTS (SELECT 1 FROM codes c WHERE c.model_id = m.model_id AND c.feature = 'flags'
+                     AND c.value = {_flags_norm('p.flags')}) AS uf
+  FROM p CROSS JOIN (SELECT DISTINCT model_id FROM detector_models) m
+)
+SELECT f.model_id, CAST(d.trained_at AS TIMESTAMP) AS trained_at, CAST(count(*) AS BIGINT) AS packets,
+       CAST(count(*) FILTER (WHERE up) AS BIGINT) AS unseen_protocol,
+       CAST(count(*) FILTER (WHERE uf) AS BIGINT) AS unseen_flags,
+       CAST(count(*) FILTER (WHERE up OR uf) AS BIGINT) AS unseen_either,
+       {_pct('count(*) FILTER (WHERE up OR uf)', 'count(*)')} AS drift_pct
+FROM flagged f JOIN detector_models d ON d.model_id = f.model_id
+GROUP BY f.model_id, d.trained_at"""
