@@ -35,11 +35,12 @@ def data_root() -> str:
 
 
 def data_dir(name: str) -> str:
-    """``sf0.001`` and the like below TEST_DATA_DIR; ``odd`` is its sibling copy with dirty rows."""
-    root = data_root()
-    if name == "odd":
-        return os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "odd")
-    return os.path.join(root, name)
+    """A table folder below TEST_DATA_DIR: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``.
+
+    ``odd`` is a small copy of the tables with nulls, repeated rows and
+    repeated keys.
+    """
+    return os.path.join(data_root(), name)
 
 
 @pytest.fixture(scope="session")

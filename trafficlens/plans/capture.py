@@ -19,7 +19,7 @@ from trafficlens.operators.decode import PACKET_COLUMNS, decode_frames, first_fr
 from trafficlens.operators.detection import score_packets
 from trafficlens.operators.numbering import number_rows
 from trafficlens.plans.common import CAPTURE_FILES, FRAMES, current_model
-from trafficlens.session import list_dirs, path_exists, prepare, run_dir
+from trafficlens.session import list_dirs, prepare, run_dir
 from trafficlens.sources import id_cuts, read_table
 from trafficlens.sources.models import NoModelError, has_model
 from trafficlens.sources.pcap import FRAME_COLUMNS
