@@ -106,3 +106,10 @@ def test_traffic_filter_keywords(spark):
     assert sorted(r["packet_id"] for r in out.collect()) == [1, 2, 5]
     only_src = filters.traffic_filter(df, port=443, side="src")
     assert sorted(r["packet_id"] for r in only_src.collect()) == [1, 3, 4, 6]
+
+
+def test_interface_keyword(spark):
+    frames_like = spark.createDataFrame([(1, "eth0"), (2, "ens5"), (3, None)], "packet_id long, iface string")
+    assert [r[0] for r in filters.traffic_filter(frames_like, interface="ens5").collect()] == [2]
+    logs_like = spark.createDataFrame([(1, "sensor-01-a"), (2, "sensor-02-b")], "packet_id long, sensor string")
+    assert [r[0] for r in filters.traffic_filter(logs_like, interface="sensor-01-a").collect()] == [1]

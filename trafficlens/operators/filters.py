@@ -26,16 +26,21 @@ def traffic_filter(
     network: str | None = None,
     host: str | None = None,
     side: str = "either",
+    interface: str | None = None,
 ) -> DataFrame:
     """Keep packets matching every given keyword, like a capture filter.
 
     ``protocol`` ignores case (white space is not ignored); ``port``, ``host``
     and ``network`` (CIDR text) match the source, the destination or either
-    end (``side`` = ``src``, ``dst`` or ``either``). Null and malformed values
-    never match.
+    end (``side`` = ``src``, ``dst`` or ``either``); ``interface`` matches the
+    capturing interface (``iface`` of frames) or, for a packet log, the
+    capturing ``sensor``. Null and malformed values never match.
     """
     ends = {"src": ["src"], "dst": ["dst"], "either": ["src", "dst"]}[side]
     cond = F.lit(True)
+    if interface is not None:
+        where = "iface" if "iface" in df.columns else "sensor"
+        cond = cond & F.coalesce(F.col(where) == F.lit(interface), F.lit(False))
     if protocol is not None:
         cond = cond & F.coalesce(F.lower(F.col("protocol")) == protocol.lower(), F.lit(False))
     if port is not None:

@@ -64,15 +64,18 @@ def _logged_upto(spark: SparkSession, log_path: str) -> int | None:
     return newest.agg(F.max("packet_id")).first()[0]
 
 
-def capture_to_log(frames: DataFrame, log_path: str, until_packet_id: int | None = None) -> DataFrame:
+def capture_to_log(
+    frames: DataFrame, log_path: str, until_packet_id: int | None = None, interface: str | None = None
+) -> DataFrame:
     """Decode frames not yet logged and append their IPv4 packets to the log.
 
+    ``interface`` restricts the capture to frames seen on one interface.
     Returns the rows appended by this run (read back from the log). The
     running packet count is logged.
     """
     spark = frames.sparkSession
     done = _logged_upto(spark, log_path)
-    todo = frames
+    todo = frames if interface is None else frames.filter(F.col("iface") == F.lit(interface))
     if done is not None:
         todo = todo.filter(F.col("packet_id") > F.lit(done))
     if until_packet_id is not None:
