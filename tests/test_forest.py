@@ -195,3 +195,11 @@ def test_deep_sparse_tree_needs_no_dense_arrays(spark):
     norm = average_path_length(4)
     assert got[1] == pytest.approx(2 ** (-30 / norm))
     assert got[2] == pytest.approx(2 ** (-1 / norm))
+
+
+def test_score_one_packet_matches_the_batch(spark):
+    model = one_tree_model()
+    small = detection.score_one(spark, model, {"packet_id": 1, "protocol": "TCP", "packet_size": 60, "flags": "A"})
+    large = detection.score_one(spark, model, {"packet_id": 2, "packet_size": 9000})
+    assert small["anomaly_score"] == pytest.approx(0.437660, abs=1e-6) and small["status"] == "Normal"
+    assert large["anomaly_score"] == pytest.approx(0.687744, abs=1e-6) and large["prediction"] == -1

@@ -64,6 +64,18 @@ def score_only(parsed: DataFrame, model: ForestModel, keep: list[str] | None = N
     )
 
 
+def score_one(spark, model: ForestModel, packet: dict):
+    """Score one packet given as a dict of parsed fields; returns its scored Row.
+
+    The same path as a batch: a one-row DataFrame through ``score_packets``.
+    Missing fields count as null (0 for numbers, ``NONE`` for flags).
+    """
+    from trafficlens.sources.packets import PARSED_SCHEMA
+
+    values = tuple(packet.get(f.name) for f in PARSED_SCHEMA.fields)
+    return score_packets(spark.createDataFrame([values], PARSED_SCHEMA), model).first()
+
+
 def unscored(parsed: DataFrame) -> DataFrame:
     """Fallback without a model: prediction 0 and status ``Unknown`` for every row."""
     return parsed.select(
