@@ -78,18 +78,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def content_signature(spark: SparkSession, path: str) -> tuple:
-    """Length, file count and latest modification time below ``path``.
+    """Total length, file count and modification time of ``path``.
 
-    Used to tell whether a persisted table derived from ``path`` is current.
+    Used to tell whether a persisted table derived from ``path`` is current:
+    an append adds files and bytes, which changes the signature. The summary
+    is one call on HDFS and needs no walk over the files here.
     """
     fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return ("missing",)
     summary = fs.getContentSummary(hpath)
     status = fs.getFileStatus(hpath)
-    latest = status.getModificationTime()
-    if status.isDirectory():
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            latest = max(latest, it.next().getModificationTime())
-    return (summary.getLength(), summary.getFileCount(), latest)
+    return (summary.getLength(), summary.getFileCount(), status.getModificationTime())
