@@ -118,3 +118,15 @@ def test_source_fallback(spark):
     spark.createDataFrame([], RAW).write.parquet(live)
     df, tag = load_packet_source(spark, live, sample)
     assert tag == LIVE_CAPTURE and df.count() == 0
+
+
+def test_an_unfinished_merge_is_ignored(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "v")
+    merge_by_key(spark.createDataFrame([(1, "a")], "k long, v string"), table, ["k"])
+    # A later version whose job died before committing: data files, no _SUCCESS marker.
+    broken = os.path.join(table, "v=00000099-deadbeef")
+    spark.createDataFrame([(1, "zzz")], "k long, v string").write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert [tuple(r) for r in read_keyed(spark, table).collect()] == [(1, "a")]
+    merge_by_key(spark.createDataFrame([(2, "b")], "k long, v string"), table, ["k"])
+    assert sorted(tuple(r) for r in read_keyed(spark, table).collect()) == [(1, "a"), (2, "b")]
