@@ -133,3 +133,19 @@ def test_refresh_without_model_or_training_is_unknown(spark):
     t = refresh_dashboard(spark, table_path(src, "packet_log"), None, store, out)
     assert {(r["prediction"], r["status"], r["attack_type"]) for r in t.collect()} == {(0, "Unknown", "Normal")}
     assert reports.threat_level(t).first()["threat_level"] == "ALL CLEAR"
+
+
+def test_busiest_window_per_source_prefers_the_earliest_tie(spark):
+    minute = dt.timedelta(minutes=1)
+    rows = [
+        row(1, src="192.0.2.5", ts=T),
+        row(2, src="192.0.2.5", ts=T + 2 * minute),
+        row(3, src="192.0.2.5", ts=T + 20 * minute),
+        row(4, src="192.0.2.5", ts=T + 22 * minute),
+        row(5, src="192.0.2.6", ts=T + 1 * minute),
+        row(6, src="192.0.2.6", ts=T + 1 * minute, status="Normal", attack="Normal"),
+        row(7, src="192.0.2.6", ts=None),
+    ]
+    got = {r["src_ip"]: (r["window_start"], r["window_end"], r["anomalies"]) for r in reports.alert_bursts(table(spark, rows)).collect()}
+    assert got["192.0.2.5"] == (T - 2 * minute, T + 3 * minute, 2)
+    assert got["192.0.2.6"] == (T - 3 * minute, T + 2 * minute, 1)
