@@ -113,3 +113,14 @@ def test_interface_keyword(spark):
     assert [r[0] for r in filters.traffic_filter(frames_like, interface="ens5").collect()] == [2]
     logs_like = spark.createDataFrame([(1, "sensor-01-a"), (2, "sensor-02-b")], "packet_id long, sensor string")
     assert [r[0] for r in filters.traffic_filter(logs_like, interface="sensor-01-a").collect()] == [1]
+
+
+def test_scan_suspects_count_bare_syns_per_source(spark):
+    from trafficlens.operators.patterns import scan_suspects
+
+    schema = "packet_id long, timestamp timestamp, src_ip string, dst_ip string, protocol string, dst_port int, flags string"
+    rows = [(i, None, "203.0.113.7", f"10.0.0.{i % 3}", "tcp" if i % 2 else "TCP", 1000 + i, " S " if i % 5 else "S") for i in range(25)]
+    rows += [(100 + i, None, "203.0.113.8", "10.0.0.1", "TCP", 2000 + i, "SA") for i in range(30)]
+    rows += [(200 + i, None, "203.0.113.9", "10.0.0.1", "TCP", 3000 + i % 5, "S") for i in range(40)]
+    got = scan_suspects(spark.createDataFrame(rows, schema), min_ports=20).collect()
+    assert [(r["src_ip"], r["syn_packets"], r["distinct_ports"], r["distinct_targets"]) for r in got] == [("203.0.113.7", 25, 25, 3)]
