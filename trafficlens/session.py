@@ -5,8 +5,8 @@ pins the session time zone to UTC before it builds a plan.
 
 Jobs that write tables (logs, scored tables, verdicts, stream checkpoints)
 write below the shared folder the cluster names in ``spark.checkpoint.dir``.
-Only when that setting is absent (a laptop or a test) does the library pick a
-fresh local folder itself.
+Only a local session without that setting (a laptop or a test) gets a fresh
+local folder.
 """
 
 from __future__ import annotations
@@ -31,21 +31,22 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a new
-    local folder is created once per session and used as checkpoint folder.
+    This is the folder in ``spark.checkpoint.dir``, else the one the program
+    gave to ``setCheckpointDir``. With neither, a local session creates a
+    folder of its own once; a cluster has no folder that all of it can see,
+    so there the missing setting is an error.
     """
-    configured = spark.conf.get(_WORK_KEY, None)
-    if configured:
-        return configured
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    base = base or spark.conf.get(_WORK_KEY, None) or context.getCheckpointDir()
     if not base:
+        if context.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="trafficlens-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", base)
     base = base.rstrip("/")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
     spark.conf.set(_WORK_KEY, base)
     return base
 
