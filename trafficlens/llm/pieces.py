@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from trafficlens.llm.batches import bounded
-from trafficlens.llm.words import mixed
+from trafficlens.llm.words import HashIndex, mixed
 
 SPACE_SIGN = 0x2581
 LITERAL_SIGN = 0x110000  # stands for a space sign in the text; no character has this code
 _BASE = 0xA3EC647659359ACD
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_TOP = np.uint64(44)  # the upper 20 bits of a hash lead to its place among the sorted keys
 _CELLS = 60_000  # characters that are segmented at once
 
 
@@ -43,16 +42,12 @@ def _values(codes: np.ndarray) -> np.ndarray:
 class Vocabulary:
     """Pieces as sorted substring hashes with their ids and log probabilities.
 
-    ``places`` says where the keys with given upper bits begin, and ``crowd`` how
-    many share them at most. ``raw`` holds the bytes each id stands for; ``byte_ids`` the id of each byte.
+    ``raw`` holds the bytes each id stands for; ``byte_ids`` the id of each byte.
     """
 
-    keys: np.ndarray
+    keys: HashIndex
     ids: np.ndarray
     scores: np.ndarray
-    places: np.ndarray
-    used: np.ndarray
-    crowd: int
     longest: int
     byte_ids: np.ndarray
     raw: list[bytes]
@@ -86,31 +81,9 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     longest = max(map(len, pieces))
     up, _ = _powers(longest)
     keys = np.array([(_values(np.array([*map(ord, p)])) * up[: len(p)]).sum(dtype=np.uint64) for p in pieces], np.uint64)
-    order = np.argsort(keys)
-    counts = np.bincount((keys >> _TOP).astype(np.int64), minlength=1 << 20)
-    places = (np.cumsum(counts) - counts).astype(np.int32)
-    return Vocabulary(
-        keys[order],
-        np.array(plain, np.int32)[order],
-        scores[order].astype(np.float32),
-        places,
-        counts > 0,
-        int(counts.max()),
-        longest,
-        byte_ids,
-        raw,
-    )
-
-
-def _find(wanted: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the hashes belong to a piece, and the piece's place among the sorted keys."""
-    top = (wanted >> _TOP).view(np.int64)
-    rows = np.flatnonzero(vocabulary.used[top])
-    wanted, at = wanted[rows], vocabulary.places[top[rows]]
-    for _ in range(vocabulary.crowd - 1):
-        at = np.where(vocabulary.keys[at] < wanted, np.minimum(at + 1, len(vocabulary.keys) - 1), at)
-    hit = vocabulary.keys[at] == wanted
-    return rows[hit], at[hit]
+    index = HashIndex(keys)
+    order = index.order
+    return Vocabulary(index, np.array(plain, np.int32)[order], scores[order].astype(np.float32), longest, byte_ids, raw)
 
 
 def _segment(words: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +101,7 @@ def _segment(words: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.
     ids = np.full((reach, n, length + 1), -1, np.int32)
     for size in range(1, reach + 1):
         keys = (sums[:, size:] - sums[:, : length + 1 - size]) * down[: length + 1 - size]
-        cells, found = _find(keys.ravel(), vocabulary)
+        cells, found = vocabulary.keys.find(keys.ravel())
         row, at = np.divmod(cells, length + 1 - size)
         scores[size - 1, row, at + size] = vocabulary.scores[found]
         ids[size - 1, row, at + size] = vocabulary.ids[found]

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.decontaminate import benchmark_overlap
+from trafficlens.llm.language_id import fit_languages, identify
 from trafficlens.llm.line_dedup import dedup_lines
 from trafficlens.llm.line_quality import fit_line_model, judge
+from trafficlens.llm.main_text import extract_text
 from trafficlens.llm.pieces import with_pieces, with_text
 from trafficlens.llm.simhash import simhash_groups
 from trafficlens.llm.token_counts import count_tokens
@@ -28,6 +30,24 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones.
+
+    The quarter with ``held_out`` is never learned from, so its labels measure the accuracy.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    models = fit_languages(documents.where(~held_out))
+    return identify(documents.select("doc_id", "text"), models).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+        "language.cross_entropy",
+        "language.rejected",
+    )
+
+
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold benchmark passages: words hit, items, and a digest of the item ids."""
     found = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -59,6 +79,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, data_dir, "documents"), counts=True).select("doc_id", "text", "n_lines", "n_removed")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    pages = extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash_groups(read_table(spark, data_dir, "documents"))

@@ -63,3 +63,31 @@ def hashed_runs(words: np.ndarray, width: int) -> np.ndarray:
     for i in range(width):
         runs = mixed(runs) + words[i : i + size]
     return mixed(runs)
+
+
+class HashIndex:
+    """Sorted 64-bit hashes that are probed by many hashes at once.
+
+    The upper 20 bits of a hash lead to its place among the sorted keys, so a
+    probe reads one or a few neighbouring keys. ``order`` sorts the keys' own data alike.
+    """
+
+    _TOP = np.uint64(44)
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.order = np.argsort(keys, kind="stable")
+        self.keys = keys[self.order]
+        counts = np.bincount((keys >> self._TOP).astype(np.int64), minlength=1 << 20)
+        self.places = (np.cumsum(counts) - counts).astype(np.int32)
+        self.used = counts > 0
+        self.crowd = int(counts.max())
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are keys, and their places among the sorted keys."""
+        top = (wanted >> self._TOP).view(np.int64)
+        rows = np.flatnonzero(self.used[top])
+        wanted, at = wanted[rows], self.places[top[rows]]
+        for _ in range(self.crowd - 1):
+            at = np.where(self.keys[at] < wanted, np.minimum(at + 1, len(self.keys) - 1), at)
+        hit = self.keys[at] == wanted
+        return rows[hit], at[hit]
