@@ -6,6 +6,10 @@ the later one, by document id and line number, is removed. Shingles are ordered
 rarity: a match must share one of the first few (the prefix), the sets must be
 of similar size, and enough shingles must follow the shared one. Only pairs
 that pass these filters are compared in full. Equal sets count as one.
+
+A line needs one earlier match only. So that a large group of near copies does not
+give all its pairs, every line is first compared with the earliest line
+of each shingle in its prefix; only lines without a match there are joined with all others.
 """
 
 from __future__ import annotations
@@ -82,10 +86,7 @@ def shingle_rarity(texts: DataFrame) -> np.ndarray:
 
 
 def _lines(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """One row per line: its place, the key and size of its set, and the prefix.
-
-    The prefix is null for a line whose set already occurred in the batch.
-    """
+    """One row per line: its place, the key and size of its set, and the prefix."""
     shared = texts.sparkSession.sparkContext.broadcast(rarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,13 +97,9 @@ def _lines(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
             counts = shared.value[(shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]
             ranked = shingles[np.lexsort((shingles, counts, of))].view(np.int64)
             length = sizes - np.ceil(THRESHOLD * sizes - 1e-9).astype(np.int64) + 1
-            new = np.zeros(len(keys), bool)
-            new[np.unique(keys, return_index=True)[1]] = True
-            length[~new] = 0
             inside = np.arange(len(ranked)) - np.repeat(bounds[:-1], sizes) < np.repeat(length, sizes)
             ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-            offsets = pa.array(ends, mask=np.concatenate([~new, [False]]))
-            prefix = pa.ListArray.from_arrays(offsets, pa.array(ranked[inside]))
+            prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array(ranked[inside]))
             place = [batch.column(name).take(pa.array(text)) for name in ("doc_id", "version")]
             yield pa.RecordBatch.from_arrays(
                 [*place, pa.array(number), pa.array(keys), pa.array(sizes), prefix],
@@ -112,24 +109,25 @@ def _lines(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, version long, line long, key long, size long, prefix array<long>")
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs of set keys (``a`` < ``b``) that pass the prefix, length and position filters."""
-    entries = (
-        lines.where("prefix is not null")
-        .select("key", F.col("size").cast("int").alias("size"), F.posexplode("prefix").alias("at", "shingle"))
-        .repartition("shingle")
-        .dropDuplicates(["shingle", "key"])
-    )
-    a, b = entries.alias("a"), entries.alias("b")
-    rest = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    both = F.col("a.size") + F.col("b.size")
-    passes = (
-        (F.col("a.shingle") == F.col("b.shingle"))
-        & (F.col("a.key") < F.col("b.key"))
-        & (F.least("a.size", "b.size") >= F.lit(THRESHOLD) * F.greatest("a.size", "b.size") - 1e-9)
-        & (rest >= F.lit(THRESHOLD / (1 + THRESHOLD)) * both - 1e-9)
+_ENTRY = ("doc_id", "line", "key", "size", "at")
+
+
+def _shared_entries(firsts: DataFrame) -> DataFrame:
+    """The prefix shingles that at least two sets have, each with its earliest set (``lead``)."""
+    entries = firsts.select(
+        "first.doc_id", "first.line", "key", "first.size", F.posexplode("first.prefix").alias("at", "shingle")
+    ).repartition("shingle")
+    leads = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*_ENTRY)).alias("lead"))
+    return entries.join(leads.where("n > 1").drop("n"), "shingle")
+
+
+def _may_match(a: str, b: str) -> Column:
+    """The length and position filters for two entries with the same shingle."""
+    sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
+    rest = F.least(sizes[0] - F.col(f"{a}.at"), sizes[1] - F.col(f"{b}.at"))
+    return (F.least(*sizes) >= F.lit(THRESHOLD) * F.greatest(*sizes) - 1e-9) & (
+        rest >= F.lit(THRESHOLD / (1 + THRESHOLD)) * (sizes[0] + sizes[1]) - 1e-9
     )
-    return a.join(b, passes).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:
@@ -162,20 +160,34 @@ def _full_sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "key long, shingles array<long>").dropDuplicates(["key"])
 
 
-def similar_lines(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Pairs of set keys (``a``, ``b``) whose Jaccard similarity reaches the threshold."""
-    pairs = stored(_candidates(lines), "line-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = stored(_full_sets(texts, ends), "line-sets")
+def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The keys ``b`` of pairs (``a``, ``b``) whose Jaccard similarity reaches the threshold."""
     common = F.size(F.array_intersect("x", "y"))
     return (
-        pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
+        pairs.distinct()
+        .join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
         .where(common >= F.lit(THRESHOLD) * (F.size("x") + F.size("y") - common) - 1e-9)
-        .select("a", "b")
+        .select(F.col("b").alias("key"))
+        .distinct()
     )
 
 
+def repeating_sets(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``key`` of every shingle set that is similar to another, earlier one.
+
+    ``firsts`` has the key of each set and its first line.
+    """
+    shared = stored(_shared_entries(firsts), "shared-shingles")
+    sets = stored(_full_sets(texts, shared.select("key").distinct()), "line-sets")
+    led = shared.withColumn("own", F.struct(*_ENTRY)).where((F.col("lead.key") != F.col("key")) & _may_match("lead", "own"))
+    found = stored(_matches(led.select(F.col("lead.key").alias("a"), F.col("key").alias("b")), sets), "led-lines")
+    a, b = shared.drop("lead").alias("a"), shared.drop("lead").join(found, "key", "left_anti").alias("b")
+    earlier = F.struct("a.doc_id", "a.line", "a.key") < F.struct("b.doc_id", "b.line", "b.key")
+    rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & earlier & _may_match("a", "b"))
+    return found.unionByName(_matches(rest.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")), sets))
+
+
 def _without_lines(text: Column, removed: Column) -> Column:
     """``text`` without the lines whose numbers (from 0) are in ``removed``."""
     kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains(removed, i.cast("long")))
@@ -195,17 +207,12 @@ def dedup_lines(documents: DataFrame, counts: bool = False) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"), F.col("text").cast("string").alias("text")
     )
     lines = stored(_lines(texts, shingle_rarity(texts)), "lines")
-    place = F.struct("doc_id", "version", "line")
-    firsts = stored(lines.groupBy("key").agg(F.min(place).alias("first")), "first-lines")
-    links = similar_lines(texts, lines)
-    later = (
-        links.join(firsts.select(F.col("key").alias("a"), F.col("first").alias("x")), "a")
-        .join(firsts.select(F.col("key").alias("b"), F.col("first").alias("y")), "b")
-        .select(F.when(F.col("x") < F.col("y"), F.col("b")).otherwise(F.col("a")).alias("key"))
-        .distinct()
-        .withColumn("similar", F.lit(True))
-    )
-    judged = lines.join(stored(firsts.join(later, "key", "left"), "line-classes"), "key").select(
+    place = F.struct("doc_id", "line", "version")
+    first = F.min(F.struct("doc_id", "line", "version", "size", "prefix"))
+    firsts = stored(lines.groupBy("key").agg(first.alias("first")), "first-lines")
+    later = repeating_sets(texts, firsts).withColumn("similar", F.lit(True))
+    classes = firsts.select("key", F.struct("first.doc_id", "first.line", "first.version").alias("first"))
+    judged = lines.join(stored(classes.join(later, "key", "left"), "line-classes"), "key").select(
         "doc_id", "version", "line", (F.col("similar").isNotNull() | (place != F.col("first"))).alias("repeats")
     )
     removed = judged.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(

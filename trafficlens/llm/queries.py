@@ -17,6 +17,7 @@ from trafficlens.llm.line_quality import fit_line_model, judge
 from trafficlens.llm.main_text import extract_text
 from trafficlens.llm.pieces import with_pieces, with_text
 from trafficlens.llm.simhash import simhash_groups
+from trafficlens.llm.substring_dedup import remove_repeats
 from trafficlens.llm.token_counts import count_tokens
 from trafficlens.session import run_dir
 from trafficlens.sources import read_table
@@ -74,6 +75,13 @@ def subword_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier 100-byte strings, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
     return dedup_lines(read_table(spark, data_dir, "documents"), counts=True).select("doc_id", "text", "n_lines", "n_removed")
