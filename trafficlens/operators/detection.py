@@ -26,7 +26,6 @@ from trafficlens.operators.features import (
 )
 from trafficlens.operators.forest import ForestArrays, ForestModel, fit_forest
 from trafficlens.operators.numbering import number_rows
-from trafficlens.sources import spread
 from trafficlens.sources.packets import PARSED_SCHEMA
 
 log = logging.getLogger("trafficlens")
@@ -38,13 +37,13 @@ def score_packets(parsed: DataFrame, model: ForestModel) -> DataFrame:
     """Append ``model_id``, ``anomaly_score``, ``prediction`` and ``status``.
 
     The input columns are kept unchanged; codes are computed in temporary
-    columns and dropped. Encoding is a map literal (or a join for very large
-    dictionaries) and scoring is a pandas UDF, so no shuffle is needed unless
-    the input scans in fewer splits than there are cores.
+    columns and dropped. Encoding is a map literal (or a join for large
+    dictionaries) and scoring is a pandas UDF, so the input's partitions are
+    kept and building the plan runs no job.
     """
     spark = parsed.sparkSession
     keep = parsed.columns
-    encoded = encode_features(spread(parsed), model.dictionaries)
+    encoded = encode_features(parsed, model.dictionaries)
     inputs = [feature_column(f) for f in model.features]
     score = model.score_column(spark, inputs)
     scored = encoded.withColumn("anomaly_score", score)
@@ -59,7 +58,7 @@ def score_packets(parsed: DataFrame, model: ForestModel) -> DataFrame:
 
 def score_only(parsed: DataFrame, model: ForestModel, keep: list[str] | None = None) -> DataFrame:
     """``packet_id`` and ``anomaly_score`` (plus ``keep``), for calibration."""
-    encoded = encode_features(spread(parsed), model.dictionaries)
+    encoded = encode_features(parsed, model.dictionaries)
     inputs = [feature_column(f) for f in model.features]
     return encoded.select(
         "packet_id", *(keep or []), model.score_column(parsed.sparkSession, inputs).alias("anomaly_score")
@@ -270,3 +269,14 @@ def train_model(
     }
     log.info("trained model %s: %s", model_id, counts)
     return model, counts
+
+
+def verdict_changes(parsed: DataFrame, old: ForestModel, new: ForestModel) -> DataFrame:
+    """Packets whose status differs between two models, with both scores; one row per ``packet_id``."""
+    before = score_packets(parsed, old).select(
+        *parsed.columns, F.col("anomaly_score").alias("old_score"), F.col("status").alias("old_status")
+    )
+    both = score_packets(before, new).filter(F.col("old_status") != F.col("status"))
+    return both.dropDuplicates(["packet_id"]).select(
+        *parsed.columns, "old_score", F.col("anomaly_score").alias("new_score"), "old_status", F.col("status").alias("new_status")
+    )

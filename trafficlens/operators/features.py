@@ -10,8 +10,9 @@ code 0. Ports and size are used unscaled, with null as 0.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.rules import share_pct
@@ -22,42 +23,49 @@ CATEGORY_FEATURES = ("protocol", "flags")
 DEFAULT_FEATURES = ["protocol", "src_port", "dst_port", "packet_size", "flags"]
 
 # Dictionaries up to this many entries are inlined into the plan as a map
-# literal; larger ones are joined, letting Spark pick broadcast or shuffle.
-INLINE_LIMIT = 10_000
+# literal. Of larger ones only the shortest values are, and the rest is joined.
+INLINE_LIMIT = 200
+INLINE_HEAD = 50
+DRIVER_SORT_LIMIT = 10_000
 
 
 @dataclass
 class Dictionaries:
-    """Category codes per feature, inlined when small, else kept as a table."""
+    """Category codes per feature: ``inline`` ones, and a table of all when there are many."""
 
-    inline: dict[str, dict[str, int]] | None = None
+    inline: dict[str, dict[str, int]]
     table: DataFrame | None = None  # feature, value, code
 
     @classmethod
     def from_table(cls, codes: DataFrame, inline_limit: int = INLINE_LIMIT) -> Dictionaries:
-        """Build from rows of (feature, value, code); repeated rows count once."""
+        """Build from rows of (feature, value, code); repeated rows count once.
+
+        Real protocol and flag names are short, so the shortest values hold most
+        of the traffic; long ones are fragments of broken lines.
+        """
         codes = codes.select("feature", "value", "code").dropDuplicates(["feature", "value"])
-        head = codes.limit(inline_limit + 1).collect()
-        if len(head) <= inline_limit:
-            inline: dict[str, dict[str, int]] = {f: {} for f in CATEGORY_FEATURES}
-            for r in head:
-                inline.setdefault(r["feature"], {})[r["value"]] = int(r["code"])
-            return cls(inline=inline)
-        return cls(table=codes)
+        head = codes.orderBy(F.length("value"), "value", "feature").limit(inline_limit + 1).collect()
+        many = len(head) > inline_limit
+        inline: dict[str, dict[str, int]] = {f: {} for f in CATEGORY_FEATURES}
+        for r in head[:INLINE_HEAD] if many else head:
+            inline.setdefault(r["feature"], {})[r["value"]] = int(r["code"])
+        return cls(inline, codes if many else None)
 
-    def rows(self) -> list[tuple[str, str, int]]:
-        """All entries, for storing with a model (inline dictionaries only)."""
-        if self.inline is None:
-            raise ValueError("dictionary is too large to list on the driver")
-        return [(f, v, c) for f, m in sorted(self.inline.items()) for v, c in sorted(m.items())]
+    def frame(self, spark: SparkSession) -> DataFrame:
+        """All entries as rows of (feature, value, code)."""
+        if self.table is not None:
+            return self.table
+        rows = [(f, v, c) for f, m in sorted(self.inline.items()) for v, c in sorted(m.items())]
+        return spark.createDataFrame(rows, "feature string, value string, code int")
 
 
 def _inline_code(mapping: dict[str, int], value_col) -> F.Column:
+    """The code of a value among the inlined ones, else null."""
     if not mapping:
-        return F.lit(0)
+        return F.lit(None).cast("int")
     keys = list(mapping.keys())
     lookup = F.map_from_arrays(F.lit(keys), F.lit([int(mapping[k]) for k in keys]))
-    return F.coalesce(F.try_element_at(lookup, value_col), F.lit(0)).cast("int")
+    return F.try_element_at(lookup, value_col).cast("int")
 
 
 def encode_features(
@@ -66,22 +74,23 @@ def encode_features(
     protocol: str = "protocol",
     flags: str = "flags",
 ) -> DataFrame:
-    """Add ``flags_norm``, ``protocol_code`` and ``flags_code``; other columns pass through."""
+    """Add ``flags_norm``, ``protocol_code`` and ``flags_code``; other columns pass through.
+
+    With a large dictionary, values that are not inlined are looked up by a join.
+    Rows that need no lookup get a join key of their own, which spreads them evenly.
+    """
     out = df.withColumn("flags_norm", normalize_flags(flags))
-    if dictionaries.inline is not None:
-        return out.withColumn(
-            "protocol_code", _inline_code(dictionaries.inline.get("protocol", {}), F.col(protocol))
-        ).withColumn("flags_code", _inline_code(dictionaries.inline.get("flags", {}), F.col("flags_norm")))
-    table = dictionaries.table
     for feature, key, out_col in (("protocol", protocol, "protocol_code"), ("flags", "flags_norm", "flags_code")):
-        lookup = table.filter(F.col("feature") == feature).select(
-            F.col("value").alias("_tl_value"), F.col("code").alias("_tl_code")
-        )
-        out = (
-            out.join(lookup, out[key] == lookup["_tl_value"], "left")
-            .withColumn(out_col, F.coalesce(F.col("_tl_code"), F.lit(0)).cast("int"))
-            .drop("_tl_value", "_tl_code")
-        )
+        code = _inline_code(dictionaries.inline.get(feature, {}), F.col(key))
+        if dictionaries.table is not None:
+            lookup = dictionaries.table.filter(F.col("feature") == feature).select(
+                F.col("value").alias("_tl_value"), F.col("code").alias("_tl_code")
+            )
+            own = F.concat(F.lit("\0"), F.col("packet_id").cast("string"))
+            out = out.withColumn("_tl_key", F.when(code.isNull() & F.col(key).isNotNull(), F.col(key)).otherwise(own))
+            out = out.join(lookup, F.col("_tl_key") == F.col("_tl_value"), "left")
+            code = F.coalesce(code, F.col("_tl_code"))
+        out = out.withColumn(out_col, F.coalesce(code, F.lit(0)).cast("int")).drop("_tl_key", "_tl_value", "_tl_code")
     return out
 
 
@@ -102,7 +111,7 @@ def model_features(encoded: DataFrame, features: list[str] = DEFAULT_FEATURES) -
     )
 
 
-def fit_dictionaries(parsed: DataFrame, small: int = INLINE_LIMIT) -> DataFrame:
+def fit_dictionaries(parsed: DataFrame, small: int = DRIVER_SORT_LIMIT) -> DataFrame:
     """Learn the codes: distinct protocols as stored and normalised flags.
 
     Each feature's distinct values are sorted by code point and coded 0, 1, ...
@@ -153,31 +162,29 @@ def unseen_categories(parsed: DataFrame, codes: DataFrame) -> DataFrame:
 def category_drift(parsed: DataFrame, models: list[tuple[int, object, Dictionaries]]) -> DataFrame:
     """Per model: logged packets whose protocol or flags the dictionary lacks.
 
-    ``models`` holds (model_id, trained_at, inline dictionaries). One scan of
-    the log counts, for every model at once, the packets with an unseen (or
-    null) protocol, with unseen normalised flags, and with either; the
-    membership tests are literal lists, bounded by the inline limit.
+    ``models`` holds (model_id, trained_at, dictionaries). The log is grouped
+    once into its distinct protocol and flag pairs, which are then looked up
+    in the dictionary of each model.
     """
     spark = parsed.sparkSession
-    flags = normalize_flags("flags")
-    aggs = [F.count(F.lit(1)).alias("packets")]
-    for model_id, _, d in models:
-        if d.inline is None:
-            raise ValueError(f"dictionary of model {model_id} is too large to inline")
-        proto_unseen = ~F.coalesce(F.col("protocol").isin(list(d.inline.get("protocol", {}))), F.lit(False))
-        flags_unseen = ~flags.isin(list(d.inline.get("flags", {}))) if d.inline.get("flags") else F.lit(True)
-        aggs += [
-            F.count_if(proto_unseen).alias(f"p{model_id}"),
-            F.count_if(flags_unseen).alias(f"f{model_id}"),
-            F.count_if(proto_unseen | flags_unseen).alias(f"e{model_id}"),
-        ]
-    counts = parsed.agg(*aggs).first()
-    rows = [
-        (m, t, int(counts["packets"]), int(counts[f"p{m}"]), int(counts[f"f{m}"]), int(counts[f"e{m}"]))
-        for m, t, _ in models
-    ]
-    out = spark.createDataFrame(
-        rows,
-        "model_id bigint, trained_at timestamp, packets bigint, unseen_protocol bigint, unseen_flags bigint, unseen_either bigint",
-    )
-    return out.withColumn("drift_pct", share_pct("unseen_either", "packets")).orderBy("model_id")
+    pairs = parsed.groupBy("protocol", normalize_flags("flags").alias("flags")).agg(F.count(F.lit(1)).alias("n"))
+    counts = []
+    for model_id, trained_at, dictionaries in models:
+        codes, looked_up = dictionaries.frame(spark), pairs
+        for feature in CATEGORY_FEATURES:
+            known = codes.filter(F.col("feature") == feature).select(F.col("value").alias(feature), F.lit(True).alias(f"known_{feature}"))
+            looked_up = looked_up.join(known.distinct(), feature, "left")
+        new_protocol, new_flags = F.col("known_protocol").isNull(), F.col("known_flags").isNull()
+        total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("n")).otherwise(0)), F.lit(0))
+        counts.append(
+            looked_up.agg(
+                total(F.lit(True)).alias("packets"),
+                total(new_protocol).alias("unseen_protocol"),
+                total(new_flags).alias("unseen_flags"),
+                total(new_protocol | new_flags).alias("unseen_either"),
+            ).select(F.lit(model_id).cast("bigint").alias("model_id"), F.lit(trained_at).cast("timestamp").alias("trained_at"), "*")
+        )
+    if not counts:
+        schema = "model_id bigint, trained_at timestamp, packets bigint, unseen_protocol bigint, unseen_flags bigint, unseen_either bigint"
+        counts.append(spark.createDataFrame([], schema))
+    return reduce(DataFrame.unionByName, counts).withColumn("drift_pct", share_pct("unseen_either", "packets")).orderBy("model_id")

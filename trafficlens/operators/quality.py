@@ -55,3 +55,26 @@ def validate_packets(parsed: DataFrame) -> DataFrame:
 
 def validate_training(parsed: DataFrame) -> DataFrame:
     return violation_counts(parsed, packet_rules() + [label_rule()])
+
+
+def sensor_gaps(parsed: DataFrame) -> DataFrame:
+    """Minutes in which a sensor logged nothing while others did.
+
+    One row per ``sensor`` and ``minute``, with how many other sensors logged
+    and how many packets. Packets without a time count in no minute. Only the
+    grouped minutes are compared with the list of sensors.
+    """
+    everyone = parsed.agg(F.collect_set("sensor")).scalar()
+    minutes = (
+        parsed.filter(F.col("timestamp").isNotNull() & F.col("sensor").isNotNull())
+        .groupBy(F.date_trunc("minute", "timestamp").alias("minute"), "sensor")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("minute")
+        .agg(F.collect_set("sensor").alias("present"), F.sum("n").alias("other_packets"))
+    )
+    return minutes.select(
+        F.explode(F.array_except(everyone, F.col("present"))).alias("sensor"),
+        "minute",
+        F.size("present").cast("bigint").alias("other_sensors"),
+        "other_packets",
+    )

@@ -1,10 +1,9 @@
 """Capture jobs: decode stored frames, append them to the log, detect and alert.
 
 The packet log written here is a Parquet folder partitioned by capture day,
-whose schema is fixed when it is created. A run appends only frames newer
-than the newest logged ``packet_id`` (ids rise with capture time and every
-append commits as a whole), so a stopped run resumes without loss or
-repeats; the newest id is read from the newest day folder only.
+whose schema is fixed when it is created. A run appends the packets whose
+``packet_id`` the log lacks, so a stopped run resumes without loss or
+repeats; only the day folders that the frames span are read.
 """
 
 from __future__ import annotations
@@ -56,45 +55,41 @@ def packet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("packet_id", "n", packet_line().alias("line")).orderBy("packet_id")
 
 
-def _logged_upto(spark: SparkSession, log_path: str) -> int | None:
-    """The newest logged ``packet_id``, read from the newest day partition."""
-    days = sorted(d for d in list_dirs(spark, log_path) if d.startswith("day=") and d != "day=__HIVE_DEFAULT_PARTITION__")
-    if not days:
-        return None
-    newest = spark.read.parquet(log_path).filter(F.col("day") == F.lit(days[-1][len("day="):]).cast("date"))
-    return newest.agg(F.max("packet_id")).first()[0]
+def _not_logged(decoded: DataFrame, log_path: str) -> DataFrame:
+    """The decoded rows whose ``packet_id`` the log lacks, reading only the days they span."""
+    spark = decoded.sparkSession
+    if not any(d.startswith("day=") for d in list_dirs(spark, log_path)):
+        return decoded
+    stored = spark.read.parquet(log_path).schema.simpleString()
+    if stored != decoded.schema.simpleString():
+        raise ValueError(f"packet log at {log_path} has schema {stored}")
+    first, last = decoded.agg(F.min("day"), F.max("day")).first()
+    logged = spark.read.schema(decoded.schema).parquet(log_path).filter(F.col("day").between(F.lit(first), F.lit(last)))
+    return decoded.join(logged.select("packet_id"), "packet_id", "left_anti").select(*decoded.columns)
 
 
 def capture_to_log(
     frames: DataFrame, log_path: str, until_packet_id: int | None = None, interface: str | None = None
 ) -> DataFrame:
-    """Decode frames not yet logged and append their IPv4 packets to the log.
+    """Decode frames and append the IPv4 packets that the log lacks.
 
     ``interface`` restricts the capture to frames seen on one interface.
-    Returns the rows appended by this run (read back from the log). The
-    running packet count is logged.
+    The rows are first written to a folder of their own, then appended, and
+    returned. Whatever part of an append was committed before a stop, the next
+    run adds exactly the rest; frames may arrive in any order of their ids.
     """
     spark = frames.sparkSession
-    done = _logged_upto(spark, log_path)
     todo = frames if interface is None else frames.filter(F.col("iface") == F.lit(interface))
-    if done is not None:
-        todo = todo.filter(F.col("packet_id") > F.lit(done))
     if until_packet_id is not None:
         todo = todo.filter(F.col("packet_id") <= F.lit(until_packet_id))
     decoded = decode_frames(todo).select(*PACKET_COLUMNS).withColumn("day", F.to_date("timestamp"))
-    if any(d.startswith("day=") for d in list_dirs(spark, log_path)):
-        stored = spark.read.parquet(log_path).schema.simpleString()
-        if stored != decoded.schema.simpleString():
-            raise ValueError(f"packet log at {log_path} has schema {stored}")
+    ready = run_dir(spark, "captured")
     obs = Observation("capture")
-    decoded.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy("day").parquet(log_path)
-    appended = obs.get.get("rows", 0)
-    stored = spark.read.schema(decoded.schema).parquet(log_path)
-    log.info("captured %s packets this run, %s in the log", appended, stored.count())
-    new = stored.select(*PACKET_COLUMNS)
-    if done is not None:
-        new = new.filter(F.col("packet_id") > F.lit(done))
-    return new
+    _not_logged(decoded, log_path).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(ready)
+    new = spark.read.schema(decoded.schema).parquet(ready)
+    new.write.mode("append").partitionBy("day").parquet(log_path)
+    log.info("captured %s packets this run", obs.get.get("rows", 0))
+    return new.select(*PACKET_COLUMNS)
 
 
 def capture_log(spark: SparkSession, data_dir: str) -> DataFrame:

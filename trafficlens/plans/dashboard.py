@@ -53,15 +53,17 @@ def refresh_dashboard(
     store_dir: str,
     out_path: str,
     training_path: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Choose the source, score and classify every row once, write the table.
 
     The live log is used whenever it exists (even empty), else the sample;
-    without a model (and nothing to train on) every row is ``Unknown``.
+    without a model (and nothing to train on) every row is ``Unknown``. With
+    ``fmt="csv"`` both are headered CSV logs, which need no ``packet_id``.
     """
     prepare(spark)
     model_ready = ensure_model(spark, store_dir, training_path)
-    parsed, source = load_packet_source(spark, live_path, sample_path)
+    parsed, source = load_packet_source(spark, live_path, sample_path, fmt)
     parsed = parsed.select(*PARSED_COLUMNS)
     scored = score_packets(parsed, current_model(spark, store_dir)) if model_ready else unscored(parsed)
     classified = classify_attacks(scored).withColumn("data_source", F.lit(source))
@@ -86,16 +88,17 @@ def classified_table(spark: SparkSession, data_dir: str, refresh: bool = False)
     A refresh scores and classifies the live log into a new folder. Without
     ``refresh`` the latest table of this session is reused while the log and
     the model table are unchanged, so the reports of one refresh all read the
-    same verdicts.
+    same verdicts. A folder without a model is only read: the model that is then
+    fitted on its training table goes to a store of its own.
     """
     prepare(spark)
     key = _refresh_key(spark, data_dir)
     path = _PERSISTED.get(key)
     if refresh or path is None or not path_exists(spark, path):
         path = run_dir(spark, "classified")
-        refresh_dashboard(
-            spark, table_path(data_dir, LOG), table_path(data_dir, TRAINING), data_dir, path
-        )
+        store = data_dir if has_model(spark, data_dir) else run_dir(spark, "models")
+        training = table_path(data_dir, TRAINING)
+        refresh_dashboard(spark, table_path(data_dir, LOG), training, store, path, training_path=training)
         _PERSISTED[key] = path
     return spark.read.parquet(path)
 

@@ -182,6 +182,18 @@ def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packets whose verdict the newest retraining changed, with both scores; none before a second model."""
+    prepare(spark)
+    stored = list_models(spark, data_dir)[:2]
+    parsed = parsed_log(spark, data_dir).drop("sensor")
+    if not stored:
+        scores = [F.lit(None).cast("double").alias(f"{age}_score") for age in ("old", "new")]
+        return parsed.select("*", *scores, *(F.lit("").alias(f"{age}_status") for age in ("old", "new"))).limit(0)
+    new, old = stored[0]["model_id"], stored[-1]["model_id"]
+    return detection.verdict_changes(parsed, current_model(spark, data_dir, old), current_model(spark, data_dir, new))
+
+
 def no_model_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline when no model is stored: every packet unscored and ``Unknown``."""
     classified = reports.classify_attacks(detection.unscored(parsed_log(spark, data_dir)))

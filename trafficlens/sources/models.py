@@ -44,15 +44,6 @@ MODEL_SCHEMA = T.StructType(
     ]
 )
 
-CODE_SCHEMA = T.StructType(
-    [
-        T.StructField("model_id", T.LongType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("code", T.IntegerType()),
-    ]
-)
-
 # A model table is tiny; refuse to pull more rows than this to the driver.
 MAX_MODELS = 10_000
 
@@ -140,8 +131,13 @@ def load_model(
 
 
 def next_model_id(spark: SparkSession, store_dir: str) -> int:
-    models = list_models(spark, store_dir)
-    return max((int(r["model_id"]) for r in models), default=0) + 1
+    """An id above all that the store has used, also by runs that stopped before their model row."""
+    used = 0
+    for table in (MODELS, NODES, CODES):
+        path = table_path(store_dir, table)
+        if path_exists(spark, path):
+            used = max(used, spark.read.parquet(path).agg(F.max("model_id")).first()[0] or 0)
+    return used + 1
 
 
 def save_model(spark: SparkSession, model: ForestModel, store_dir: str) -> None:
@@ -167,10 +163,10 @@ def save_model(spark: SparkSession, model: ForestModel, store_dir: str) -> None:
         F.lit(model.model_id).cast("bigint").alias("model_id"), *NODE_SCHEMA.fieldNames()
     )
     nodes.coalesce(1).write.mode("append").parquet(table_path(store_dir, NODES))
-    codes = spark.createDataFrame(
-        [(model.model_id, f, v, c) for f, v, c in model.dictionaries.rows()], CODE_SCHEMA
+    codes = model.dictionaries.frame(spark).select(
+        F.lit(model.model_id).cast("bigint").alias("model_id"), "feature", "value", F.col("code").cast("int").alias("code")
     )
-    codes.coalesce(1).write.mode("append").parquet(table_path(store_dir, CODES))
+    codes.write.mode("append").parquet(table_path(store_dir, CODES))
     meta = spark.createDataFrame(
         [
             (

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from trafficlens.functions.text import parse_int, parse_timestamp
 from trafficlens.session import path_exists
+from trafficlens.operators.numbering import number_rows
 from trafficlens.sources import spread
 
 log = logging.getLogger("trafficlens")
@@ -102,8 +103,14 @@ def read_packet_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Every column reads as a string (no schema is imposed, which would bind by
     position); ``packet_id`` is cast to a number. Empty text reads as null.
+    All files must have the same header. Without a ``packet_id`` column the
+    records are numbered from 0, by file name and then row; the numbers are stored.
     """
-    raw = spark.read.options(**_CSV_OPTIONS).csv(path)
+    raw = spark.read.options(**_CSV_OPTIONS, enforceSchema="false").csv(path)
+    if "packet_id" not in raw.columns:
+        placed = raw.select("*", F.col("_metadata.file_path").alias("_tl_file"), F.monotonically_increasing_id().alias("_tl_row"))
+        numbered = number_rows(placed, [F.col("_tl_file"), F.col("_tl_row")], name="packet_id")
+        raw = numbered.select((F.col("packet_id") - 1).alias("packet_id"), *(f"`{c}`" for c in raw.columns))
     cols = []
     for name in raw.columns:
         c = F.col(f"`{name}`")
@@ -140,7 +147,7 @@ def load_packet_source(
     """
 
     def read(path: str) -> DataFrame:
-        return spread(read_packet_csv(spark, path) if fmt == "csv" else spark.read.parquet(path))
+        return read_packet_csv(spark, path) if fmt == "csv" else spread(spark.read.parquet(path))
 
     if path_exists(spark, live_path):
         return parse_packet_log(read(live_path)), LIVE_CAPTURE

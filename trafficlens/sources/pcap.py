@@ -90,7 +90,10 @@ def _make_splitter():
 
 
 def split_capture_files(files: DataFrame) -> DataFrame:
-    """One row per complete record: file, record number, time, link type, lengths, bytes."""
+    """One row per complete record: file, record number, time, link type, lengths, bytes.
+
+    An original length beyond the integer range reads as null; the record stays.
+    """
     split = _make_splitter()
     records = files.select("file_id", "content").mapInPandas(split, RECORD_SCHEMA)
     return records.select(
@@ -98,7 +101,7 @@ def split_capture_files(files: DataFrame) -> DataFrame:
         "record_no",
         F.timestamp_micros(F.col("ts_sec") * F.lit(1_000_000) + F.col("ts_usec")).alias("captured_at"),
         "link_type",
-        F.col("orig_len").cast("int").alias("orig_len"),
+        F.col("orig_len").try_cast("int").alias("orig_len"),
         "frame",
     )
 
