@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.llm.batches import bounded, stored, utf8_texts
@@ -86,7 +86,10 @@ def shingle_rarity(texts: DataFrame) -> np.ndarray:
 
 
 def _lines(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """One row per line: its place, the key and size of its set, and the prefix."""
+    """One row per line: its place, the key and size of its set, and the prefix.
+
+    The prefix is null for a line whose set already occurred in the batch.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(rarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,9 +100,12 @@ def _lines(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
             counts = shared.value[(shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]
             ranked = shingles[np.lexsort((shingles, counts, of))].view(np.int64)
             length = sizes - np.ceil(THRESHOLD * sizes - 1e-9).astype(np.int64) + 1
+            new = np.zeros(len(keys), bool)
+            new[np.unique(keys, return_index=True)[1]] = True
+            length[~new] = 0
             inside = np.arange(len(ranked)) - np.repeat(bounds[:-1], sizes) < np.repeat(length, sizes)
             ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-            prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array(ranked[inside]))
+            prefix = pa.ListArray.from_arrays(pa.array(ends, mask=np.append(~new, False)), pa.array(ranked[inside]))
             place = [batch.column(name).take(pa.array(text)) for name in ("doc_id", "version")]
             yield pa.RecordBatch.from_arrays(
                 [*place, pa.array(number), pa.array(keys), pa.array(sizes), prefix],
@@ -112,13 +118,21 @@ def _lines(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
 _ENTRY = ("doc_id", "line", "key", "size", "at")
 
 
-def _shared_entries(firsts: DataFrame) -> DataFrame:
-    """The prefix shingles that at least two sets have, each with its earliest set (``lead``)."""
-    entries = firsts.select(
-        "first.doc_id", "first.line", "key", "first.size", F.posexplode("first.prefix").alias("at", "shingle")
-    ).repartition("shingle")
-    leads = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*_ENTRY)).alias("lead"))
-    return entries.join(leads.where("n > 1").drop("n"), "shingle")
+def _shared_entries(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The prefix shingles that at least two sets have, each with its earliest set (``lead``).
+
+    Most shingles occur once; only the others get the place and size of their set.
+    """
+    entries = (
+        lines.where("prefix is not null")
+        .select("key", F.posexplode("prefix").alias("at", "shingle"))
+        .repartition("shingle")
+        .dropDuplicates(["shingle", "key"])
+    )
+    common = entries.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("n > 1").drop("n")
+    placed = stored(common.join(firsts.select("key", "first.*"), "key"), "common-shingles")
+    leads = placed.groupBy("shingle").agg(F.min(F.struct(*_ENTRY)).alias("lead"))
+    return placed.select("shingle", *_ENTRY).join(leads, "shingle")
 
 
 def _may_match(a: str, b: str) -> Column:
@@ -173,12 +187,12 @@ def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def repeating_sets(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+def repeating_sets(texts: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """``key`` of every shingle set that is similar to another, earlier one.
 
-    ``firsts`` has the key of each set and its first line.
+    ``firsts`` has the key of each set and its first one of ``lines``.
     """
-    shared = stored(_shared_entries(firsts), "shared-shingles")
+    shared = stored(_shared_entries(lines, firsts), "shared-shingles")
     sets = stored(_full_sets(texts, shared.select("key").distinct()), "line-sets")
     led = shared.withColumn("own", F.struct(*_ENTRY)).where((F.col("lead.key") != F.col("key")) & _may_match("lead", "own"))
     found = stored(_matches(led.select(F.col("lead.key").alias("a"), F.col("key").alias("b")), sets), "led-lines")
@@ -208,9 +222,9 @@ def dedup_lines(documents: DataFrame, counts: bool = False) -> DataFrame:
     )
     lines = stored(_lines(texts, shingle_rarity(texts)), "lines")
     place = F.struct("doc_id", "line", "version")
-    first = F.min(F.struct("doc_id", "line", "version", "size", "prefix"))
+    first = F.min(F.struct("doc_id", "line", "version", "size"))
     firsts = stored(lines.groupBy("key").agg(first.alias("first")), "first-lines")
-    later = repeating_sets(texts, firsts).withColumn("similar", F.lit(True))
+    later = repeating_sets(texts, lines, firsts).withColumn("similar", F.lit(True))
     classes = firsts.select("key", F.struct("first.doc_id", "first.line", "first.version").alias("first"))
     judged = lines.join(stored(classes.join(later, "key", "left"), "line-classes"), "key").select(
         "doc_id", "version", "line", (F.col("similar").isNotNull() | (place != F.col("first"))).alias("repeats")
