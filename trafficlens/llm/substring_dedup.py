@@ -26,6 +26,7 @@ RUN = 20  # bytes of an anchor
 SHARD_BYTES = 1_000_000  # segments are sorted together up to about this size
 CROWD = 200_000  # anchors with more occurrences are dealt out by longer common parts
 PART_STARTS, CROWD_STARTS = 41, 4  # starts per part of a segment; fewer for crowded anchors
+PARTS_AT_ONCE = 50_000  # rows of an Arrow batch of parts
 
 _BASE = 0xB492B66FBE98F273
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -90,23 +91,37 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(run, "anchor long, doc_id long, start int")
 
 
-def _pieces(text: bytes, start: int, count: int, distance: int, key: int, crowded: bool, length: int) -> list[tuple[int, int, int, bytes]]:
-    """(key, start, number of starts, bytes) of each part of a segment.
+def _parts(
+    data: np.ndarray, start: np.ndarray, count: np.ndarray, distance: np.ndarray, key: np.ndarray, crowded: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut segments of ``data`` into parts: segment number, key, first start and number of starts of each.
 
     Parts begin at fixed distances from the anchor, and their key adds the bytes that all strings
     of the part have in common. Equal strings still meet, and few others do.
     """
-    width = CROWD_STARTS if crowded else PART_STARTS
-    out, at = [], start
-    while at < start + count:
-        group = (start + distance - at) // width
-        stop = min(start + count, start + distance - group * width + 1)
-        low, high = start + distance - group * width, start + distance - (group + 1) * width + 1 + length
-        common = _run_hashes(np.frombuffer(text[low:high], np.uint8), high - low)[0]
-        mixed_key = int(mixed(np.array([key], np.int64).view(np.uint64) + common + np.uint64(group)).view(np.int64)[0])
-        out.append((mixed_key, at, stop - at, text[at : stop + length - 1]))
-        at = stop
-    return out
+    width = np.where(crowded, CROWD_STARTS, PART_STARTS)
+    farthest = distance // width
+    parts = farthest - (distance - count + 1) // width + 1
+    of = np.repeat(np.arange(len(start)), parts)
+    group = farthest[of] - (np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts))
+    width, last = width[of], (start + distance)[of] - group * width[of]
+    begin = np.maximum(start[of], last - width + 1)
+    stop = np.minimum((start + count)[of], last + 1)
+    common = np.zeros(len(of), np.uint64)
+    for size in (CROWD_STARTS, PART_STARTS):
+        mine = width == size
+        if mine.any():
+            common[mine] = _run_hashes(data, length + 1 - size)[last[mine]]
+    return of, mixed(key.view(np.uint64)[of] + common + group.astype(np.uint64)).view(np.int64), begin, stop - begin
+
+
+def _marked(marks: pa.Array, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which segments are marked in the list of their text, and which of them as crowded (by the inverted start)."""
+    starts = marks.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    row = np.repeat(np.arange(len(marks)), marks.value_lengths().to_numpy(zero_copy_only=False))
+    wanted, inverted = (row << 32) + np.where(starts < 0, ~starts, starts), starts < 0
+    places = (text << 32) + start
+    return np.isin(places, wanted), np.isin(places, wanted[inverted])
 
 
 def _shared_segments(texts: DataFrame, length: int, crowd: int) -> DataFrame:
@@ -120,18 +135,24 @@ def _shared_segments(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             raw = utf8_texts(batch, "text")
-            marks = [set(row) for row in batch.column("marks").to_pylist()]
-            rows, of = [], []
-            for text, start, *rest in zip(*(column.tolist() for column in segments(raw, length))):
-                if start in marks[text] or ~start in marks[text]:
-                    parts = _pieces(raw[text], start, *rest, ~start in marks[text], length)
-                    rows += parts
-                    of += [text] * len(parts)
-            key, start, count, piece = zip(*rows) if rows else ((), (), (), ())
-            take = pa.array(of, pa.int64())
-            columns = [pa.array(key, pa.int64()), batch.column("doc_id").take(take), batch.column("version").take(take)]
-            columns += [pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(piece, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            text, start, count, distance, key = segments(raw, length)
+            chosen, crowded = _marked(batch.column("marks"), text, start)
+            if not chosen.any():
+                continue
+            whole, begins = b"".join(raw), np.cumsum([0] + [len(t) for t in raw])
+            text = text[chosen]
+            of, key, begin, count = _parts(
+                np.frombuffer(whole, np.uint8), start[chosen] + begins[text], count[chosen], distance[chosen], key[chosen], crowded[chosen], length
+            )
+            text = text[of]
+            for low in range(0, len(of), PARTS_AT_ONCE):
+                part = slice(low, low + PARTS_AT_ONCE)
+                ends = (begin[part] + count[part] + length - 1).tolist()
+                take = pa.array(text[part])
+                columns = [pa.array(key[part]), batch.column("doc_id").take(take), batch.column("version").take(take)]
+                columns += [pa.array((begin - begins[text])[part].astype(np.int32)), pa.array(count[part].astype(np.int32))]
+                columns.append(pa.array([whole[a:b] for a, b in zip(begin[part].tolist(), ends)], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return marked.mapInArrow(run, "anchor long, doc_id long, version long, start int, count int, segment binary")
 
