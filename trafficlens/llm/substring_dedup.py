@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.llm.batches import bounded, stored, utf8_texts
@@ -25,6 +25,7 @@ LENGTH = 100
 RUN = 20  # bytes of an anchor
 SHARD_BYTES = 1_000_000  # segments are sorted together up to about this size
 CROWD = 200_000  # anchors with more occurrences are dealt out by longer common parts
+MOST_CROWDED = 100_000  # so many of them, the most common first; any way of dealing gives the same result
 PART_STARTS, CROWD_STARTS = 41, 4  # starts per part of a segment; fewer for crowded anchors
 PARTS_AT_ONCE = 50_000  # rows of an Arrow batch of parts
 
@@ -81,14 +82,26 @@ def segments(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.n
 
 
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
+    """One row per segment. ``n`` occurrences of an anchor are dealt out by ``deal``.
+
+    The first segment of a batch with an anchor stands for all of them and meets those of other
+    batches. The others are known to repeat and are dealt out evenly, so a
+    common anchor sends one row per batch to its task.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             text, start, _, _, key = segments(utf8_texts(batch, "text"), length)
+            _, first, counts = np.unique(key, return_index=True, return_counts=True)
+            deal = mixed(key.view(np.uint64) + np.arange(1, len(key) + 1, dtype=np.uint64)).view(np.int64)
+            n = np.full(len(key), 2)
+            deal[first], n[first] = key[first], counts
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), batch.column("doc_id").take(pa.array(text)), pa.array(start.astype(np.int32))], ["anchor", "doc_id", "start"]
+                [pa.array(deal), pa.array(n.astype(np.int32)), batch.column("doc_id").take(pa.array(text)), pa.array(start.astype(np.int32))],
+                ["deal", "n", "doc_id", "start"],
             )
 
-    return texts.select("doc_id", "text").mapInArrow(run, "anchor long, doc_id long, start int")
+    return texts.select("doc_id", "text").mapInArrow(run, "deal long, n int, doc_id long, start int")
 
 
 def _parts(
@@ -115,34 +128,35 @@ def _parts(
     return of, mixed(key.view(np.uint64)[of] + common + group.astype(np.uint64)).view(np.int64), begin, stop - begin
 
 
-def _marked(marks: pa.Array, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which segments are marked in the list of their text, and which of them as crowded (by the inverted start)."""
+def _marked(marks: pa.Array, text: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which segments are in the list of starts of their text."""
     starts = marks.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
     row = np.repeat(np.arange(len(marks)), marks.value_lengths().to_numpy(zero_copy_only=False))
-    wanted, inverted = (row << 32) + np.where(starts < 0, ~starts, starts), starts < 0
-    places = (text << 32) + start
-    return np.isin(places, wanted), np.isin(places, wanted[inverted])
+    return np.isin((text << 32) + start, (row << 32) + starts)
 
 
 def _shared_segments(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     """The segments whose anchor occurs at least twice, with their bytes."""
-    anchors = _anchors(texts, length).repartition("anchor")
-    counts = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    marks = anchors.join(counts, "anchor").select("doc_id", F.when(F.col("n") > crowd, F.bitwise_not("start")).otherwise(F.col("start")).alias("mark"))
-    marked = texts.join(marks.groupBy("doc_id").agg(F.collect_list("mark").alias("marks")), "doc_id")
+    total = F.sum("n").over(Window.partitionBy("deal"))
+    repeated = _anchors(texts, length).withColumn("total", total).where("total > 1")
+    crowded = F.when(F.col("total") > crowd, F.struct("total", "deal"))
+    marks = stored(repeated.select("doc_id", "start", crowded.alias("crowded")), "repeated-anchors")
+    most = marks.where("crowded is not null").select("crowded.*").distinct().orderBy(F.desc("total"), "deal").limit(MOST_CROWDED)
+    dealt = texts.sparkSession.sparkContext.broadcast(np.array([row.deal for row in most.collect()], np.int64))
+    marked = texts.join(marks.groupBy("doc_id").agg(F.collect_list("start").alias("marks")), "doc_id")
     names = ["anchor", "doc_id", "version", "start", "count", "segment"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             raw = utf8_texts(batch, "text")
             text, start, count, distance, key = segments(raw, length)
-            chosen, crowded = _marked(batch.column("marks"), text, start)
+            chosen = _marked(batch.column("marks"), text, start)
             if not chosen.any():
                 continue
             whole, begins = b"".join(raw), np.cumsum([0] + [len(t) for t in raw])
-            text = text[chosen]
+            text, key = text[chosen], key[chosen]
             of, key, begin, count = _parts(
-                np.frombuffer(whole, np.uint8), start[chosen] + begins[text], count[chosen], distance[chosen], key[chosen], crowded[chosen], length
+                np.frombuffer(whole, np.uint8), start[chosen] + begins[text], count[chosen], distance[chosen], key, np.isin(key, dealt.value), length
             )
             text = text[of]
             for low in range(0, len(of), PARTS_AT_ONCE):
