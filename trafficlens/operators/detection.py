@@ -12,7 +12,7 @@ import math
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.rules import status_of
@@ -280,3 +280,51 @@ def verdict_changes(parsed: DataFrame, old: ForestModel, new: ForestModel) -> Da
     return both.dropDuplicates(["packet_id"]).select(
         *parsed.columns, "old_score", F.col("anomaly_score").alias("new_score"), "old_status", F.col("status").alias("new_status")
     )
+
+
+def model_quality(labelled: DataFrame, models: list[ForestModel]) -> DataFrame:
+    """How well each model separates rows with ``is_anomaly`` from the others.
+
+    ``auc`` is the share of (anomaly, normal) pairs in which the anomaly scores higher, a tie
+    counting half. Rows are counted per distinct score first; lower-scoring normal rows are then summed within
+    bands of scores and over the bands, so no task sees all scores.
+    """
+    spark = labelled.sparkSession
+    scored, names = labelled, []
+    for model in models:
+        keep = scored.columns
+        verdict = F.struct("model_id", F.round("anomaly_score", 9).alias("score"), (F.col("prediction") == -1).alias("flagged"))
+        names.append(f"_tl_model_{model.model_id}")
+        scored = score_packets(scored, model).select(*keep, verdict.alias(names[-1]))
+    counts = (
+        scored.select("is_anomaly", F.inline(F.array(*names)))
+        .groupBy("model_id", "score")
+        .agg(
+            F.count_if("is_anomaly").alias("bad"),
+            F.count_if(~F.col("is_anomaly")).alias("good"),
+            F.count_if("flagged").alias("flagged"),
+            F.count_if(F.col("flagged") & F.col("is_anomaly")).alias("hits"),
+        )
+        .withColumn("band", F.floor(F.col("score") * 1000))
+    )
+    lower = Window.rowsBetween(Window.unboundedPreceding, -1)
+    in_band = F.coalesce(F.sum("good").over(lower.partitionBy("model_id", "band").orderBy("score")), F.lit(0))
+    bands = (
+        counts.withColumn("won", F.col("bad") * (in_band + F.col("good") / 2))
+        .groupBy("model_id", "band")
+        .agg(*(F.sum(name).alias(name) for name in ("won", "bad", "good", "flagged", "hits")))
+    )
+    before = F.coalesce(F.sum("good").over(lower.partitionBy("model_id").orderBy("band")), F.lit(0))
+    totals = (
+        bands.withColumn("won", F.col("won") + F.col("bad") * before)
+        .groupBy("model_id")
+        .agg(*(F.sum(name).alias(name) for name in ("won", "bad", "good", "flagged", "hits")))
+    )
+    stored = spark.createDataFrame([(m.model_id, m.trained_at) for m in models], "model_id bigint, trained_at timestamp")
+    return stored.join(totals, "model_id", "left").select(
+        "model_id",
+        "trained_at",
+        F.try_divide("won", F.col("bad").cast("double") * F.col("good")).alias("auc"),
+        F.try_divide("hits", "flagged").alias("precision"),
+        F.try_divide("hits", "bad").alias("recall"),
+    )

@@ -352,3 +352,54 @@ def alert_bursts(classified: DataFrame, width: str = "5 minutes", step: str = "1
         F.col("p.end").alias("window_end"),
         F.col("p.anomalies").alias("anomalies"),
     ).orderBy(F.col("anomalies").desc(), "src_ip")
+
+
+def alert_incidents(classified: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """One row per unbroken run of a source's anomalies of one attack type.
+
+    A run goes on while each anomaly comes at most ``pause`` after the one before.
+    Runs are merged on each partition before the shuffle, so a busy source sends few
+    rows. Their targets are counted by joining anomalies and runs day by day.
+    """
+    keys = ["src_ip", "attack_type"]
+    flagged = anomalies(classified).filter(F.col("src_ip").isNotNull() & F.col("timestamp").isNotNull())
+    # Packet times are whole seconds: the added millisecond makes a pause of exactly this length continue the run.
+    session = F.session_window("timestamp", f"{pause} 1 millisecond")
+    runs = flagged.groupBy(*keys, session.alias("_tl_run")).agg(
+        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count(F.lit(1)).alias("packets")
+    ).drop("_tl_run")
+    days = runs.select(*keys, "started_at", "ended_at", F.explode(F.sequence(F.to_date("started_at"), F.to_date("ended_at"))).alias("_tl_day"))
+    hosts = flagged.select(*keys, "timestamp", F.to_date("timestamp").alias("_tl_day"), "dst_ip")
+    targets = (
+        hosts.join(days, [*keys, "_tl_day"])
+        .filter(F.col("timestamp").between(F.col("started_at"), F.col("ended_at")))
+        .groupBy(*keys, "started_at")
+        .agg(F.count_distinct("dst_ip").alias("targets"))
+    )
+    return runs.join(targets, [*keys, "started_at"]).select(*keys, "started_at", "ended_at", "packets", "targets")
+
+
+def threat_feed_matches(classified: DataFrame, feed: DataFrame) -> DataFrame:
+    """How often, when and with how many hosts each ``address`` of a threat feed was seen.
+
+    A packet between two listed addresses counts for both.
+    """
+    ends = F.array_distinct(
+        F.array(
+            F.struct(F.col("src_ip").alias("address"), F.col("dst_ip").alias("peer")),
+            F.struct(F.col("dst_ip").alias("address"), F.col("src_ip").alias("peer")),
+        )
+    )
+    seen = classified.select("timestamp", "status", F.inline(ends)).filter(F.col("address").isNotNull())
+    listed = broadcast_if_small(feed.select("address").distinct())
+    return (
+        seen.join(listed, "address", "left_semi")
+        .groupBy("address")
+        .agg(
+            F.count(F.lit(1)).alias("packets"),
+            F.count_if(F.col("status") == STATUS_ANOMALY).alias("anomalies"),
+            F.count_distinct("peer").alias("peers"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+    )

@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.lines import alert_line, packet_line
 from trafficlens.operators.decode import PACKET_COLUMNS, decode_frames, first_frames
-from trafficlens.operators.detection import score_packets
+from trafficlens.operators.detection import SCORE_COLUMNS, score_packets
 from trafficlens.operators.numbering import number_rows
+from trafficlens.operators.reports import classify_attacks
 from trafficlens.plans.common import CAPTURE_FILES, FRAMES, current_model
 from trafficlens.plans.detection import score_packet_log
 from trafficlens.session import list_dirs, prepare, run_dir
 from trafficlens.sources import id_cuts, read_table
 from trafficlens.sources.models import NoModelError, has_model
-from trafficlens.sources.pcap import FRAME_COLUMNS
+from trafficlens.sources.pcap import FRAME_COLUMNS, damaged_capture_files
 from trafficlens.sources.pcap import split_capture_files as split_files
 
 log = logging.getLogger("trafficlens")
 
 CAPTURE_COUNT = 50
 
+ANALYZED_COLUMNS = ["file_id", "record_no", "sensor", *PACKET_COLUMNS[1:], *SCORE_COLUMNS, "attack_type"]
+
 LOG_SCHEMA = (
     "packet_id bigint, timestamp timestamp, src_ip string, dst_ip string, protocol string, "
     "src_port int, dst_port int, packet_size int, flags string, day date"
@@ -146,3 +149,26 @@ def alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live detector's alert line for every anomalous logged packet."""
     scored = score_packet_log(spark, data_dir)
     return scored.filter(F.col("prediction") == -1).select("packet_id", alert_line().alias("line"))
+
+
+def analyze_captures(files: DataFrame, store_dir: str, out_path: str, damaged_path: str) -> DataFrame:
+    """Score and classify every packet of landed capture files and write the result.
+
+    Sizes are those the packets had when captured, also where the file stores less of them.
+    Files that are cut short or not classic pcap are listed in ``damaged_path``;
+    their complete records count.
+    """
+    spark = files.sparkSession
+    records = split_files(files).withColumn("packet_id", F.lit(None).cast("bigint"))
+    packets = decode_frames(records, keep=["file_id", "record_no", "orig_len"]).withColumn("packet_size", F.col("orig_len"))
+    classified = classify_attacks(score_packets(packets, current_model(spark, store_dir)))
+    classified.join(files.select("file_id", "sensor"), "file_id").select(*ANALYZED_COLUMNS).write.parquet(out_path)
+    damaged_capture_files(files).write.parquet(damaged_path)
+    return spark.read.parquet(out_path)
+
+
+def analyze_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every packet of the landed capture files, scored and classified without a live interface."""
+    prepare(spark)
+    files = read_table(spark, data_dir, CAPTURE_FILES)
+    return analyze_captures(files, data_dir, run_dir(spark, "analyzed-captures"), run_dir(spark, "damaged-captures"))

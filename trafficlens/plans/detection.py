@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.rules import share_pct, threat_band
+from trafficlens.functions.text import strip_ws
 from trafficlens.operators import detection, features, reports
 from trafficlens.plans.common import current_model, parsed_log, parsed_training
 from trafficlens.session import prepare, run_dir
@@ -194,6 +195,17 @@ def verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.verdict_changes(parsed, current_model(spark, data_dir, old), current_model(spark, data_dir, new))
 
 
+def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each stored model separates labelled anomalies from labelled normal traffic."""
+    prepare(spark)
+    label = F.lower(strip_ws("label"))
+    labelled = parsed_training(spark, data_dir).filter(label.isin("anomaly", "normal"))
+    models = [current_model(spark, data_dir, r["model_id"]) for r in list_models(spark, data_dir)]
+    if not models:
+        return spark.createDataFrame([], "model_id bigint, trained_at timestamp, auc double, precision double, recall double")
+    return detection.model_quality(labelled.withColumn("is_anomaly", label == "anomaly"), models)
+
+
 def no_model_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline when no model is stored: every packet unscored and ``Unknown``."""
     classified = reports.classify_attacks(detection.unscored(parsed_log(spark, data_dir)))

@@ -138,3 +138,8 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each anomalous source's busiest five-minute window, sliding by a minute."""
     return reports.alert_bursts(classified_table(spark, data_dir))
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalies folded into incidents: runs of one source and attack type without a pause over 30 minutes."""
+    return reports.alert_incidents(classified_table(spark, data_dir))

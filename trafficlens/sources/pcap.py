@@ -106,6 +106,19 @@ def split_capture_files(files: DataFrame) -> DataFrame:
     )
 
 
+def damaged_capture_files(files: DataFrame) -> DataFrame:
+    """The capture files that are not classic pcap or end within a record, with the ``reason``."""
+    magics = [kind[::step].hex().upper() for kind in (PCAP_MAGIC_MICRO, PCAP_MAGIC_NANO) for step in (1, -1)]
+    size = F.coalesce(F.octet_length("content"), F.lit(0))
+    classic = F.coalesce(F.hex(F.substring("content", 1, 4)).isin(magics), F.lit(False))
+    read = split_capture_files(files).groupBy("file_id").agg(F.sum(F.octet_length("frame") + 16).alias("_tl_read"))
+    sized = files.select("file_id", "sensor", "path", size.alias("_tl_size"), classic.alias("_tl_classic"))
+    reason = F.when(~F.col("_tl_classic"), "not a classic capture file").when(
+        F.col("_tl_size") != F.coalesce("_tl_read", F.lit(0)) + 24, "cut short"
+    )
+    return sized.join(read, "file_id", "left").select("file_id", "sensor", "path", reason.alias("reason")).filter("reason is not null")
+
+
 def read_landed_captures(spark, folder: str, glob: str = "*.pcap", stream: bool = False) -> DataFrame:
     """Capture files landed in a folder, shaped like the ``capture_files`` table.
 
