@@ -213,8 +213,10 @@ def with_text(encoded: DataFrame, model_file: str, pieces: str = "pieces", colum
 
     @F.arrow_udf("string")
     def run(ids: pa.Array) -> pa.Array:
-        raw = shared.value
-        texts = (b"".join(map(raw.__getitem__, row.as_py() or ())).decode(errors="replace")[1:] for row in ids)
+        raw, values = shared.value, ids.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        rows = (values[begin:end].tolist() for begin, end in zip([0, *ends[:-1]], ends))
+        texts = (b"".join(map(raw.__getitem__, row)).decode(errors="replace")[1:] for row in rows)
         return pa.array(texts, pa.string(), size=len(ids))
 
     return encoded.withColumn(column, run.asNondeterministic()(F.col(pieces)))
