@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from trafficlens.llm.main_text import extract_text
+from trafficlens.llm.main_text import block_features, extract_text, is_content, text_blocks, trained_tree
 from trafficlens.llm.warc_derivatives import derivatives, plain_text, write_warc
 from trafficlens.session import run_dir
 
@@ -24,6 +24,20 @@ def test_main_text_is_the_article(spark):
     assert got[5] == "\n".join([("long text " * 30).strip(), ("more text " * 30).strip()])
 
 
+def main_text(html):
+    blocks, tree = text_blocks(html), trained_tree()
+    return [b.text for b, features in zip(blocks, block_features(blocks)) if is_content(tree, features)]
+
+
+def test_short_blocks_count_by_their_neighbours():
+    menu = "<ul><li><a href=/>Home</a></li><li><a href=/all>All posts</a></li></ul>"
+    long = ["one " * 40, "two " * 12, "three " * 60]
+    content = f"<h1>Short title</h1><p>{long[0]}</p><h2>Next part</h2><p>{long[1]}</p><p>It rained.</p><p>{long[2]}</p><p>The end.</p>"
+    kept = ["Short title", long[0].strip(), "Next part", long[1].strip(), "It rained.", long[2].strip(), "The end."]
+    assert main_text(f"<body><div>{menu}</div><div>{content}</div></body>") == kept
+    assert main_text(f"<body>{menu}<p>More</p>{menu}<p>Contact us</p></body>") == []
+
+
 def response(html, kind="text/html; charset=utf-8", name="<urn:uuid:1>"):
     block = f"HTTP/1.1 200 OK\r\nContent-Type: {kind}\r\nX-Own: yes\r\n\r\n{html}".encode()
     head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: {name}\r\nWARC-Target-URI: http://a.example/\r\nContent-Length: {len(block)}\r\n\r\n"

@@ -3,7 +3,7 @@
 A page is read as a flat list of text blocks. Each block is described by its
 words and link density, those of its neighbours, and whether it stands in a
 part of the page that is marked as an article or as something else. A decision
-tree, trained on the labelled blocks below, tells content from the rest.
+tree, trained on the labelled blocks and pages below, tells content from the rest.
 """
 
 from __future__ import annotations
@@ -37,6 +37,20 @@ LABELLED_BLOCKS = """
 0 0   5   0   4 100   0   0  0   0 0   8  40   3 100   0   0  0   0 0  30  85   5 100  25  90  0
 0 0   4   0   0   0   3 100  0   0 0   6   0   5   0   0   0  0   0 0   3   0   4   0   5   0  0
 """
+#: Labelled pages, one per line: the words of every block in order, with the percentage inside links if there are any, and + for content.
+LABELLED_PAGES = """
+1/100 1/100 2/100 1/100 7+ 60+ 85+ 4+ 70/5+ 3+ 95+ 40+ 3/100 4/100 3/100
+2/100 2/100 3+ 45+ 5+ 120/3+ 2+ 30+ 5+ 66+ 4/100 4/100
+4+ 38+ 52/8+ 6+ 75+ 1+ 48+ 3+
+1/100 3/100 5+ 9+ 14+ 4+ 8+ 6+ 11/10+ 17+ 3+ 10+ 1/100 1/100
+2/100 3+ 12+ 5+ 20/20+ 2+ 7+ 13+ 4+ 9+ 8+ 6+
+8+ 16+ 7+ 10+ 4+ 90+ 5+
+3 2/100 3/100 2 5/100 4/100 3 6/100 5/100 1 2/100 1/100
+2 12/100 2 14/100 3 18/100 2 16/90 1 11/100
+3 4 2 5 3 1/100 2/100 6 4 3
+5/100 6/100 4 22/90 3 25/95 4 21/80 2/100 9/70 8/100
+1/100 2+ 110+ 90+ 5+ 64+ 9/100 11/100 8/100
+"""
 
 BREAKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -59,7 +73,7 @@ class Block:
 
     text: str
     words: int
-    linked: int
+    linked: float
     aside: bool
     article: bool
 
@@ -135,6 +149,22 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     return [(b.aside, b.article, *sizes[i + 1], *sizes[i], *sizes[i + 2]) for i, b in enumerate(blocks)]
 
 
+def labelled_page(line: str) -> tuple[list[tuple[float, ...]], list[int]]:
+    """Features and labels of the blocks of one of ``LABELLED_PAGES``.
+
+    The page counts as it is, as an article, where all is content, and as
+    something else, with or without an article around it, where nothing is.
+    """
+    sizes = [tuple(map(int, f"{block.rstrip('+')}/0".split("/")[:2])) for block in line.split()]
+    labels = [int(block.endswith("+")) for block in line.split()]
+    rows, found = [], []
+    for aside, article in ((False, False), (False, True), (True, False), (True, True)):
+        blocks = [Block("", words, words * links / 100, aside, article) for words, links in sizes]
+        rows += block_features(blocks)
+        found += [int(article and not aside)] * len(labels) if aside or article else labels
+    return rows, found
+
+
 def grow_tree(rows: list[tuple[float, ...]], labels: list[int], least: int = 2) -> tuple | int:
     """A decision tree by Gini impurity: (feature, bound, tree up to the bound, tree above) or a label."""
     ones = sum(labels)
@@ -159,11 +189,15 @@ def grow_tree(rows: list[tuple[float, ...]], labels: list[int], least: int = 2)
 
 
 def trained_tree() -> tuple | int:
-    """The tree that ``LABELLED_BLOCKS`` gives."""
+    """The tree that ``LABELLED_BLOCKS`` and ``LABELLED_PAGES`` give."""
     values = list(map(int, LABELLED_BLOCKS.split()))
     width = len(FEATURES) + 1
     table = [values[i : i + width] for i in range(0, len(values), width)]
-    return grow_tree([tuple(row[:-1]) for row in table], [row[-1] for row in table])
+    rows, labels = [tuple(row[:-1]) for row in table], [row[-1] for row in table]
+    for line in LABELLED_PAGES.strip().splitlines():
+        more, found = labelled_page(line)
+        rows, labels = rows + more, labels + found
+    return grow_tree(rows, labels)
 
 
 def is_content(tree: tuple | int, features: tuple[float, ...]) -> bool:
