@@ -38,6 +38,19 @@ def test_short_blocks_count_by_their_neighbours():
     assert main_text(f"<body>{menu}<p>More</p>{menu}<p>Contact us</p></body>") == []
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    text = "<h1>Title</h1><p>" + "word " * 30 + "</p>"
+    kept = ["Title", ("word " * 30).strip()]
+    for name in ("content-sidebar-wrap", "has-sidebar", "no-comments banner-top"):
+        assert main_text(f"<div class='{name}'><div>{text}</div></div>") == kept
+    for tag in ("main", "article"):
+        assert main_text(f"<div class='page sidebar'><{tag}>{text}</{tag}><div id=comments>{text}</div></div>") == kept
+    other = "<article><p>" + "other " * 20 + "</p></article>"
+    for name in ("sidebar", "related-posts", "site_footer", "comment-list"):
+        assert main_text(f"<div class='{name}'>{other}</div><article>{text}</article><div class='{name}'>{other}</div>") == kept
+        assert main_text(f"<div>{text}</div><div class='x {name}'><p>{'other ' * 20}</p></div>") == kept
+
+
 def response(html, kind="text/html; charset=utf-8", name="<urn:uuid:1>"):
     block = f"HTTP/1.1 200 OK\r\nContent-Type: {kind}\r\nX-Own: yes\r\n\r\n{html}".encode()
     head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: {name}\r\nWARC-Target-URI: http://a.example/\r\nContent-Length: {len(block)}\r\n\r\n"

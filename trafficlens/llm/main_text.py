@@ -59,11 +59,15 @@ BREAKS = frozenset(
 UNSEEN = frozenset("button canvas datalist head iframe noscript object option script select style svg template textarea title".split())
 ASIDE = frozenset("aside dialog footer form nav".split())
 ARTICLE = frozenset("article main".split())
-#: Words in class, id and role names of parts that are not the article.
+#: Whole class, id and role names of parts that are not the article. Longer names, such as has-sidebar, often stand on what holds all of a page.
 ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|nav|navbar|navigation|"
-    r"newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
+    r"(?:(?:site|top|bottom|global|mobile|cookie|social)[-_]|main[-_](?=nav|menu))?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|nav|navbar|navigation|"
+    r"newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[-_](?:area|articles|banner|bar|body|box|buttons|form|icons|items?|links|list|menu|notice|popup|posts|section|stories))?"
 )
+#: Marks of parts that are not the article: none, an article inside a named part, a part marked by its name, and one marked by its element.
+FREE, INSIDE, NAMED, APART = range(4)
 _CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
@@ -84,18 +88,21 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag; unseen, aside and article, each with what is around it
+        self.open: list[tuple[str, bool, int, bool]] = []  # tag; unseen, mark and article, each with what is around it
+        self.inside: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.links = 0
 
-    def _state(self) -> tuple[bool, bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False, False)
+    def _state(self) -> tuple[bool, int, bool]:
+        return self.open[-1][1:] if self.open else (False, FREE, False)
 
     def end_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            _, aside, article = self._state()
-            self.blocks.append(Block(" ".join(words), len(words), min(self.linked, len(words)), aside, article))
+            _, mark, article = self._state()
+            self.blocks.append(Block(" ".join(words), len(words), min(self.linked, len(words)), mark != FREE, article))
+            if mark == INSIDE:
+                self.inside.append(self.blocks[-1])
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -106,11 +113,18 @@ class _Blocks(HTMLParser):
         elif tag in BREAKS or tag in UNSEEN:
             if tag in BREAKS:
                 self.end_block()
-            unseen, aside, article = self._state()
-            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+            unseen, mark, article = self._state()
+            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower().split()
             hidden = any(name == "hidden" for name, _ in attrs)
-            aside |= tag in ASIDE or (tag == "header" and not article) or bool(names and tag != "body" and ASIDE_NAMES.search(names))
-            self.open.append((tag, unseen or hidden or tag in UNSEEN, aside, article or tag in ARTICLE))
+            if tag == "main":
+                mark = FREE
+            elif tag == "article" and mark == NAMED:
+                mark = INSIDE
+            if tag in ASIDE or (tag == "header" and not article):
+                mark = APART
+            elif tag not in ("html", "body", "main") and any(map(ASIDE_NAMES.fullmatch, names)):
+                mark = max(mark, NAMED)
+            self.open.append((tag, unseen or hidden or tag in UNSEEN, mark, article or tag in ARTICLE))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -135,11 +149,18 @@ class _Blocks(HTMLParser):
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order; a tag cut off at the end of the page is dropped."""
+    """The text blocks of a page in order; a tag cut off at the end of the page is dropped.
+
+    A part named like a sidebar may hold the whole page: articles inside it are
+    not aside if the page has no other article.
+    """
     parser = _Blocks()
     parser.feed(_CUT_TAG.sub("", html))
     parser.close()
     parser.end_block()
+    if not any(block.article and not block.aside for block in parser.blocks):
+        for block in parser.inside:
+            block.aside = False
     return parser.blocks
 
 
