@@ -51,6 +51,16 @@ def test_names_of_wrappers_do_not_hide_the_article():
         assert main_text(f"<div>{text}</div><div class='x {name}'><p>{'other ' * 20}</p></div>") == kept
 
 
+def test_end_tags_may_be_left_out():
+    long = ("word " * 30).strip()
+    for head in ("<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", "<head><noscript><style>p{}</style><body>"):
+        assert main_text(f"<html>{head}<p>{long}<p>Short one.<p>{long}") == [long, "Short one.", long]
+    assert main_text(f"<head><title>T</title>{long}") == [long]
+    assert main_text(f"<p class=ad>Buy this now<p>{long}<p hidden>Not shown<h2>Next</h2>{long}") == [long, "Next", long]
+    assert main_text(f"<ul><li class=share>Tell others<li>{long}</ul><hr class=ad>{long}") == [long, long]
+    assert main_text(f"<table><tr><td class=menu>Places<td>{long}<tr><td>{long}</table>") == [long, long]
+
+
 def response(html, kind="text/html; charset=utf-8", name="<urn:uuid:1>"):
     block = f"HTTP/1.1 200 OK\r\nContent-Type: {kind}\r\nX-Own: yes\r\n\r\n{html}".encode()
     head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: {name}\r\nWARC-Target-URI: http://a.example/\r\nContent-Length: {len(block)}\r\n\r\n"

@@ -68,6 +68,18 @@ ASIDE_NAMES = re.compile(
 )
 #: Marks of parts that are not the article: none, an article inside a named part, a part marked by its name, and one marked by its element.
 FREE, INSIDE, NAMED, APART = range(4)
+#: Elements that may stand in a head; anything else ends it.
+HEAD_PARTS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: What a start tag ends besides an open paragraph, within the innermost list or table.
+ENDED_BY = {
+    "li": {"li"},
+    **dict.fromkeys(("dt", "dd"), {"dt", "dd"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+    "tr": {"caption", "td", "th", "tr"},
+    **dict.fromkeys(("tbody", "tfoot", "thead"), {"caption", "td", "th", "tr", "tbody", "tfoot", "thead"}),
+}
+ENCLOSING = frozenset("dl ol table ul".split()) | UNSEEN
 _CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
@@ -105,14 +117,38 @@ class _Blocks(HTMLParser):
                 self.inside.append(self.blocks[-1])
         self.parts, self.linked = [], 0
 
+    def end_head(self) -> None:
+        """End a head whose end tag was left out."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
+    def end_open(self, tag: str) -> None:
+        """End the elements that cannot go on when a block ``tag`` starts: their end tags may be left out."""
+        if tag == "body":
+            self.handle_endtag("head")
+        if self.open and (self.open[-1][0] == "p" or (tag in HEADINGS and self.open[-1][0] in HEADINGS)):
+            self.open.pop()
+        ended, first = ENDED_BY.get(tag, ()), len(self.open)
+        for i in range(len(self.open) - 1, -1, -1) if ended else ():
+            if self.open[i][0] in ENCLOSING:
+                break
+            if self.open[i][0] in ended:
+                first = i
+        del self.open[first:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS:
+            self.end_head()
         if tag == "a":
-            self.links += 1
+            self.links = 1
         elif tag == "br":
             self.parts.append(" ")
         elif tag in BREAKS or tag in UNSEEN:
             if tag in BREAKS:
                 self.end_block()
+                self.end_open(tag)
+            if tag == "hr":
+                return
             unseen, mark, article = self._state()
             names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower().split()
             hidden = any(name == "hidden" for name, _ in attrs)
@@ -142,6 +178,8 @@ class _Blocks(HTMLParser):
                 del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self._state()[0]:
             self.parts.append(data)
             if self.links:
