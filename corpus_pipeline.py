@@ -1,9 +1,10 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes what its predecessor kept, drops or shortens documents, and
-returns the columns of the documents table; the last one returns piece ids. ``run``
-writes every stage's result below the shared folder before the next begins, so a
-lost executor or a stopped job repeats one stage at most.
+returns the columns of the documents table; the last one returns piece ids and
+whether they decode to the text. ``run`` writes every stage's result below the
+shared folder before the next begins, so a lost executor or a stopped job repeats
+one stage at most.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from trafficlens.llm.batches import stored
 from trafficlens.llm.decontaminate import drop_contaminated
 from trafficlens.llm.line_dedup import dedup_lines
 from trafficlens.llm.line_quality import fit_line_model, judge
-from trafficlens.llm.pieces import with_pieces
+from trafficlens.llm.pieces import with_pieces, with_text
 from trafficlens.llm.queries import PIECE_MODEL, tokenizer_path
 from trafficlens.llm.simhash import keep_one_per_group
 from trafficlens.sources import read_table
@@ -43,8 +44,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The piece ids of every document that is left."""
-    return with_pieces(docs.select("doc_id", "lang", "source", "text"), tokenizer_path(PIECE_MODEL)).drop("text")
+    """The piece ids of every document that is left, and whether decoding them gives back its text."""
+    model = tokenizer_path(PIECE_MODEL)
+    decoded = with_text(with_pieces(docs.select("doc_id", "lang", "source", "text"), model), model, column="decoded")
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", "lang", "source", "pieces", restored.alias("restored"))
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import encoding
 from trafficlens.llm.components import connected_components
 from trafficlens.llm.decontaminate import benchmark_overlap, drop_contaminated
 from trafficlens.llm.language_id import fit_languages, identify
@@ -101,6 +102,13 @@ def test_pieces_give_the_text_back(spark):
     assert [(r.text, len(r.pieces) > 0) for r in rows.orderBy("doc_id").collect()] == [(t or "", bool(t)) for t in texts]
 
 
+def test_last_stage_decodes_what_it_encodes(spark):
+    texts = [*ODD, "  two  spaces ", "a ▁ sign"]
+    rows = documents(spark, texts).selectExpr("doc_id", "text", "'en' lang", "'web' source")
+    got = encoding(spark, rows, "").collect()
+    assert len(got) == len(texts) and all(r.restored and bool(r.pieces) == bool(texts[r.doc_id - 1]) for r in got)
+
+
 def test_pieces_are_the_most_probable_ones():
     vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     scores = {vocabulary.raw[i].decode(): float(s) for i, s in zip(vocabulary.ids, vocabulary.scores)}
