@@ -70,6 +70,13 @@ def test_near_duplicate_groups_of_odd_rows(spark):
     assert simhash_groups(documents(spark, [])).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    first, own, other = prose(1, 400), prose(2, 400), prose(3, 400)
+    rows = [(1, first), (5, first.upper()), (5, own), (5, own), (5, other), (6, own + " more"), (7, other + " more"), (None, own)]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, own), (1, first), (5, own), (5, other)])
+
+
 def test_near_lines_are_removed_after_the_first(spark):
     line, other = prose(3, 60), prose(4, 60)
     rows = documents(spark, [f"{line}\n\n{other}\nshort one", f"{line} end\nnew here\nSHORT  one", f"{other[:200]}\n{line}", *ODD])

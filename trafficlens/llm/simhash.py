@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from trafficlens.llm.batches import bounded, stored, utf8_texts
@@ -54,15 +55,18 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fp`` for every row, in the partitions of the scan."""
+    """``doc_id``, ``version`` (hash of the text) and signed 64-bit ``fp`` for every row, in the partitions of the scan."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             values = np.array([fingerprint(t, shingle_words) for t in utf8_texts(batch, "text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("version"), pa.array(values.view(np.int64))], ["doc_id", "version", "fp"]
+            )
 
-    rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fp long")
+    text = F.col(text_col).cast("string")
+    rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    return rows.mapInArrow(run, "doc_id long, version long, fp long")
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:
@@ -148,7 +152,8 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                     [pa.array(keys), part.column("node").take(take), part.column("fp").take(take)], ["key", "node", "fp"]
                 )
 
-    keyed = distinct.select("node", "fp").mapInArrow(run, "key long, node long, fp long")
+    schema = StructType().add("key", "long").add("node", distinct.schema["node"].dataType).add("fp", "long")
+    keyed = distinct.select("node", "fp").mapInArrow(run, schema)
     a, b = keyed.alias("a"), keyed.alias("b")
     changed = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
     near = (
@@ -160,6 +165,19 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return a.join(b, near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
+def _first_of_groups(documents: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, ``version``, ``fp`` and ``first`` for every row: the least id and version of its near-duplicate group.
+
+    Id and version together stand for a fingerprint, so texts that share an id are not taken for one.
+    """
+    prints = stored(fingerprints(documents, shingle_words, id_col, text_col), "fingerprints")
+    node = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "version"))
+    distinct = stored(prints.groupBy("fp").agg(F.min(node).alias("node")), "distinct-fingerprints")
+    groups = connected_components(near_links(distinct.where("node is not null"), max_bits), "a", "b")
+    classes = distinct.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("first"))
+    return prints.join(stored(classes, "fingerprint-groups"), "fp")
+
+
 def simhash_groups(
     documents: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -171,19 +189,26 @@ def simhash_groups(
     linked by their own texts, and a row without an id takes part only
     through the ids of equal fingerprints (null if there are none).
     """
-    prints = stored(fingerprints(documents, shingle_words, id_col, text_col), "fingerprints")
-    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    groups = connected_components(near_links(distinct.where("node is not null"), max_bits), "a", "b")
-    classes = distinct.join(groups, "node", "left").select(
-        "fp", F.coalesce("component", "node").alias("component_id")
-    )
-    return prints.join(stored(classes, "fingerprint-groups"), "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    return _first_of_groups(documents, shingle_words, max_bits, id_col, text_col).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """Drop every document whose near-duplicate group has a smaller ``doc_id``."""
-    groups = simhash_groups(documents, shingle_words, max_bits)
-    copies = groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    """Keep one document of each near-duplicate group, that with the smallest ``doc_id``.
+
+    Rows are told apart by id and text: of rows that repeat both, one is kept.
+    Rows without an id are all kept.
+    """
+    rows = stored(_first_of_groups(documents, shingle_words, max_bits).where("doc_id is not null"), "grouped-rows")
+    own = rows.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "first")
+    leads = (F.col("_id") == F.col("first.doc_id")) & (F.col("_version") == F.col("first.version"))
+    copies = own.where(~leads).drop("first")
+    repeated = stored(own.where(leads).groupBy("_id", "_version").count().where("count > 1").drop("count"), "repeated-rows")
+    version = F.xxhash64(F.col("text").cast("string"))
+    same = (F.col("doc_id").cast("long") == F.col("_id")) & (version == F.col("_version"))
+    kept = documents.join(copies, same, "left_anti")
+    if repeated.isEmpty():
+        return kept
+    single = documents.join(repeated, same, "left_semi").withColumn("_version", version).dropDuplicates(["doc_id", "_version"])
+    return kept.join(repeated, same, "left_anti").unionByName(single.drop("_version"))
