@@ -199,3 +199,5 @@ def test_languages_of_texts_not_learned_from(spark):
     assert identify(fresh, models).where("language.lang != lang or not language.score between 0.5 and 1").count() == 0
     odd = [r.language.lang for r in identify(documents(spark, [None, "", "12 !"]), models).collect()]
     assert odd == ["und"] * 3 and fit_languages(labelled.limit(0)) is None
+    rare = [r.language for r in identify(documents(spark, ["𠀀𠀁 𠀂", "𞤀𞤣𞤤𞤢𞤥", "🎉 😀"]), models).collect()]
+    assert [r.lang == "und" for r in rare] == [False, False, True] and rare[0].score > 0

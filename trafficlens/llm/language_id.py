@@ -21,9 +21,9 @@ from trafficlens.llm.batches import bounded
 from trafficlens.llm.words import HashIndex, mixed
 
 ORDER = 4
-_CODES = np.arange(0x10000)
-#: Letters keep their (lower-case) code, everything else is a space; rare planes share one code.
-_LETTERS = np.array([c if chr(c).isalpha() else 32 for c in _CODES], np.uint64)
+_CODES = np.arange(0x40000)  # no letters lie beyond
+#: Letters keep their (lower-case) code, everything else is a space; letters above U+FFFF share the code 0xFFFF, which is no character.
+_LETTERS = np.array([min(c, 0xFFFF) if chr(c).isalpha() else 32 for c in _CODES.tolist()], np.uint64)
 
 
 def character_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +34,7 @@ def character_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """
     joined = "".join(f"   {text.lower()} " for text in texts)
     sizes = np.array([len(text.lower()) + 4 for text in texts], np.int64)
-    codes = _LETTERS[np.minimum(np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32), 0xFFFE)]
+    codes = _LETTERS[np.minimum(np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32), len(_LETTERS) - 1)]
     owner = np.repeat(np.arange(len(texts)), sizes)
     begins = np.cumsum(sizes) - sizes
     keep = np.ones(len(codes), bool)
