@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
+import zlib
+
 from trafficlens.llm.main_text import block_features, extract_text, is_content, text_blocks, trained_tree
-from trafficlens.llm.warc_derivatives import derivatives, plain_text, write_warc
+from trafficlens.llm.warc_derivatives import derivatives, derive, plain_text, write_warc
 from trafficlens.session import run_dir
 
 ARTICLE = "<h1>Title &amp; more</h1><p>First  <b>part</b>\n goes on.</p><p>Ti.</p>"
@@ -83,3 +86,26 @@ def test_derived_records_refer_to_their_response(spark, tmp_path):
     write_warc(derived, folder)
     whole = "".join(r.value for r in spark.read.text(folder, wholetext=True).collect())
     assert whole.count("WARC/1.0\r\n") == 3 and whole.endswith("\r\n\r\n")
+
+
+def test_bodies_are_decoded_as_they_were_sent():
+    page = f"<p>{'Some text. ' * 900}</p>".encode()
+    text = ("Some text. " * 900).strip()
+    raw = zlib.compressobj(wbits=-15)
+    chunked = b"%x;a=b\r\n%s\r\n%X\r\n%s\r\n0\r\n\r\n"
+    packed = gzip.compress(page)
+    sent = [
+        ("Transfer-Encoding: chunked", chunked % (7, page[:7], len(page) - 7, page[7:])),
+        ("Transfer-Encoding: chunked", page),
+        ("Content-Encoding: gzip", packed),
+        ("Content-Encoding: gzip", gzip.compress(page[:99]) + gzip.compress(page[99:])),
+        ("Content-Encoding: deflate", zlib.compress(page)),
+        ("Content-Encoding: deflate", raw.compress(page) + raw.flush()),
+        ("Content-Encoding: GZIP\r\nTransfer-Encoding: chunked", chunked % (9, packed[:9], len(packed) - 9, packed[9:])),
+    ]
+    for kind in ("text/html", "application/xhtml+xml"):
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\n\r\nHTTP/1.1 200 OK\r\nContent-Type: {kind}\r\n"
+        for fields, body in sent:
+            found = derive(f"{head}{fields}\r\n\r\n".encode() + body)
+            assert [r["record"].split("\r\n\r\n", 1)[1] for r in found[1:]] == [text], fields
+        assert len(derive(f"{head}Content-Encoding: br\r\n\r\n".encode() + page)) == 1

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+import zlib
 from base64 import b32encode
 from html import unescape
 
@@ -31,6 +32,7 @@ _BREAK = re.compile(
     r"</?(?:p|div|li|ul|ol|dl|dt|dd|h[1-6]|br|hr|tr|td|th|table|nav|header|footer|aside|article|section|main|form|blockquote|pre)\b[^>]*>", re.I
 )
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*(?:>|\Z)")
+_CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 
 
 def plain_text(html: str) -> str:
@@ -46,6 +48,46 @@ def header_fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def unchunked(body: bytes) -> bytes:
+    """A body without its chunk sizes; one that is not chunked, since it was stored decoded, comes back as it is."""
+    parts, at = [], 0
+    while (size := _CHUNK.match(body, at)) and int(size[1], 16):
+        end = size.end() + int(size[1], 16)
+        parts.append(body[size.end() : end])
+        at = end + (2 if body[end : end + 2] == b"\r\n" else 1)
+    return b"".join(parts) if parts or size else body
+
+
+def _inflated(body: bytes, window: int) -> bytes:
+    """What can be read of zlib, gzip or raw deflate data, which may be cut off or broken."""
+    parts = []
+    while body:
+        reader = zlib.decompressobj(window)
+        try:
+            for start in range(0, len(body), 4096):
+                parts.append(reader.decompress(body[start : start + 4096]))
+                if reader.eof:
+                    break
+        except zlib.error:
+            break
+        body = reader.unused_data + body[start + 4096 :] if reader.eof else b""
+    return b"".join(parts)
+
+
+def decoded_body(body: bytes, codings: list[str]) -> bytes | None:
+    """A body without its codings, named in the order in which they were applied; None if one is unknown."""
+    for coding in reversed(codings):
+        if coding == "chunked":
+            body = unchunked(body)
+        elif coding in ("gzip", "x-gzip"):
+            body = _inflated(body, 31) if body.startswith(b"\x1f\x8b") else body
+        elif coding == "deflate":
+            body = _inflated(body, 15) or _inflated(body, -15) or body
+        elif coding != "identity":
+            return None
+    return body
+
+
 def _digest(block: bytes) -> str:
     return "sha1:" + b32encode(hashlib.sha1(block).digest()).decode()
 
@@ -89,7 +131,11 @@ def derive(record: bytes | None) -> list[dict]:
     name = source["warc-record-id"]
     metadata_id, conversion_id = (f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{name} {kind}').urn}>" for kind in ("metadata", "conversion"))
     kind = fields.get("content-type", "")
-    readable = "text/" in kind.lower() and fields.get("content-encoding", "identity") == "identity" and "transfer-encoding" not in fields
+    codings = ",".join(fields.get(name, "") for name in ("content-encoding", "transfer-encoding")).lower().split(",")
+    body = None
+    if "text/" in kind.lower() or "application/xhtml+xml" in kind.lower():
+        body = decoded_body(payload, [coding.strip() for coding in codings if coding.strip()])
+    readable = body is not None
     stated = source.get("warc-payload-digest")
     lines = [
         *([f"conversion: {conversion_id}"] if readable else []),
@@ -102,9 +148,9 @@ def derive(record: bytes | None) -> list[dict]:
     if readable:
         charset = re.search(r"charset=[\"']?([\w-]+)", kind, re.I)
         try:
-            text = payload.decode(charset[1] if charset else "utf-8", errors="replace")
+            text = body.decode(charset[1] if charset else "utf-8", errors="replace")
         except LookupError:
-            text = payload.decode(errors="replace")
+            text = body.decode(errors="replace")
         text = plain_text(text) if "html" in kind.lower() else text
         out.append(_record("conversion", source, conversion_id, "text/plain; charset=utf-8", text))
     return out
@@ -115,7 +161,8 @@ def derivatives(responses: DataFrame, column: str = "record") -> DataFrame:
 
     ``column`` holds whole WARC records. Nulls, broken records, records of another
     type and records without an id give no rows. A response whose
-    payload is not text, or is compressed or chunked, gives a metadata record only.
+    payload is not text, or is compressed by other means than gzip and deflate,
+    gives a metadata record only.
     ``record`` is the derived record without its closing line ends.
     """
 
