@@ -109,3 +109,10 @@ def test_bodies_are_decoded_as_they_were_sent():
             found = derive(f"{head}{fields}\r\n\r\n".encode() + body)
             assert [r["record"].split("\r\n\r\n", 1)[1] for r in found[1:]] == [text], fields
         assert len(derive(f"{head}Content-Encoding: br\r\n\r\n".encode() + page)) == 1
+
+
+def test_repeated_header_fields_are_all_kept():
+    head = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Concurrent-To: <a>\r\nWARC-Concurrent-To: <b>\r\n\r\n"
+    record = derive(f"{head}HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nVia: x\r\nSet-Cookie: b=2\r\n\r\n".encode())[0]["record"]
+    lines = [line for line in record.splitlines() if line.startswith(("source-warc-con", "http-set", "http-via"))]
+    assert lines == ["source-warc-concurrent-to: <a>", "source-warc-concurrent-to: <b>", "http-set-cookie: a=1", "http-via: x", "http-set-cookie: b=2"]

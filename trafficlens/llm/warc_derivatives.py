@@ -41,11 +41,11 @@ def plain_text(html: str) -> str:
     return "\n".join(line for line in (" ".join(part.split()) for part in map(unescape, text.split("\n"))) if line)
 
 
-def header_fields(head: bytes) -> dict[str, str]:
-    """Header fields by lower-case name, the first line aside; continued lines are joined."""
+def header_fields(head: bytes) -> list[tuple[str, str]]:
+    """Lower-case name and value of every header field in order, the first line aside; continued lines are joined."""
     lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).splitlines()[1:]
     pairs = (line.partition(":") for line in lines if ":" in line)
-    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+    return [(name.strip().lower(), value.strip()) for name, _, value in pairs]
 
 
 def unchunked(body: bytes) -> bytes:
@@ -121,17 +121,18 @@ def _record(kind: str, source: dict[str, str], identity: str, content_type: str,
 def derive(record: bytes | None) -> list[dict]:
     """The derived records of one response record; none for anything else."""
     head, _, block = (record or b"").partition(b"\r\n\r\n")
-    source = header_fields(head)
+    source_fields = header_fields(head)
+    source = dict(source_fields)
     if not head.startswith(b"WARC/") or source.get("warc-type", "").lower() != "response" or "warc-record-id" not in source:
         return []
     if source.get("content-length", "").isdigit():
         block = block[: int(source["content-length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
-    fields = header_fields(http)
+    http_fields = header_fields(http)
     name = source["warc-record-id"]
     metadata_id, conversion_id = (f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{name} {kind}').urn}>" for kind in ("metadata", "conversion"))
-    kind = fields.get("content-type", "")
-    codings = ",".join(fields.get(name, "") for name in ("content-encoding", "transfer-encoding")).lower().split(",")
+    kind = dict(http_fields).get("content-type", "")
+    codings = ",".join(v for name in ("content-encoding", "transfer-encoding") for k, v in http_fields if k == name).lower().split(",")
     body = None
     if "text/" in kind.lower() or "application/xhtml+xml" in kind.lower():
         body = decoded_body(payload, [coding.strip() for coding in codings if coding.strip()])
@@ -139,10 +140,10 @@ def derive(record: bytes | None) -> list[dict]:
     stated = source.get("warc-payload-digest")
     lines = [
         *([f"conversion: {conversion_id}"] if readable else []),
-        *(f"source-{key}: {value}" for key, value in source.items()),
+        *(f"source-{key}: {value}" for key, value in source_fields),
         *([f"payload-digest-agrees: {_digest_agrees(stated, payload)}"] if stated else []),
         f"http-status: {http.splitlines()[0].decode(errors='replace') if http else ''}",
-        *(f"http-{key}: {value}" for key, value in fields.items()),
+        *(f"http-{key}: {value}" for key, value in http_fields),
     ]
     out = [_record("metadata", source, metadata_id, "application/warc-fields", "\r\n".join(lines) + "\r\n")]
     if readable:
