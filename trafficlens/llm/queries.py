@@ -5,11 +5,14 @@ Every function takes (spark, data_dir) and returns one row per document or page.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.llm.centroids import cluster_vectors, with_inertia
+from trafficlens.llm.credentials import find_secrets, span_list
 from trafficlens.llm.decontaminate import benchmark_overlap
 from trafficlens.llm.language_id import fit_languages, identify
 from trafficlens.llm.line_dedup import dedup_lines
@@ -115,3 +118,30 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "quality.kept",
         "quality.content_share",
     )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, its squared distance to the centroid, and how tight the clusters are."""
+    assigned, centroids = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    digest = F.get(F.lit(digests).cast("array<string>"), F.col("cluster"))
+    return with_inertia(assigned).withColumn("centroid_sha256", digest)
+
+
+def text_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, those made of several parts included, and a digest of the plain ones."""
+    found = read_table(spark, data_dir, "documents").select("doc_id", find_secrets(F.col("text")).alias("found"))
+    spans = F.col("found.spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter(spans, lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(span_list(plain), 256).alias("base_sha256"),
+        span_list(spans).alias("spans"),
+    )
