@@ -134,8 +134,8 @@ def test_fewer_than_two_rows_is_an_error(spark):
 @pytest.mark.parametrize("values", [[5.0], [1.0, 2.0], [3.0, 3.0, 3.0], list(np.random.default_rng(3).integers(0, 50, 5001).astype(float))])
 def test_exact_quantile_matches_numpy(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "s double")
-    for limit in (2_000_000, 0):
-        got, n = detection.exact_quantile(df, "s", 0.9, collect_limit=limit)
+    for bands in (50, 2):
+        got, n = detection.exact_quantile(df, "s", 0.9, bands=bands)
         assert n == len(values)
         assert got == pytest.approx(float(np.percentile(values, 90)), abs=1e-12)
 

@@ -15,7 +15,7 @@ from tests.conftest import data_dir
 from trafficlens.operators import filters, reports
 from trafficlens.plans.dashboard import CLASSIFIED_COLUMNS, refresh_dashboard
 from trafficlens.sources import table_path
-from trafficlens.sources.models import has_model
+from trafficlens.sources.models import has_model, list_models
 
 SCHEMA = (
     "packet_id long, sensor string, timestamp timestamp, src_ip string, dst_ip string, protocol string, "
@@ -121,9 +121,9 @@ def test_refresh_trains_only_when_no_model_exists(spark):
     assert has_model(spark, store)
     assert t.count() == spark.read.parquet(table_path(src, "packet_log")).count()
     assert {r["status"] for r in t.select("status").distinct().collect()} <= {"Normal", "ANOMALY"}
-    models = spark.read.parquet(table_path(store, "detector_models")).count()
+    models = list_models(spark, store)
     refresh_dashboard(spark, table_path(src, "packet_log"), None, store, out + "2", table_path(src, "training_packets"))
-    assert spark.read.parquet(table_path(store, "detector_models")).count() == models
+    assert len(models) == 1 and list_models(spark, store) == models
 
 
 def test_refresh_without_model_or_training_is_unknown(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from tests.conftest import data_dir, rows_of
 from trafficlens.operators.decode import decode_frames
 from trafficlens.plans.capture import capture_and_detect, capture_to_log
 from trafficlens.plans.logs import append_to_day_table
+from trafficlens.session import list_files, read_text, write_once
 from trafficlens.sources import id_cuts
-from trafficlens.sources.keyed import merge_by_key, read_keyed
+from trafficlens.sources.keyed import VersionedTable, merge_by_key, read_keyed
 from trafficlens.sources.models import NoModelError
 from trafficlens.sources.packets import (
     LIVE_CAPTURE,
@@ -130,3 +132,47 @@ def test_an_unfinished_merge_is_ignored(spark):
     assert [tuple(r) for r in read_keyed(spark, table).collect()] == [(1, "a")]
     merge_by_key(spark.createDataFrame([(2, "b")], "k long, v string"), table, ["k"])
     assert sorted(tuple(r) for r in read_keyed(spark, table).collect()) == [(1, "a"), (2, "b")]
+
+
+def _files(table):
+    found = []
+    for folder, _, names in os.walk(table):
+        found += [os.path.join(folder, name) for name in names if name.endswith(".parquet")]
+    return set(found)
+
+
+def test_a_merge_leaves_the_files_of_other_days(spark):
+    schema, path = "minute timestamp, status string, packets long", os.path.join(tempfile.mkdtemp(prefix="days-"), "t")
+    first, second = dt.datetime(2026, 6, 1, 23, 59), dt.datetime(2026, 6, 2)
+    table = VersionedTable(spark, path, part=F.to_date("minute"))
+    table.merge(spark.createDataFrame([(first, "Normal", 1), (second, "Normal", 2)], schema), ["minute", "status"])
+    of_first = {f for f in _files(path) if "2026-06-01" in f}
+    table.merge(spark.createDataFrame([(second, "Normal", 3), (second, "ANOMALY", 1)], schema), ["minute", "status"])
+    assert of_first and of_first == {f for f in _files(path) if "2026-06-01" in f}
+    rows = sorted(tuple(r) for r in read_keyed(spark, path).collect())
+    assert rows == [(first, "Normal", 1), (second, "ANOMALY", 1), (second, "Normal", 3)]
+    table.merge(spark.createDataFrame([], schema), ["minute", "status"])
+    assert read_keyed(spark, path).count() == 3
+
+
+def test_old_versions_expire(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
+    table = VersionedTable(spark, path, keep=3)
+    for i in range(12):
+        table.replace(spark.createDataFrame([(i,)], "n long").coalesce(1))
+    assert read_keyed(spark, path).first().n == 11
+    assert len(os.listdir(f"{path}/rows")) == 3
+    assert len([name for name in os.listdir(f"{path}/versions") if name.endswith(".json") and not name.startswith(".")]) == 3
+
+
+def test_merges_at_once_lose_no_row(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda i: merge_by_key(spark.createDataFrame([(i, "x")], "k long, v string"), path, ["k"]), range(8)))
+    assert sorted(r.k for r in read_keyed(spark, path).collect()) == list(range(8))
+
+
+def test_a_file_is_written_once(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="once-"), "a.json")
+    assert write_once(spark, path, "first é") and not write_once(spark, path, "second")
+    assert read_text(spark, path) == "first é" and list_files(spark, os.path.dirname(path)) == ["a.json"]

@@ -12,7 +12,7 @@ import math
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.rules import status_of
@@ -25,7 +25,6 @@ from trafficlens.operators.features import (
     fit_dictionaries,
 )
 from trafficlens.operators.forest import ForestArrays, ForestModel, fit_forest
-from trafficlens.operators.numbering import number_rows
 from trafficlens.sources.packets import PARSED_SCHEMA
 
 log = logging.getLogger("trafficlens")
@@ -96,48 +95,48 @@ def observe_counts(scored: DataFrame, name: str = "scored") -> tuple[DataFrame,
     return observed, obs
 
 
-def exact_quantile(
-    df: DataFrame, column: str, q: float, collect_limit: int = 2_000_000
-) -> tuple[float | None, int]:
+def _kth_value(df: DataFrame, v: Column, k: int, bands: int) -> tuple[float, int]:
+    """The value with rank ``k`` (from 0) and how many rows are at or below it.
+
+    Each round takes approximate quantiles of the values still in question as the edges of
+    bands, counts the rows below and at each edge, and goes on in the one
+    band that holds the rank; an edge is itself a value, so every round rules some out.
+    """
+    low, high = None, None  # the value lies strictly between these
+    while True:
+        inside = df if low is None else df.filter(v > F.lit(low))
+        inside = inside if high is None else inside.filter(v < F.lit(high))
+        grid = [i / bands for i in range(bands + 1)]
+        edges = sorted(set(inside.agg(F.percentile_approx(v, grid).alias("edges")).first()["edges"]))
+        counts = df.agg(
+            F.array(*(F.count_if(v < F.lit(e)) for e in edges)).alias("below"),
+            F.array(*(F.count_if(v <= F.lit(e)) for e in edges)).alias("upto"),
+        ).first()
+        for edge, below, upto in zip(edges, counts["below"], counts["upto"]):
+            if k < below:
+                high = edge
+                break
+            if k < upto:
+                return edge, upto
+            low = edge
+
+
+def exact_quantile(df: DataFrame, column: str, q: float, bands: int = 50) -> tuple[float | None, int]:
     """Linearly interpolated quantile ``q`` of ``column``; returns (value, row count).
 
     With the n values sorted, p = q(n - 1) and the result is
     ``s[floor p] + (p - floor p)(s[ceil p] - s[floor p])``. The two order
-    statistics are found without sorting everything: an approximate quantile
-    brackets them, one counting pass proves the bracket (widening it until it
-    holds), and only the rows inside it are ranked: on the driver when there
-    are at most ``collect_limit`` of them, else by distributed numbering.
+    statistics are found by counting rows in ever narrower bands of values: nothing is sorted, and only
+    the ``bands`` counts of each round reach the driver.
     """
-    n = int(df.agg(F.count(F.col(column)).alias("n")).first()["n"])
+    v = F.col(column).cast("double")
+    n = int(df.agg(F.count(v).alias("n")).first()["n"])
     if n == 0:
         return None, 0
     p = q * (n - 1)
     k0, k1 = int(math.floor(p)), int(math.ceil(p))
-    accuracy = 10_000 if n < 10_000_000 else 1_000_000
-    eps = 10.0 / accuracy
-    v = F.col(column)
-    while True:
-        lo_q, hi_q = max(0.0, q - eps), min(1.0, q + eps)
-        bounds = df.agg(F.percentile_approx(v, [lo_q, hi_q], accuracy).alias("b")).first()["b"]
-        lo = float("-inf") if lo_q == 0.0 else float(bounds[0])
-        hi = float("inf") if hi_q == 1.0 else float(bounds[1])
-        counts = df.agg(
-            F.count_if(v < F.lit(lo)).alias("below"),
-            F.count_if(v <= F.lit(hi)).alias("upto"),
-        ).first()
-        below, upto = int(counts["below"]), int(counts["upto"])
-        if (below <= k0 and upto >= k1 + 1) or (lo_q == 0.0 and hi_q == 1.0):
-            break
-        eps *= 4
-    inside = df.filter((v >= F.lit(lo)) & (v <= F.lit(hi))).select(v.alias("_tl_v"))
-    if upto - below <= collect_limit:
-        window = sorted(r[0] for r in inside.collect())
-        s0, s1 = window[k0 - below], window[k1 - below]
-    else:
-        wanted = [k0 - below + 1, k1 - below + 1]
-        numbered = number_rows(inside, [F.col("_tl_v")], name="_tl_n")
-        picked = {r["_tl_n"]: r["_tl_v"] for r in numbered.filter(F.col("_tl_n").isin(wanted)).collect()}
-        s0, s1 = picked[wanted[0]], picked[wanted[1]]
+    s0, upto = _kth_value(df, v, k0, bands)
+    s1 = s0 if k1 < upto else df.filter(v > F.lit(s0)).agg(F.min(v).alias("next")).first()["next"]
     return s0 + (p - k0) * (s1 - s0), n
 
 
@@ -210,7 +209,7 @@ def label_confusion(scored: DataFrame) -> DataFrame:
 
 def train_model(
     parsed: DataFrame,
-    model_id: int,
+    model_id: int | None = None,
     n_trees: int = 100,
     max_samples: int = 256,
     contamination: float = 0.1,
@@ -219,6 +218,7 @@ def train_model(
 ) -> tuple[ForestModel, dict[str, int]]:
     """Fit dictionaries, trees and cutoff on parsed training rows.
 
+    Without a ``model_id`` the model gets its id when it is stored.
     Returns the model and the training counts: ``total_rows``,
     ``predicted_anomalies`` (strictly above the cutoff) and
     ``labelled_anomalies`` (label exactly ``anomaly``, when a label column

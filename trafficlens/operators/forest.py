@@ -140,7 +140,7 @@ def _make_path_sum():
 class ForestModel:
     """A stored detector: trees, dictionaries, cutoff and fitting parameters."""
 
-    model_id: int
+    model_id: int | None  # None until the model is stored
     arrays: ForestArrays
     nodes: pd.DataFrame
     dictionaries: Dictionaries

@@ -2,8 +2,8 @@
 
 ``IsolationForest().fit(packets)`` learns dictionaries, trees and the cutoff;
 ``model.transform(packets)`` appends ``model_id``, ``anomaly_score``,
-``prediction`` and ``status``. Models save to and load from the model store
-layout (three Parquet tables), so they fit into ML pipelines and persistence.
+``prediction`` and ``status``. Models save to and load from the model store,
+so they fit into ML pipelines and persistence.
 """
 
 from __future__ import annotations

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlens.session import content_signature, prepare
-from trafficlens.sources import read_spread, table_path
-from trafficlens.sources.models import load_model
+from trafficlens.session import prepare
+from trafficlens.sources import read_spread
+from trafficlens.sources.models import load_model, store_signature
 from trafficlens.sources.packets import parse_packet_log
 
 LOG = "packet_log"
@@ -33,12 +33,7 @@ def parsed_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_model(spark: SparkSession, store_dir: str, model_id: int | None = None):
     """The stored model (latest ``trained_at`` unless named), loaded once per store state."""
     prepare(spark)
-    key = (
-        spark.sparkContext.applicationId,
-        store_dir,
-        model_id,
-        *[content_signature(spark, table_path(store_dir, t)) for t in ("detector_models", "forest_nodes", "category_codes")],
-    )
+    key = (spark.sparkContext.applicationId, store_dir, model_id, store_signature(spark, store_dir))
     model = _MODELS.get(key)
     if model is None:
         model = load_model(spark, store_dir, model_id)

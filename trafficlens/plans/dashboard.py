@@ -17,7 +17,7 @@ from trafficlens.operators.reports import classify_attacks
 from trafficlens.plans.common import LOG, TRAINING, current_model
 from trafficlens.session import content_signature, path_exists, prepare, run_dir
 from trafficlens.sources import table_path
-from trafficlens.sources.models import has_model, next_model_id, save_model
+from trafficlens.sources.models import has_model, save_model, store_signature
 from trafficlens.sources.packets import PARSED_COLUMNS, load_packet_source, parse_packet_log
 
 log = logging.getLogger("trafficlens")
@@ -41,7 +41,7 @@ def ensure_model(spark: SparkSession, store_dir: str, training_path: str | None)
     if training_path is None or not path_exists(spark, training_path):
         return False
     parsed = parse_packet_log(spark.read.parquet(training_path), keep=["label"])
-    model, _ = train_model(parsed, next_model_id(spark, store_dir))
+    model, _ = train_model(parsed)
     save_model(spark, model, store_dir)
     return True
 
@@ -78,7 +78,8 @@ def _refresh_key(spark: SparkSession, data_dir: str) -> tuple:
     return (
         spark.sparkContext.applicationId,
         data_dir,
-        *[content_signature(spark, table_path(data_dir, t)) for t in (LOG, "detector_models", "forest_nodes", "category_codes")],
+        content_signature(spark, table_path(data_dir, LOG)),
+        store_signature(spark, data_dir),
     )
 
 

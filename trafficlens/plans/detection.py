@@ -12,9 +12,8 @@ from trafficlens.functions.text import strip_ws
 from trafficlens.operators import detection, features, reports
 from trafficlens.plans.common import current_model, parsed_log, parsed_training
 from trafficlens.session import prepare, run_dir
-from trafficlens.sources import read_table
 from trafficlens.sources.keyed import merge_by_key, read_keyed
-from trafficlens.sources.models import list_models, next_model_id, save_model
+from trafficlens.sources.models import has_model, list_models, load_model, model_nodes, save_model
 from trafficlens.sources.packets import PARSED_COLUMNS
 
 log = logging.getLogger("trafficlens")
@@ -22,10 +21,6 @@ log = logging.getLogger("trafficlens")
 SCORED_COLUMNS = PARSED_COLUMNS + detection.SCORE_COLUMNS
 
 
-def _codes(spark: SparkSession, data_dir: str, model) -> DataFrame:
-    return read_table(spark, data_dir, "category_codes").filter(F.col("model_id") == F.lit(model.model_id))
-
-
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Protocol and flag codes of every logged packet under the current model."""
     model = current_model(spark, data_dir)
@@ -43,7 +38,7 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Protocol and flag values of the log that the current model never saw."""
     model = current_model(spark, data_dir)
-    return features.unseen_categories(parsed_log(spark, data_dir), _codes(spark, data_dir, model))
+    return features.unseen_categories(parsed_log(spark, data_dir), model.dictionaries.frame(spark))
 
 
 def fit_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +55,8 @@ def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     store = run_dir(spark, "models")
     parsed = parsed_training(spark, data_dir)
-    model, _ = detection.train_model(parsed, next_model_id(spark, store))
-    save_model(spark, model, store)
-    return (
-        read_table(spark, store, "forest_nodes")
-        .filter(F.col("model_id") == F.lit(model.model_id))
-        .select("tree_id", "node_id", "feature", "threshold", "n_samples")
-        .orderBy("tree_id", "node_id")
-    )
+    model, _ = detection.train_model(parsed)
+    return model_nodes(spark, store, save_model(spark, model, store)).orderBy("tree_id", "node_id")
 
 
 def train_detector(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -79,7 +68,7 @@ def train_detector(spark: SparkSession, data_dir: str, store_dir: str | None = N
     prepare(spark)
     store = store_dir or run_dir(spark, "models")
     parsed = parsed_training(spark, data_dir)
-    model, counts = detection.train_model(parsed, next_model_id(spark, store))
+    model, counts = detection.train_model(parsed)
     save_model(spark, model, store)
     log.info("training counts: %s", counts)
     return spark.createDataFrame(
@@ -195,15 +184,55 @@ def verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.verdict_changes(parsed, current_model(spark, data_dir, old), current_model(spark, data_dir, new))
 
 
+def _labelled(parsed: DataFrame) -> DataFrame:
+    """The rows labelled as anomaly or normal, in any case, with ``is_anomaly``."""
+    label = F.lower(strip_ws("label"))
+    return parsed.filter(label.isin("anomaly", "normal")).withColumn("is_anomaly", label == "anomaly")
+
+
 def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each stored model separates labelled anomalies from labelled normal traffic."""
     prepare(spark)
-    label = F.lower(strip_ws("label"))
-    labelled = parsed_training(spark, data_dir).filter(label.isin("anomaly", "normal"))
     models = [current_model(spark, data_dir, r["model_id"]) for r in list_models(spark, data_dir)]
     if not models:
         return spark.createDataFrame([], "model_id bigint, trained_at timestamp, auc double, precision double, recall double")
-    return detection.model_quality(labelled.withColumn("is_anomaly", label == "anomaly"), models)
+    return detection.model_quality(_labelled(parsed_training(spark, data_dir)), models)
+
+
+def promote(parsed: DataFrame, store_dir: str) -> DataFrame:
+    """Fit a new detector and make it the store's current one only if it is the better one.
+
+    Both are judged by their AUC on the labelled rows whose ``packet_id`` is divisible by
+    five, which the new one never sees. A store without a model takes the new one in any case.
+    """
+    spark = parsed.sparkSession
+    held_out = F.col("packet_id") % 5 == 0
+    stored = has_model(spark, store_dir)
+    current = current_model(spark, store_dir) if stored else None
+    new, _ = detection.train_model(parsed.filter(~held_out), model_id=current.model_id + 1 if stored else 1)
+    judged = detection.model_quality(_labelled(parsed.filter(held_out)), [new, current] if stored else [new])
+    auc = {row["model_id"]: row["auc"] for row in judged.collect()}
+    before, after = auc[current.model_id] if stored else None, auc[new.model_id]
+    promoted = not stored or (before is not None and after is not None and after > before)
+    current_id = current.model_id if stored else None
+    if promoted:
+        save_model(spark, new, store_dir)
+    log.info("new detector has AUC %s, the current one %s: %s", after, before, "promoted" if promoted else "not promoted")
+    return spark.createDataFrame(
+        [(current_id, before, after, promoted)], "current_model_id bigint, current_auc double, new_auc double, promoted boolean"
+    )
+
+
+def promote_detector(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Retrain safely: the new detector replaces the current one only if it wins on held-out rows.
+
+    Without a ``store_dir`` the detector of ``data_dir`` is copied to a new store and challenged there.
+    """
+    prepare(spark)
+    store = store_dir or run_dir(spark, "models")
+    if store_dir is None and has_model(spark, data_dir):
+        save_model(spark, load_model(spark, data_dir), store)
+    return promote(parsed_training(spark, data_dir), store)
 
 
 def no_model_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,16 @@
-"""The model store: detectors kept as three Parquet tables.
+"""The model store: detectors as Parquet tables, each new one committed by a manifest.
+
+A data folder can bring models in three tables, which are only read:
 
 * ``detector_models``  one row per model: parameters, sample size, cutoff
 * ``forest_nodes``     one row per tree node
 * ``category_codes``   one row per (feature, value) code
 
+A model that is stored here gets a folder with its own nodes and codes, and then
+``models/<model_id>.json``: its parameters and the name of that folder. That file is
+created in one step and never replaced, so a model is visible whole or not
+at all, and of two trainings that end at once each gets an id of its own.
+
 The model with the latest ``trained_at`` is the current one; storing a newly
 trained model therefore replaces the previous one for scoring while keeping
 history for comparisons. Loading reads only data, never code.
@@ -11,23 +18,27 @@ history for comparisons. Loading reads only data, never code.
 
 from __future__ import annotations
 
+import json
 import logging
-from datetime import datetime
+import uuid
+from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.operators.features import INLINE_LIMIT, Dictionaries
 from trafficlens.operators.forest import NODE_SCHEMA, ForestArrays, ForestModel
-from trafficlens.session import path_exists
-from trafficlens.sources import table_path
+from trafficlens.session import content_signature, list_files, path_exists, write_once
+from trafficlens.sources import read_table, table_path
 
 log = logging.getLogger("trafficlens")
 
 MODELS = "detector_models"
 NODES = "forest_nodes"
 CODES = "category_codes"
+COMMITTED = "models"
 
 MODEL_SCHEMA = T.StructType(
     [
@@ -52,24 +63,37 @@ class NoModelError(RuntimeError):
     """Raised when a job needs a stored detector and the store has none."""
 
 
+def _committed(spark: SparkSession, store_dir: str) -> list[int]:
+    names = (name.removesuffix(".json") for name in list_files(spark, f"{store_dir}/{COMMITTED}"))
+    return [int(name) for name in names if name.isdigit()]
+
+
 def has_model(spark: SparkSession, store_dir: str) -> bool:
+    if _committed(spark, store_dir):
+        return True
     path = table_path(store_dir, MODELS)
-    if not path_exists(spark, path):
-        return False
-    return len(spark.read.parquet(path).select("model_id").limit(1).collect()) > 0
+    return path_exists(spark, path) and not spark.read.parquet(path).select("model_id").isEmpty()
+
+
+def store_signature(spark: SparkSession, store_dir: str) -> tuple:
+    """Changes whenever a model is added to the store."""
+    given = (content_signature(spark, table_path(store_dir, name)) for name in (MODELS, NODES, CODES))
+    return (*given, content_signature(spark, f"{store_dir}/{COMMITTED}"))
 
 
 def list_models(spark: SparkSession, store_dir: str) -> list[Row]:
-    """All stored model rows, newest first."""
+    """All stored model rows, newest first; ``folder`` holds a model's own tables, null if they are the given ones."""
+    found = []
     path = table_path(store_dir, MODELS)
-    if not path_exists(spark, path):
+    if path_exists(spark, path):
+        found.append(spark.read.parquet(path).select(*MODEL_SCHEMA.names).withColumn("folder", F.lit(None).cast("string")))
+    if _committed(spark, store_dir):
+        manifest = T.StructType([*MODEL_SCHEMA.fields, T.StructField("folder", T.StringType())])
+        found.append(spark.read.schema(manifest).json(f"{store_dir}/{COMMITTED}/*.json"))
+    if not found:
         return []
-    rows = (
-        spark.read.parquet(path)
-        .orderBy(F.col("trained_at").desc(), F.col("model_id").desc())
-        .limit(MAX_MODELS + 1)
-        .collect()
-    )
+    newest = reduce(DataFrame.unionByName, found).orderBy(F.col("trained_at").desc(), F.col("model_id").desc())
+    rows = newest.limit(MAX_MODELS + 1).collect()
     if len(rows) > MAX_MODELS:
         raise ValueError(f"more than {MAX_MODELS} models in {store_dir}")
     seen, unique = set(), []
@@ -80,6 +104,21 @@ def list_models(spark: SparkSession, store_dir: str) -> list[Row]:
     return unique
 
 
+def _model_tables(spark: SparkSession, store_dir: str, model: Row) -> tuple[DataFrame, DataFrame]:
+    """The node rows and code rows of one listed model."""
+    if model["folder"] is not None:
+        folder = f"{store_dir}/{COMMITTED}/{model['folder']}"
+        return read_table(spark, folder, NODES), read_table(spark, folder, CODES)
+    own = F.col("model_id") == F.lit(model["model_id"])
+    return read_table(spark, store_dir, NODES).filter(own), read_table(spark, store_dir, CODES).filter(own)
+
+
+def model_nodes(spark: SparkSession, store_dir: str, model_id: int) -> DataFrame:
+    """The stored tree nodes of one model."""
+    model = next(row for row in list_models(spark, store_dir) if row["model_id"] == model_id)
+    return _model_tables(spark, store_dir, model)[0].select(*NODE_SCHEMA.fieldNames())
+
+
 def load_model(
     spark: SparkSession,
     store_dir: str,
@@ -101,16 +140,12 @@ def load_model(
     mid = meta["model_id"]
     per_tree = min(2 * int(meta["sample_size"]) - 1, 2 ** (min(int(meta["max_depth"]), 40) + 1) - 1)
     bound = int(meta["n_trees"]) * per_tree
-    nodes_df = (
-        spark.read.parquet(table_path(store_dir, NODES))
-        .filter(F.col("model_id") == F.lit(mid))
-        .select(*NODE_SCHEMA.fieldNames())
-        .dropDuplicates(["tree_id", "node_id"])
-    )
-    nodes = nodes_df.limit(bound + 1).toPandas()
+    nodes_df, codes = _model_tables(spark, store_dir, meta)
+    nodes = nodes_df.select(*NODE_SCHEMA.fieldNames()).distinct().limit(bound + 1).toPandas()
     if len(nodes) > bound:
         raise ValueError(f"model {mid} has more nodes than its trees can hold")
-    codes = spark.read.parquet(table_path(store_dir, CODES)).filter(F.col("model_id") == F.lit(mid))
+    if nodes.duplicated(["tree_id", "node_id"]).any():
+        raise ValueError(f"model {mid} has differing rows for one tree node")
     dictionaries = Dictionaries.from_table(codes, inline_limit=inline_limit)
     arrays = ForestArrays.from_nodes(nodes)
     return ForestModel(
@@ -130,21 +165,10 @@ def load_model(
     )
 
 
-def next_model_id(spark: SparkSession, store_dir: str) -> int:
-    """An id above all that the store has used, also by runs that stopped before their model row."""
-    used = 0
-    for table in (MODELS, NODES, CODES):
-        path = table_path(store_dir, table)
-        if path_exists(spark, path):
-            used = max(used, spark.read.parquet(path).agg(F.max("model_id")).first()[0] or 0)
-    return used + 1
-
-
-def save_model(spark: SparkSession, model: ForestModel, store_dir: str) -> None:
-    """Append the model's three parts to the store; it becomes the current model.
+def save_model(spark: SparkSession, model: ForestModel, store_dir: str) -> int:
+    """Add a model to the store and return its id; it becomes the current model if it was trained last.
 
-    Node and code rows are written before the model row, so a reader never
-    sees a model whose trees are missing.
+    A model without an id, or whose id the store has used, gets the next free one.
     """
     if model.cutoff is None:
         raise ValueError("a model must have a cutoff before it is stored")
@@ -159,31 +183,31 @@ def save_model(spark: SparkSession, model: ForestModel, store_dir: str) -> None:
         )
         for r in model.nodes[NODE_SCHEMA.fieldNames()].astype(object).itertuples(index=False)
     ]
-    nodes = spark.createDataFrame(node_rows, NODE_SCHEMA).select(
-        F.lit(model.model_id).cast("bigint").alias("model_id"), *NODE_SCHEMA.fieldNames()
-    )
-    nodes.coalesce(1).write.mode("append").parquet(table_path(store_dir, NODES))
-    codes = model.dictionaries.frame(spark).select(
-        F.lit(model.model_id).cast("bigint").alias("model_id"), "feature", "value", F.col("code").cast("int").alias("code")
-    )
-    codes.write.mode("append").parquet(table_path(store_dir, CODES))
-    meta = spark.createDataFrame(
-        [
-            (
-                model.model_id,
-                trained_at,
-                int(model.training_rows),
-                int(model.n_trees),
-                int(model.sample_size),
-                int(model.max_depth),
-                float(model.contamination),
-                float(model.cutoff),
-                int(model.random_state),
-                list(model.features),
-            )
-        ],
-        MODEL_SCHEMA,
-    )
-    meta.coalesce(1).write.mode("append").parquet(table_path(store_dir, MODELS))
-    log.info("stored model %s in %s", model.model_id, store_dir)
-
+    folder = uuid.uuid4().hex
+    own = f"{store_dir}/{COMMITTED}/{folder}"
+    spark.createDataFrame(node_rows, NODE_SCHEMA).coalesce(1).write.parquet(table_path(own, NODES))
+    codes = model.dictionaries.frame(spark).select("feature", "value", F.col("code").cast("int").alias("code"))
+    codes.write.parquet(table_path(own, CODES))
+    manifest = {
+        "trained_at": trained_at.astimezone(timezone.utc).isoformat(),
+        "training_rows": int(model.training_rows),
+        "n_trees": int(model.n_trees),
+        "sample_size": int(model.sample_size),
+        "max_depth": int(model.max_depth),
+        "contamination": float(model.contamination),
+        "cutoff": float(model.cutoff),
+        "random_state": int(model.random_state),
+        "features": list(model.features),
+        "folder": folder,
+    }
+    given = {row["model_id"] for row in list_models(spark, store_dir) if row["folder"] is None}
+    number = model.model_id
+    while True:
+        used = given.union(_committed(spark, store_dir))
+        if number is None or number in used:
+            number = max(used, default=0) + 1
+        if write_once(spark, f"{store_dir}/{COMMITTED}/{number}.json", json.dumps({"model_id": number} | manifest)):
+            break
+    model.model_id = number
+    log.info("stored model %s in %s", number, store_dir)
+    return number
