@@ -14,7 +14,7 @@ from trafficlens.plans.capture import capture_to_log
 from trafficlens.session import run_dir
 from trafficlens.sources.packets import PARSED_SCHEMA, load_packet_source
 from trafficlens.sources.pcap import split_capture_files
-from trafficlens.streaming.jobs import _minute_counts, _run, _upserts, _latest
+from trafficlens.streaming.jobs import _minute_counts, _run, _timeline, _latest
 
 DAY = dt.datetime(2026, 6, 1, 12)
 IPV4 = bytes.fromhex("45000014000000004001000001020304050607 08".replace(" ", ""))
@@ -32,7 +32,7 @@ def test_timeline_counts_rows_that_arrive_days_late(spark, tmp_path):
     counts = _minute_counts(stream, "status")
     for part in times:
         spark.createDataFrame([(t, "Normal") for t in part], "timestamp timestamp, status string").write.mode("append").parquet(source)
-        _run(_upserts(counts, f"{root}/table", ["minute", "status"], f"{root}/checkpoint", {"availableNow": True}))
+        _run(_timeline(counts, f"{root}/table", ["minute", "status"], f"{root}/checkpoint", {"availableNow": True}))
     got = {r.minute: r.packets for r in _latest(spark, f"{root}/table", counts.schema).collect()}
     assert got == {DAY: 4, DAY - dt.timedelta(days=2): 1, dt.datetime(2031, 1, 1): 1}
 

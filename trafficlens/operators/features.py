@@ -77,8 +77,10 @@ def encode_features(
     """Add ``flags_norm``, ``protocol_code`` and ``flags_code``; other columns pass through.
 
     With a large dictionary, values that are not inlined are looked up by a join.
-    Rows that need no lookup get a join key of their own, which spreads them evenly.
+    Rows that need no lookup get a join key from all their values, which spreads them evenly
+    whether or not they have an id.
     """
+    own = F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string"))
     out = df.withColumn("flags_norm", normalize_flags(flags))
     for feature, key, out_col in (("protocol", protocol, "protocol_code"), ("flags", "flags_norm", "flags_code")):
         code = _inline_code(dictionaries.inline.get(feature, {}), F.col(key))
@@ -86,7 +88,6 @@ def encode_features(
             lookup = dictionaries.table.filter(F.col("feature") == feature).select(
                 F.col("value").alias("_tl_value"), F.col("code").alias("_tl_code")
             )
-            own = F.concat(F.lit("\0"), F.col("packet_id").cast("string"))
             out = out.withColumn("_tl_key", F.when(code.isNull() & F.col(key).isNotNull(), F.col(key)).otherwise(own))
             out = out.join(lookup, F.col("_tl_key") == F.col("_tl_value"), "left")
             code = F.coalesce(code, F.col("_tl_code"))

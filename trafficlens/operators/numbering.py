@@ -26,7 +26,8 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order_by`` (within ``partition_by``).
 
-    ``order_by`` should make the order total; ties are numbered in an
+    The rows come back in that order, so no second sort is needed. ``order_by``
+    should make the order total; ties are numbered in an
     unspecified but fixed order.
     """
     partition_by = list(partition_by or [])

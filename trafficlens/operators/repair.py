@@ -24,10 +24,22 @@ def repaired_time(text: Column) -> Column:
     return F.coalesce(*known, epoch)
 
 
+def _is_whole(text: Column) -> Column:
+    """Whether a decimal number has no fraction once its exponent is applied, judged by its digits."""
+
+    def part(pattern: str) -> Column:
+        return F.regexp_extract(text, pattern, 1)
+
+    digits, exponent = part(r"([0-9]+)"), F.coalesce(part(r"[eE]([+-]?[0-9]+)").try_cast("double"), F.lit(0.0))
+    fraction, leading = (F.regexp_replace(p, "0+$", "") for p in (part(r"\.([0-9]+)"), digits))
+    zeros = F.length(digits) - F.length(leading)
+    return F.when(fraction != "", F.length(fraction) <= exponent).otherwise((leading == "") | (zeros >= -exponent))
+
+
 def repaired_int(text: Column, least: int, most: int) -> Column:
     """A whole number within the bounds, also written with a fraction or an exponent, else null."""
     number = F.when(text.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
-    return F.when(number.between(least, most) & (number == F.rint(number)), number.try_cast("int"))
+    return F.when(number.between(least, most) & _is_whole(text), number.try_cast("int"))
 
 
 def repair_packets(raw: DataFrame) -> DataFrame:

@@ -358,15 +358,16 @@ def alert_incidents(classified: DataFrame, pause: str = "30 minutes") -> DataFra
     """One row per unbroken run of a source's anomalies of one attack type.
 
     A run goes on while each anomaly comes at most ``pause`` after the one before.
-    Runs are merged on each partition before the shuffle, so a busy source sends few
-    rows. Their targets are counted by joining anomalies and runs day by day.
+    Anomalies are counted per second first, so a busy source sends at most one row per second
+    and partition to the task that finds its runs. Their targets are counted by joining anomalies and runs day by day.
     """
     keys = ["src_ip", "attack_type"]
     flagged = anomalies(classified).filter(F.col("src_ip").isNotNull() & F.col("timestamp").isNotNull())
     # Packet times are whole seconds: the added millisecond makes a pause of exactly this length continue the run.
     session = F.session_window("timestamp", f"{pause} 1 millisecond")
-    runs = flagged.groupBy(*keys, session.alias("_tl_run")).agg(
-        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count(F.lit(1)).alias("packets")
+    seconds = flagged.groupBy(*keys, "timestamp").agg(F.count(F.lit(1)).alias("packets"))
+    runs = seconds.groupBy(*keys, session.alias("_tl_run")).agg(
+        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.sum("packets").alias("packets")
     ).drop("_tl_run")
     days = runs.select(*keys, "started_at", "ended_at", F.explode(F.sequence(F.to_date("started_at"), F.to_date("ended_at"))).alias("_tl_day"))
     hosts = flagged.select(*keys, "timestamp", F.to_date("timestamp").alias("_tl_day"), "dst_ip")

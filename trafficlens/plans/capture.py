@@ -19,7 +19,7 @@ from trafficlens.operators.detection import SCORE_COLUMNS, score_packets
 from trafficlens.operators.numbering import number_rows
 from trafficlens.operators.reports import classify_attacks
 from trafficlens.plans.common import CAPTURE_FILES, FRAMES, current_model
-from trafficlens.plans.detection import score_packet_log
+from trafficlens.plans.dashboard import classified_table
 from trafficlens.session import list_dirs, prepare, run_dir
 from trafficlens.sources import id_cuts, read_table
 from trafficlens.sources.models import NoModelError, has_model
@@ -55,18 +55,18 @@ def packet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     decoded = decode_frames(read_table(spark, data_dir, FRAMES))
     numbered = number_rows(decoded, [F.col("packet_id")], name="n")
-    return numbered.select("packet_id", "n", packet_line().alias("line")).orderBy("packet_id")
+    return numbered.select("packet_id", "n", packet_line().alias("line"))
 
 
-def _not_logged(decoded: DataFrame, log_path: str) -> DataFrame:
-    """The decoded rows whose ``packet_id`` the log lacks, reading only the days they span."""
+def _not_logged(decoded: DataFrame, captured_at: DataFrame, log_path: str) -> DataFrame:
+    """The decoded rows whose ``packet_id`` the log lacks, reading only the days of the frames' capture times."""
     spark = decoded.sparkSession
     if not any(d.startswith("day=") for d in list_dirs(spark, log_path)):
         return decoded
     stored = spark.read.parquet(log_path).schema.simpleString()
     if stored != decoded.schema.simpleString():
         raise ValueError(f"packet log at {log_path} has schema {stored}")
-    first, last = decoded.agg(F.min("day"), F.max("day")).first()
+    first, last = captured_at.agg(F.to_date(F.min("captured_at")), F.to_date(F.max("captured_at"))).first()
     logged = spark.read.schema(decoded.schema).parquet(log_path).filter(F.col("day").between(F.lit(first), F.lit(last)))
     return decoded.join(logged.select("packet_id"), "packet_id", "left_anti").select(*decoded.columns)
 
@@ -88,7 +88,7 @@ def capture_to_log(
     decoded = decode_frames(todo).select(*PACKET_COLUMNS).withColumn("day", F.to_date("timestamp"))
     ready = run_dir(spark, "captured")
     obs = Observation("capture")
-    _not_logged(decoded, log_path).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(ready)
+    _not_logged(decoded, todo.select("captured_at"), log_path).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(ready)
     new = spark.read.schema(decoded.schema).parquet(ready)
     new.write.mode("append").partitionBy("day").parquet(log_path)
     log.info("captured %s packets this run", obs.get.get("rows", 0))
@@ -147,8 +147,8 @@ def split_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live detector's alert line for every anomalous logged packet."""
-    scored = score_packet_log(spark, data_dir)
-    return scored.filter(F.col("prediction") == -1).select("packet_id", alert_line().alias("line"))
+    classified = classified_table(spark, data_dir)
+    return classified.filter(F.col("prediction") == -1).select("packet_id", alert_line().alias("line"))
 
 
 def analyze_captures(files: DataFrame, store_dir: str, out_path: str, damaged_path: str) -> DataFrame:
