@@ -14,7 +14,7 @@ from corpus_pipeline import encoding
 from trafficlens.llm.components import connected_components
 from trafficlens.llm.decontaminate import benchmark_overlap, drop_contaminated
 from trafficlens.llm.language_id import fit_languages, identify
-from trafficlens.llm.line_dedup import dedup_lines
+from trafficlens.llm.line_dedup import dedup_lines, line_groups, line_sets
 from trafficlens.llm.line_quality import fit_chain, fit_line_model, judge, lines_of
 from trafficlens.llm.pieces import encode, load_vocabulary, with_pieces, with_text
 from trafficlens.llm.simhash import fingerprint, keep_one_per_group, near_links, simhash_groups
@@ -23,11 +23,11 @@ from trafficlens.llm.suffix_array import common_prefixes, suffix_array
 from trafficlens.llm.token_counts import cached_counts, count_tokens
 from trafficlens.session import run_dir
 
-SCHEMA = "doc_id long, text string, key long, version string"  # the last two clash with names that operators use
+SCHEMA = "doc_id long, text string, key long, version string, _id long, _version string"  # the others could clash with helper columns
 
 
 def documents(spark, texts, start=1):
-    return spark.createDataFrame([(i, t, 7, "x") for i, t in enumerate(texts, start)], SCHEMA)
+    return spark.createDataFrame([(i, t, 7, "x", 8, "y") for i, t in enumerate(texts, start)], SCHEMA)
 
 
 def prose(seed, n, vocabulary=4000):
@@ -87,6 +87,54 @@ def test_near_lines_are_removed_after_the_first(spark):
     assert dedup_lines(rows).columns == rows.columns and dedup_lines(documents(spark, [])).count() == 0
 
 
+def kept_lines(texts):
+    """Every text without the lines that match an earlier line, by comparing all of them."""
+    seen, kept = [], []
+    for text in texts:
+        lines = []
+        for line in text.split("\n"):
+            words = line.encode().lower().split()
+            own = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+            if not any(5 * len(own & other) >= 4 * len(own | other) for other in seen if own):
+                lines.append(line)
+            seen += [own] if own else []
+        kept.append("\n".join(lines))
+    return kept
+
+
+def test_line_dedup_equals_comparing_all_lines(spark):
+    rng = random.Random(9)
+    lines = [prose(n, rng.choice([1, 3, 5, 12, 30]), 60) for n in range(40)]
+    texts = []
+    for _ in range(60):
+        chosen = [rng.choice(lines).split() for _ in range(rng.randint(1, 9))]
+        for words in chosen:
+            for _ in range(rng.randint(0, 2)):
+                words[rng.randrange(len(words))] = f"w{rng.randrange(60)}"
+        texts.append("\n".join(" ".join(words) for words in chosen) + rng.choice(["", "\n", "\n \n"]))
+    got = dedup_lines(documents(spark, texts).repartition(6)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == kept_lines(texts)
+
+
+def test_lines_are_hashed_alike_in_groups_of_any_size():
+    texts = [t.encode() for t in ["a b\n\nc", "", "x" * 300_000 + " y\n" + prose(1, 50_000), "\n".join(prose(n, 7) for n in range(3000)) + "\n"]]
+    found = []
+    for size in (1000, 10_000_000):
+        rows = []
+        for owners, offsets, pieces in line_groups(texts, size):
+            piece, line, bounds, shingles = line_sets(pieces)
+            rows += [(int(owners[p]), int(offsets[p] + n), shingles[a:b].tolist()) for p, n, a, b in zip(piece, line, bounds, bounds[1:])]
+        found.append(rows)
+    assert found[0] == found[1] and [row[:2] for row in found[0][:4]] == [(0, 0), (0, 2), (2, 0), (2, 1)]
+
+
+def test_long_texts_and_many_repeated_lines_take_seconds(spark):
+    repeated = "\n".join(["the same line again and again"] * 100_000 + ["the end"])
+    rows = dedup_lines(documents(spark, [repeated, "word " * 4_000_000]), counts=True).orderBy("doc_id").collect()
+    assert rows[0].text == "the same line again and again\nthe end" and rows[0].n_removed == 99_999
+    assert rows[1].text == "word " * 4_000_000
+
+
 def test_benchmark_passages_at_every_offset(spark):
     items = [(1, prose(5, 14)), (2, "Only three words"), (3, None), (None, "ignored")]
     words = items[0][1].split()

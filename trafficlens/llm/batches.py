@@ -41,18 +41,6 @@ def utf8_texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [v or b"" for v in values.to_pylist()]
 
 
-def flat_bytes(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
-    """All texts of a batch as one byte array, and where each begins and ends.
-
-    Text ``i`` is ``data[offsets[i]:offsets[i + 1]]``; null is empty.
-    """
-    values = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 

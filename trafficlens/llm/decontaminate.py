@@ -129,14 +129,14 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = (
         found.select("doc_id", "version", F.inline("hits"))
         .join(items, ["fp", "width", "words"])
-        .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
+        .groupBy(F.col("doc_id").alias("_tl_id"), F.col("version").alias("_tl_version"))
         .agg(
             F.array_sort(F.collect_set(F.struct("start", "width"))).alias("spans"),
             F.array_sort(F.collect_set("item_id")).alias("items"),
         )
     )
     return found.drop("hits").join(
-        hits, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")), "left"
+        hits, F.col("doc_id").eqNullSafe(F.col("_tl_id")) & (F.col("version") == F.col("_tl_version")), "left"
     ).select(
         "doc_id",
         "version",
@@ -150,7 +150,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that share a window of words with the benchmark."""
     hit = benchmark_overlap(documents, benchmark).where("n_hit > 0").select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version")
+        F.col("doc_id").alias("_tl_id"), F.col("version").alias("_tl_version")
     )
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_version"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_tl_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_tl_version"))
     return documents.join(hit, same, "left_anti")

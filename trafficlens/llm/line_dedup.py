@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,20 +28,49 @@ from trafficlens.llm.words import SPACES, hashed_runs, hashed_words, joined, mix
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RARITY_BITS = 18  # shingle counts are kept in 2**18 bins, whatever the size of the corpus
+GROUP_BYTES = 500_000  # text whose lines are hashed at once
 FILTER_BITS = 24  # size of the bitmap that finds the lines to compare
 
 
-def line_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The shingle set of every line with a word.
+def line_groups(texts: list[bytes], max_bytes: int = GROUP_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Cut texts between lines and gather the pieces into groups of at most ``max_bytes``.
 
-    Returns text number and line number of each line, where its shingles begin
-    (with the end of the last), and the distinct shingles in ascending order.
+    Yields the text number and the first line's number of each piece, and the pieces. A line is never
+    cut: one that is longer than the bound is a group of its own.
+    """
+    places, pieces, size = [], [], 0
+    for number, text in enumerate(texts):
+        start = line = 0
+        while start <= len(text):
+            end = len(text)
+            if end - start > max_bytes:
+                end = text.rfind(b"\n", start, start + max_bytes)
+                end = text.find(b"\n", start + max_bytes) if end < 0 else end
+                end = len(text) if end < 0 else end
+            if pieces and size + end - start > max_bytes:
+                yield *np.array(places).T, pieces
+                places, pieces, size = [], [], 0
+            piece = text[start:end]
+            places.append((number, line))
+            pieces.append(piece)
+            size += len(piece)
+            start, line = end + 1, line + piece.count(b"\n") + 1
+    if pieces:
+        yield *np.array(places).T, pieces
+
+
+def line_shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of every line with a word, repeats included.
+
+    Returns the line of each shingle (numbered through the texts), the
+    shingles, and the line number at which each text begins.
     """
     data, begins = joined(texts)
     starts, words = hashed_words(data, SPACES)
-    feeds = np.concatenate([[0], np.cumsum(data == 10)])
-    line = feeds[starts]  # numbered through the batch
-    lines, first, counts = np.unique(line, return_index=True, return_counts=True)
+    feeds = np.flatnonzero(data == 10)
+    line = np.searchsorted(feeds, starts)
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    counts = np.diff(first, append=len(line))
     at, shingles = [], []
     for width in range(1, SHINGLE_WORDS + 1):
         runs = hashed_runs(words, width)
@@ -50,15 +80,32 @@ def line_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
             where = np.flatnonzero(line[: len(runs)] == line[width - 1 :]) if len(runs) else np.zeros(0, np.int64)
         at.append(line[where])
         shingles.append(runs[where])
-    at, shingles = np.concatenate(at), np.concatenate(shingles)
+    return np.concatenate(at), np.concatenate(shingles), np.searchsorted(feeds, begins)
+
+
+def line_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The shingle set of every line with a word.
+
+    Returns text number and line number of each line, where its shingles begin
+    (with the end of the last), and the distinct shingles in ascending order.
+    """
+    at, shingles, begins = line_shingles(texts)
     order = np.lexsort((shingles, at))
     at, shingles = at[order], shingles[order]
     new = np.ones(len(at), bool)
     new[1:] = (at[1:] != at[:-1]) | (shingles[1:] != shingles[:-1])
     at, shingles = at[new], shingles[new]
-    bounds = np.concatenate([np.searchsorted(at, lines), [len(at)]])
-    text = np.searchsorted(feeds[begins], lines, side="right") - 1
-    return text, lines - feeds[begins][text], bounds, shingles
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    lines = at[first]
+    text = np.searchsorted(begins, lines, side="right") - 1
+    return text, lines - begins[text], np.append(first, len(at)), shingles
+
+
+def batch_lines(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``line_sets`` of a batch in groups of bounded size; texts and lines are numbered as in the batch."""
+    for owners, offsets, pieces in line_groups(utf8_texts(batch, "text")):
+        piece, line, bounds, shingles = line_sets(pieces)
+        yield owners[piece], offsets[piece] + line, bounds, shingles
 
 
 def set_keys(bounds: np.ndarray, shingles: np.ndarray) -> np.ndarray:
@@ -74,8 +121,9 @@ def shingle_rarity(texts: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << RARITY_BITS, np.int64)
         for batch in bounded(batches, "text"):
-            shingles = line_sets(utf8_texts(batch, "text"))[3]
-            counts += np.bincount((shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(counts))
+            for _, _, pieces in line_groups(utf8_texts(batch, "text")):
+                bins = line_shingles(pieces)[1] >> np.uint64(64 - RARITY_BITS)
+                counts += np.bincount(bins.astype(np.int64), minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bin", "n"])
 
@@ -94,23 +142,24 @@ def _lines(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            text, number, bounds, shingles = line_sets(utf8_texts(batch, "text"))
-            keys, sizes = set_keys(bounds, shingles), np.diff(bounds)
-            of = np.repeat(np.arange(len(sizes)), sizes)
-            counts = shared.value[(shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]
-            ranked = shingles[np.lexsort((shingles, counts, of))].view(np.int64)
-            length = sizes - np.ceil(THRESHOLD * sizes - 1e-9).astype(np.int64) + 1
-            new = np.zeros(len(keys), bool)
-            new[np.unique(keys, return_index=True)[1]] = True
-            length[~new] = 0
-            inside = np.arange(len(ranked)) - np.repeat(bounds[:-1], sizes) < np.repeat(length, sizes)
-            ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-            prefix = pa.ListArray.from_arrays(pa.array(ends, mask=np.append(~new, False)), pa.array(ranked[inside]))
-            place = [batch.column(name).take(pa.array(text)) for name in ("doc_id", "version")]
-            yield pa.RecordBatch.from_arrays(
-                [*place, pa.array(number), pa.array(keys), pa.array(sizes), prefix],
-                ["doc_id", "version", "line", "key", "size", "prefix"],
-            )
+            for text, number, bounds, shingles in batch_lines(batch):
+                keys, sizes = set_keys(bounds, shingles), np.diff(bounds)
+                of = np.repeat(np.arange(len(sizes)), sizes)
+                counts = shared.value[(shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]
+                by_rarity = np.argsort((of << 40) + np.minimum(counts, (1 << 40) - 1), kind="stable")
+                ranked = shingles[by_rarity].view(np.int64)
+                length = sizes - np.ceil(THRESHOLD * sizes - 1e-9).astype(np.int64) + 1
+                new = np.zeros(len(keys), bool)
+                new[np.unique(keys, return_index=True)[1]] = True
+                length[~new] = 0
+                inside = np.arange(len(ranked)) - np.repeat(bounds[:-1], sizes) < np.repeat(length, sizes)
+                ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                prefix = pa.ListArray.from_arrays(pa.array(ends, mask=np.append(~new, False)), pa.array(ranked[inside]))
+                place = [batch.column(name).take(pa.array(text)) for name in ("doc_id", "version")]
+                yield pa.RecordBatch.from_arrays(
+                    [*place, pa.array(number), pa.array(keys), pa.array(sizes), prefix],
+                    ["doc_id", "version", "line", "key", "size", "prefix"],
+                )
 
     return texts.mapInArrow(run, "doc_id long, version long, line long, key long, size long, prefix array<long>")
 
@@ -162,14 +211,14 @@ def _full_sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            _, _, bounds, shingles = line_sets(utf8_texts(batch, "text"))
-            key = set_keys(bounds, shingles)
-            low = key & ((1 << FILTER_BITS) - 1)
-            wanted = (shared.value[low >> 6] >> (low & 63).astype(np.uint64)) & np.uint64(1) == 1
-            found = np.unique(key, return_index=True)[1]
-            rows = found[wanted[found]]
-            sets = [shingles[bounds[i] : bounds[i + 1]].view(np.int64) for i in rows]
-            yield pa.RecordBatch.from_arrays([pa.array(key[rows]), pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"])
+            for _, _, bounds, shingles in batch_lines(batch):
+                key = set_keys(bounds, shingles)
+                low = key & ((1 << FILTER_BITS) - 1)
+                wanted = (shared.value[low >> 6] >> (low & 63).astype(np.uint64)) & np.uint64(1) == 1
+                found = np.unique(key, return_index=True)[1]
+                rows = found[wanted[found]]
+                sets = [shingles[bounds[i] : bounds[i + 1]].view(np.int64) for i in rows]
+                yield pa.RecordBatch.from_arrays([pa.array(key[rows]), pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"])
 
     return texts.mapInArrow(run, "key long, shingles array<long>").dropDuplicates(["key"])
 
@@ -202,10 +251,14 @@ def repeating_sets(texts: DataFrame, lines: DataFrame, firsts: DataFrame) -> Dat
     return found.unionByName(_matches(rest.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")), sets))
 
 
-def _without_lines(text: Column, removed: Column) -> Column:
-    """``text`` without the lines whose numbers (from 0) are in ``removed``."""
-    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains(removed, i.cast("long")))
-    return F.when(removed.isNull(), text).otherwise(F.array_join(kept, "\n"))
+def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """Each text without the lines whose numbers (from 0) are in ``removed``; null leaves it as it is."""
+    changed = removed.is_valid()
+    cut = []
+    for text, numbers in zip(texts.filter(changed).to_pylist(), removed.filter(changed).to_pylist()):
+        gone = set(numbers)
+        cut.append("\n".join(line for number, line in enumerate(text.split("\n")) if number not in gone))
+    return pc.replace_with_mask(texts, changed, pa.array(cut, texts.type))
 
 
 def dedup_lines(documents: DataFrame, counts: bool = False) -> DataFrame:
@@ -229,20 +282,21 @@ def dedup_lines(documents: DataFrame, counts: bool = False) -> DataFrame:
     judged = lines.join(stored(classes.join(later, "key", "left"), "line-classes"), "key").select(
         "doc_id", "version", "line", (F.col("similar").isNotNull() | (place != F.col("first"))).alias("repeats")
     )
-    removed = judged.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(
-        F.count_distinct("line").alias("_lines"),
-        F.collect_set(F.when(F.col("repeats"), F.col("line"))).alias("_removed"),
+    removed = judged.groupBy(F.col("doc_id").alias("_tl_id"), F.col("version").alias("_tl_version")).agg(
+        F.count_distinct("line").alias("_tl_lines"),
+        F.collect_set(F.when(F.col("repeats"), F.col("line"))).alias("_tl_removed"),
     )
     if not counts:
-        removed = removed.where(F.size("_removed") > 0)
+        removed = removed.where(F.size("_tl_removed") > 0)
     text = F.col("text").cast("string")
     cut = documents.join(
-        removed, (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64(text) == F.col("_version")), "left"
+        removed, (F.col("doc_id").cast("long") == F.col("_tl_id")) & (F.xxhash64(text) == F.col("_tl_version")), "left"
     )
-    columns = [_without_lines(text, F.col("_removed")).alias(c) if c == "text" else F.col(c) for c in documents.columns]
+    shorter = F.arrow_udf(_without_lines, "string").asNondeterministic()(text, "_tl_removed")  # once per row, also under a filter
+    columns = [shorter.alias(c) if c == "text" else F.col(c) for c in documents.columns]
     if counts:
         columns += [
-            F.coalesce("_lines", F.lit(0)).cast("long").alias("n_lines"),
-            F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed"),
+            F.coalesce("_tl_lines", F.lit(0)).cast("long").alias("n_lines"),
+            F.coalesce(F.size("_tl_removed"), F.lit(0)).cast("long").alias("n_removed"),
         ]
     return cut.select(*columns)

@@ -201,14 +201,14 @@ def keep_one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: i
     Rows without an id are all kept.
     """
     rows = stored(_first_of_groups(documents, shingle_words, max_bits).where("doc_id is not null"), "grouped-rows")
-    own = rows.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "first")
-    leads = (F.col("_id") == F.col("first.doc_id")) & (F.col("_version") == F.col("first.version"))
+    own = rows.select(F.col("doc_id").alias("_tl_id"), F.col("version").alias("_tl_version"), "first")
+    leads = (F.col("_tl_id") == F.col("first.doc_id")) & (F.col("_tl_version") == F.col("first.version"))
     copies = own.where(~leads).drop("first")
-    repeated = stored(own.where(leads).groupBy("_id", "_version").count().where("count > 1").drop("count"), "repeated-rows")
+    repeated = stored(own.where(leads).groupBy("_tl_id", "_tl_version").count().where("count > 1").drop("count"), "repeated-rows")
     version = F.xxhash64(F.col("text").cast("string"))
-    same = (F.col("doc_id").cast("long") == F.col("_id")) & (version == F.col("_version"))
+    same = (F.col("doc_id").cast("long") == F.col("_tl_id")) & (version == F.col("_tl_version"))
     kept = documents.join(copies, same, "left_anti")
     if repeated.isEmpty():
         return kept
-    single = documents.join(repeated, same, "left_semi").withColumn("_version", version).dropDuplicates(["doc_id", "_version"])
-    return kept.join(repeated, same, "left_anti").unionByName(single.drop("_version"))
+    single = documents.join(repeated, same, "left_semi").withColumn("_tl_version", version).dropDuplicates(["doc_id", "_tl_version"])
+    return kept.join(repeated, same, "left_anti").unionByName(single.drop("_tl_version"))

@@ -262,8 +262,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, crowd: int = CROW
         pieces.drop("segment")
         .join(stored(found, "repeated-segments"), ["anchor", "digest"])
         .select("doc_id", "version", "start", F.explode(F.when(place == F.col("first"), F.col("spans")).otherwise(whole)).alias("span"))
-        .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
-        .agg(F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("span.begin")).alias("begin"), (F.col("start") + F.col("span.end") + length - 1).alias("end")))).alias("_spans"))
+        .groupBy(F.col("doc_id").alias("_tl_id"), F.col("version").alias("_tl_version"))
+        .agg(F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("span.begin")).alias("begin"), (F.col("start") + F.col("span.end") + length - 1).alias("end")))).alias("_tl_spans"))
     )
 
     @F.arrow_udf("struct<kept:binary,n_removed:long,n_spans:long>")
@@ -280,10 +280,10 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, crowd: int = CROW
             rows.append({"kept": kept, "n_removed": len(raw) - len(kept), "n_spans": runs})
         return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
-    same = (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64(text) == F.col("_version"))
+    same = (F.col("doc_id").cast("long") == F.col("_tl_id")) & (F.xxhash64(text) == F.col("_tl_version"))
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     return (
         documents.join(spans, same, "left")
-        .withColumn("_cut", cut.asNondeterministic()(text, "_spans"))
-        .select(*(c for c in documents.columns if c not in added), "_cut.kept", F.octet_length(text).cast("long").alias("n_bytes"), "_cut.n_removed", "_cut.n_spans")
+        .withColumn("_tl_cut", cut.asNondeterministic()(text, "_tl_spans"))
+        .select(*(c for c in documents.columns if c not in added), "_tl_cut.kept", F.octet_length(text).cast("long").alias("n_bytes"), "_tl_cut.n_removed", "_tl_cut.n_spans")
     )

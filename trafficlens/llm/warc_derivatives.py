@@ -172,8 +172,8 @@ def derivatives(responses: DataFrame, column: str = "record") -> DataFrame:
         return pa.array((derive(value.as_py()) for value in records), _KIND, size=len(records))
 
     others = [name for name in responses.columns if name != column and name not in _FIELDS]
-    derived = responses.select(*others, run.asNondeterministic()(F.col(column).cast("binary")).alias("_derived"))
-    return derived.select(*others, F.inline("_derived"))
+    derived = responses.select(*others, run.asNondeterministic()(F.col(column).cast("binary")).alias("_tl_derived"))
+    return derived.select(*others, F.inline("_tl_derived"))
 
 
 def write_warc(records: DataFrame, folder: str) -> None:

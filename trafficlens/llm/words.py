@@ -1,7 +1,7 @@
 """Word and shingle hashes of many texts at once, as NumPy arrays.
 
 Texts are joined with line feeds into one byte array. A word's hash is a sum
-of byte values times powers of an odd number, so all words of a batch are
+of byte values times powers of an odd number, so all words of a block of bytes are
 hashed by one segmented sum; hashes have 64 bits.
 """
 
@@ -13,6 +13,7 @@ import numpy as np
 
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
+BLOCK = 1 << 17  # bytes hashed at once
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 #: Separators: ASCII white space, or everything in ASCII but letters and digits.
@@ -29,9 +30,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _BASE, np.uint64), np.full(size, _INVERSE, np.uint64)
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    up, down = np.full(BLOCK, _BASE, np.uint64), np.full(BLOCK, _INVERSE, np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up), np.cumprod(down)
 
@@ -51,9 +52,19 @@ def hashed_words(data: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray,
         starts = np.concatenate([[0], starts])
     if not len(starts):
         return starts, np.zeros(0, np.uint64)
-    up, down = _powers(1 << (len(data) - 1).bit_length())
-    values = np.where(inside, _BYTES[data], np.uint64(0)) * up[: len(data)]
-    return starts, mixed(np.add.reduceat(values, starts) * down[starts])
+    up, down = _powers()
+    sums = np.zeros(len(starts), np.uint64)
+    for low in range(0, len(data), BLOCK):
+        part = data[low : low + BLOCK]
+        values = np.where(inside[low : low + BLOCK], _BYTES[part], np.uint64(0)) * up[: len(part)]
+        a, b = np.searchsorted(starts, (low, low + len(part)))
+        edges = starts[a:b] - low
+        if b > a:
+            sums[a:b] = np.add.reduceat(values, edges) * down[edges]
+        if a:  # the rest of a word that began in an earlier block
+            rest = values[: edges[0] if b > a else len(part)].sum(keepdims=True)
+            sums[a - 1 : a] += rest * np.uint64(pow(_BASE, low - int(starts[a - 1]), 1 << 64))
+    return starts, mixed(sums)
 
 
 def hashed_runs(words: np.ndarray, width: int) -> np.ndarray:
