@@ -64,6 +64,30 @@ def test_end_tags_may_be_left_out():
     assert main_text(f"<table><tr><td class=menu>Places<td>{long}<tr><td>{long}</table>") == [long, long]
 
 
+def test_short_items_between_paragraphs_stay():
+    long = ["one " * 40, "two " * 35, "three " * 60]
+    items = ["2 eggs", "salt", "a little milk", "flour", "oil"]
+    page = f"<ul><li><a href=/>Home</a></li></ul><div><p>{long[0]}<ul>{''.join(f'<li>{i}' for i in items)}</ul><p>{long[1]}<p><a href=/x>{'linked ' * 11}</a> here<p>{long[2]}</div>"
+    kept = [long[0].strip(), *items, long[1].strip(), "linked " * 11 + "here", long[2].strip()]
+    footer = "<div>© 2026 Some Company. All rights reserved.</div>"
+    assert main_text(f"<body>{page}{footer}") == kept
+    assert main_text(f"<body><article>{page[page.index('<div>') :]}</article>{footer}") == kept
+
+
+def test_comments_are_left_out_under_their_common_names():
+    text = "<p>" + "word " * 30 + "</p>"
+    for name in ("comment-thread", "user-comments", "comments-container", "readerComments", "comments__list", "post-comments", "page-footer", "copyright"):
+        other = f"<div class='{name}'><p>{'other ' * 20}</p></div>"
+        assert main_text(f"<article>{text}{other}</article>") == main_text(f"<div>{text}</div>{other}") == [("word " * 30).strip()], name
+    for name in ("post", "article-body", "entry-content", "page", "blog-post", "user-guide", "text-block"):
+        assert main_text(f"<div class='{name}'>{text}</div>") == [("word " * 30).strip()], name
+
+
+def test_plain_text_of_loosely_written_pages():
+    assert plain_text("<html><head><title>T</title><body><p title='a > b'>One</p><nav>Two</nav><script>x</script>") == "One\nTwo"
+    assert plain_text("<head><meta charset=utf-8><p>No head end &amp; no body") == "No head end & no body"
+
+
 def response(html, kind="text/html; charset=utf-8", name="<urn:uuid:1>"):
     block = f"HTTP/1.1 200 OK\r\nContent-Type: {kind}\r\nX-Own: yes\r\n\r\n{html}".encode()
     head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: {name}\r\nWARC-Target-URI: http://a.example/\r\nContent-Length: {len(block)}\r\n\r\n"

@@ -2,13 +2,16 @@
 
 A page is read as a flat list of text blocks. Each block is described by its
 words and link density, those of its neighbours, and whether it stands in a
-part of the page that is marked as an article or as something else. A decision
+part of the page that is marked as an article or as something else. Its neighbours
+are the nearest blocks on both sides that are long or linked, so every item of a
+list of short phrases is seen between the paragraphs around the list. A decision
 tree, trained on the labelled blocks and pages below, tells content from the rest.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -50,6 +53,20 @@ LABELLED_PAGES = """
 3 4 2 5 3 1/100 2/100 6 4 3
 5/100 6/100 4 22/90 3 25/95 4 21/80 2/100 9/70 8/100
 1/100 2+ 110+ 90+ 5+ 64+ 9/100 11/100 8/100
+2/100 4+ 60+ 2+ 1+ 3+ 2+ 1+ 45+ 2+ 4+ 3+ 70+ 1/100 1/100
+3/100 2+ 40+ 12/92+ 55+ 9/100+ 80+ 30/90+ 60+ 2/100 2/100
+50+ 8/88+ 35+ 3+ 2+ 2+ 3+ 90+ 14/93+ 28+ 6/100 7/100
+3+ 24+ 10/90+ 30+ 22+ 15/88+ 26+ 3/100 3/100
+4 1/100 6/100 3 9/100 12/95 2 5 10/100 3 2/100 4 2
+2/80 3/75 12/85 4/60 20/85 3/70 2/80 15/75
+5/50 9/60 4/70 3/55 14/70 11/80 2/50 8/60 3
+1/100 40+ 7/45 6/80 9/75 12/60
+30+
+3+ 28+
+22+ 2/100 3/100
+1/100 2/100 75+
+2/100 4+ 33+ 1/100
+4 3 5
 """
 
 BREAKS = frozenset(
@@ -61,15 +78,18 @@ ASIDE = frozenset("aside dialog footer form nav".split())
 ARTICLE = frozenset("article main".split())
 #: Whole class, id and role names of parts that are not the article. Longer names, such as has-sidebar, often stand on what holds all of a page.
 ASIDE_NAMES = re.compile(
-    r"(?:(?:site|top|bottom|global|mobile|cookie|social)[-_]|main[-_](?=nav|menu))?"
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|nav|navbar|navigation|"
+    r"(?:(?:site|page|top|bottom|global|mobile|cookie|social|user|reader|visitor|guest|facebook)[-_]{0,2}|(?:main|post|article|blog|entry)[-_]{1,2}(?=nav|menu|comment|repl|share|foot))?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|copyright|consent|cookies?|disqus|footer|login|masthead|menu|nav|navbar|navigation|"
     r"newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
-    r"(?:[-_](?:area|articles|banner|bar|body|box|buttons|form|icons|items?|links|list|menu|notice|popup|posts|section|stories))?"
+    r"(?:[-_]{0,2}(?:area|articles|banner|bar|block|body|box|buttons|container|feed|form|icons|inner|items?|links|list|menu|notice|popup|posts|section|stories|text|threads?|wrap|wrapper))?"
 )
 #: Marks of parts that are not the article: none, an article inside a named part, a part marked by its name, and one marked by its element.
 FREE, INSIDE, NAMED, APART = range(4)
 #: Elements that may stand in a head; anything else ends it.
 HEAD_PARTS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
+#: How the line with the rights starts that ends many pages, also outside of a footer element.
+RIGHTS = re.compile(r"(?:©|\(c\)|copyright\b|all rights reserved\b)", re.I)
+SHORT = 6  # words up to which an unlinked block says little about the blocks beside it
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: What a start tag ends besides an open paragraph, within the innermost list or table.
 ENDED_BY = {
@@ -112,7 +132,9 @@ class _Blocks(HTMLParser):
         words = "".join(self.parts).split()
         if words:
             _, mark, article = self._state()
-            self.blocks.append(Block(" ".join(words), len(words), min(self.linked, len(words)), mark != FREE, article))
+            text = " ".join(words)
+            aside = mark != FREE or (not article and len(words) <= 30 and RIGHTS.match(text) is not None)
+            self.blocks.append(Block(text, len(words), min(self.linked, len(words)), aside, article))
             if mark == INSIDE:
                 self.inside.append(self.blocks[-1])
         self.parts, self.linked = [], 0
@@ -203,9 +225,22 @@ def text_blocks(html: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """The values of ``FEATURES`` for every block; missing neighbours have no words."""
-    sizes = [(0, 0.0), *((b.words, 100 * b.linked / b.words) for b in blocks), (0, 0.0)]
-    return [(b.aside, b.article, *sizes[i + 1], *sizes[i], *sizes[i + 2]) for i, b in enumerate(blocks)]
+    """The values of ``FEATURES`` for every block.
+
+    Neighbours are the nearest blocks that are long or linked; missing ones have no words.
+    """
+    sizes = [(b.words, 100 * b.linked / b.words) for b in blocks]
+
+    def neighbours(order: Iterable[int]) -> dict[int, tuple[int, float]]:
+        found, near = {}, (0, 0.0)
+        for i in order:
+            found[i] = near
+            if sizes[i][0] > SHORT or sizes[i][1]:
+                near = sizes[i]
+        return found
+
+    before, after = neighbours(range(len(blocks))), neighbours(reversed(range(len(blocks))))
+    return [(b.aside, b.article, *sizes[i], *before[i], *after[i]) for i, b in enumerate(blocks)]
 
 
 def labelled_page(line: str) -> tuple[list[tuple[float, ...]], list[int]]:

@@ -13,12 +13,13 @@ import re
 import uuid
 import zlib
 from base64 import b32encode
-from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.llm.main_text import text_blocks
+
 END = "\r\n\r\n"  # ends the header of a record, and the record
 _SCHEMA = (
     "array<struct<record_type:string,record_id:string,refers_to:string,target_uri:string,"
@@ -27,18 +28,12 @@ _SCHEMA = (
 _FIELDS = ("record_type", "record_id", "refers_to", "target_uri", "block_digest", "content_length", "record")
 _KIND = pa.list_(pa.struct([(name, pa.int64() if name == "content_length" else pa.string()) for name in _FIELDS]))
 
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|textarea)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-_BREAK = re.compile(
-    r"</?(?:p|div|li|ul|ol|dl|dt|dd|h[1-6]|br|hr|tr|td|th|table|nav|header|footer|aside|article|section|main|form|blockquote|pre)\b[^>]*>", re.I
-)
-_TAG = re.compile(r"<[a-zA-Z/!?][^>]*(?:>|\Z)")
 _CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 
 
 def plain_text(html: str) -> str:
     """The visible text of a page, one line per block, with character references decoded."""
-    text = _TAG.sub("", _BREAK.sub("\n", re.sub(r"\s+", " ", _UNSEEN.sub(" ", html))))
-    return "\n".join(line for line in (" ".join(part.split()) for part in map(unescape, text.split("\n"))) if line)
+    return "\n".join(block.text for block in text_blocks(html))
 
 
 def header_fields(head: bytes) -> list[tuple[str, str]]:
