@@ -25,6 +25,7 @@ from trafficlens.sources import id_cuts, read_table
 from trafficlens.sources.models import NoModelError, has_model
 from trafficlens.sources.pcap import FRAME_COLUMNS, damaged_capture_files
 from trafficlens.sources.pcap import split_capture_files as split_files
+from trafficlens.sources.pcap_export import fits_format, pack_captures, write_files
 
 log = logging.getLogger("trafficlens")
 
@@ -172,3 +173,24 @@ def analyze_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     files = read_table(spark, data_dir, CAPTURE_FILES)
     return analyze_captures(files, data_dir, run_dir(spark, "analyzed-captures"), run_dir(spark, "damaged-captures"))
+
+
+def export_frames(frames: DataFrame, out_dir: str, records: int = 1_000) -> DataFrame:
+    """Write frames as capture files of up to ``records`` records below ``out_dir``, and return the files.
+
+    ``files`` gets one folder per interface with the plain files, ``packed`` the same files as a
+    table, and ``unfit`` the frames whose time the format cannot hold.
+    """
+    frames.where(~fits_format(F.col("captured_at").cast("timestamp"))).write.parquet(f"{out_dir}/unfit")
+    pack_captures(frames, records).write.parquet(f"{out_dir}/packed")
+    packed = frames.sparkSession.read.parquet(f"{out_dir}/packed")
+    name = F.concat(F.url_encode("iface"), F.lit("/"), F.concat_ws("-", "link_type", "file_no"), F.lit(".pcap"))
+    written = write_files(packed.select(name.alias("name"), "content"), f"{out_dir}/files")
+    log.info("exported %s capture files to %s", written, out_dir)
+    return packed
+
+
+def export_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored frames as standard capture files of 1,000 records, for packet tools."""
+    prepare(spark)
+    return export_frames(read_table(spark, data_dir, FRAMES), run_dir(spark, "exported-captures"))

@@ -556,3 +556,20 @@ SELECT f.model_id, CAST(d.trained_at AS TIMESTAMP) AS trained_at, CAST(count(*)
        {_pct('count(*) FILTER (WHERE up OR uf)', 'count(*)')} AS drift_pct
 FROM flagged f JOIN detector_models d ON d.model_id = f.model_id
 GROUP BY f.model_id, d.trained_at"""
+
+
+def _le32(value: str) -> str:
+    h = f"printf('%08X', CAST({value} AS BIGINT))"
+    return f"substr({h}, 7, 2) || substr({h}, 5, 2) || substr({h}, 3, 2) || substr({h}, 1, 2)"
+
+
+EXPORT_CAPTURES_SQL = f"""WITH f AS (
+  SELECT *, epoch_us(captured_at) AS us, least(octet_length(frame), 262144) AS kept,
+         row_number() OVER (PARTITION BY iface, link_type ORDER BY packet_id) - 1 AS n
+  FROM frames WHERE epoch_us(captured_at) BETWEEN 0 AND 4294967296000000 - 1
+)
+SELECT iface, link_type, CAST(n // 1000 AS INTEGER) AS file_no, CAST(count(*) AS INTEGER) AS records,
+       unhex('D4C3B2A1020004000000000000000000' || '00000400' || {_le32('link_type')}
+         || string_agg({_le32('us // 1000000')} || {_le32('us % 1000000')} || {_le32('kept')}
+              || {_le32('octet_length(frame)')} || substr(hex(frame), 1, 2 * kept), '' ORDER BY n)) AS content
+FROM f GROUP BY iface, link_type, n // 1000"""

@@ -16,6 +16,7 @@ from typing import BinaryIO
 from urllib.parse import quote, urlsplit
 
 import pandas as pd
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,14 +35,16 @@ MARK_SCHEMA = "path string, length long, begin long, end long, first long, next
 RECORD_SCHEMA = "path string, record_no long, ts_sec long, ts_usec long, link_type int, orig_len long, frame binary"
 
 
-def open_capture(path: str) -> BinaryIO:
-    """Open a file for reading, on local disks or any storage that pyarrow knows."""
-    scheme = urlsplit(path).scheme
-    if scheme in ("", "file"):
-        return open("/" + path.removeprefix("file:").lstrip("/"), "rb")
-    from pyarrow.fs import FileSystem
+def storage_of(path: str) -> tuple[FileSystem, str]:
+    """The file system that holds a path, a local disk or any storage that pyarrow knows, and the path there."""
+    if urlsplit(path).scheme in ("", "file"):
+        return LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+
 
-    system, inner = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+def open_capture(path: str) -> BinaryIO:
+    """Open a file for reading."""
+    system, inner = storage_of(path)
     return system.open_input_file(inner)
 
 

@@ -125,8 +125,8 @@ def read_landed_captures(spark, folder: str, glob: str = "*.pcap", stream: bool
     Reads whole files with the ``binaryFile`` source (batch, or as a stream of
     newly landed files). ``file_id`` is a 64-bit hash of the path, ``sensor``
     is the name of the folder holding the file, and ``landed_at`` the file's
-    modification time. Files must be rotated to a modest size, as each is one
-    row.
+    modification time. Each file is one row; ``read_large_captures`` reads files
+    that are too large for that.
     """
     reader = spark.readStream.schema(BINARY_FILE_SCHEMA) if stream else spark.read
     files = (
