@@ -124,28 +124,43 @@ class LineModel:
         return labels[::-1]
 
 
-def fit_chain(texts: list[list[list[int]]], labels: list[int], rounds: int = 150, penalty: float = 1.0) -> LineModel:
+def join_unlike(texts: list[list[list[int]]], labels: list[int]) -> tuple[list[list[list[int]]], list[list[int]]]:
+    """The documents, then pairs of unlike ones joined, each line with the label of its own document.
+
+    The chain thus sees texts that turn from content to boilerplate and back, although only whole
+    documents are labelled.
+    """
+    joined, marks = list(texts), [[label] * len(text) for text, label in zip(texts, labels)]
+    good, bad = ([(t, y) for t, y in zip(texts, labels) if t and y == side] for side in (1, 0))
+    for i, parts in enumerate(zip(good, bad)):
+        if i % 2:
+            parts = parts[::-1]
+        joined.append([line for text, _ in parts for line in text])
+        marks.append([label for text, label in parts for _ in text])
+    return joined, marks
+
+
+def fit_chain(texts: list[list[list[int]]], labels: list[list[int]], rounds: int = 150, penalty: float = 1.0) -> LineModel:
     """Maximum-likelihood weights of the chain, by gradient ascent.
 
-    ``texts`` has the line measures of each document; every line of a document
-    carries the document's label. Without documents all weights are zero.
+    ``texts`` has the measures and ``labels`` the label of each line of each text. Without texts all weights are zero.
     """
     pairs = sorted(((t, y) for t, y in zip(texts, labels) if t), key=lambda pair: -len(pair[0]))
     emit, step = np.zeros((N_FEATURES, 2)), np.zeros((2, 2))
     if not pairs:
         return LineModel(emit.tolist(), step.tolist())
     lengths = np.array([len(t) for t, _ in pairs])
-    gold = np.array([y for _, y in pairs])
     # Lines are laid out step by step, so that all documents advance together.
     active = [int(np.searchsorted(-lengths, -t, side="left")) for t in range(lengths[0])]
     rows = np.concatenate([np.array([pairs[d][0][t] for d in range(n)]) for t, n in enumerate(active)])
-    truth = np.concatenate([gold[:n] for n in active])
+    truth = np.concatenate([np.array([pairs[d][1][t] for d in range(n)]) for t, n in enumerate(active)])
     begins = np.concatenate([[0], np.cumsum(active)])
     total = len(rows)
     seen = np.zeros_like(emit)
     np.add.at(seen, (rows, truth[:, None]), 1.0)
     moves = np.zeros((2, 2))
-    np.add.at(moves, (gold, gold), lengths - 1.0)
+    for _, marks in pairs:
+        np.add.at(moves, (marks[:-1], marks[1:]), 1.0)
     first, second = [np.zeros_like(emit), np.zeros_like(step)], [np.zeros_like(emit), np.zeros_like(step)]
     for turn in range(1, rounds + 1):
         scores = emit[rows].sum(axis=1)
@@ -200,7 +215,7 @@ def fit_line_model(documents: DataFrame, labels: DataFrame, max_documents: int =
         .collect()
     )
     rows.sort(key=lambda row: (row.doc_id, row.lines))
-    return fit_chain([row.lines for row in rows], [row.quality for row in rows])
+    return fit_chain(*join_unlike([row.lines for row in rows], [row.quality for row in rows]))
 
 
 def judge(documents: DataFrame, model: LineModel, column: str = "quality", min_share: float = 0.5) -> DataFrame:
