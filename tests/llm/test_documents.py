@@ -58,6 +58,12 @@ def test_fingerprint_links_miss_no_pair(spark):
     assert got == {(i, j) for (i, a), (j, b) in combinations(enumerate(prints), 2) if (a ^ b).bit_count() <= 4}
 
 
+def test_fingerprint_keys_are_never_broadcast(spark, capsys):
+    near_links(spark.range(9).selectExpr("id as node", "id as fp")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups_of_odd_rows(spark):
     text = prose(1, 400)
     rows = documents(spark, [*ODD, text, text.upper(), text + " more", prose(2, 400)])

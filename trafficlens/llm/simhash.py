@@ -153,7 +153,8 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 )
 
     schema = StructType().add("key", "long").add("node", distinct.schema["node"].dataType).add("fp", "long")
-    keyed = distinct.select("node", "fp").mapInArrow(run, schema)
+    # Spark takes the keys for as small as the fingerprints, which are some fifty times fewer: without the hint it would broadcast them.
+    keyed = distinct.select("node", "fp").mapInArrow(run, schema).hint("merge")
     a, b = keyed.alias("a"), keyed.alias("b")
     changed = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
     near = (
