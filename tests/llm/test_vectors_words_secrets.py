@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trafficlens.llm.centroids import cluster_vectors, with_inertia
 from trafficlens.llm.credentials import find_secrets, secret_spans, span_list
 from trafficlens.llm.queries import text_secrets, vector_clusters
-from trafficlens.llm.spelling import spelling_variants
+from trafficlens.llm.spelling import near_words, spelling_variants
 
 
 def expected_clusters(vectors, clusters, rounds, dimensions):
@@ -161,3 +161,9 @@ def test_secrets_of_whole_documents(spark, tmp_path):
     assert [got[i].base_sha256 for i in range(5)] == [digest(s) for s in ("", "", "assign:2000001:2000014", "", "assign:0:13")]
     assert [got[i].n_assign for i in range(5)] == [0, 0, 1, 0, 1] and got[4].n_access == got[4].n_hex == 0
     assert rows.limit(0).select(span_list(find_secrets(F.col("text"))["spans"])).count() == 0
+
+
+def test_signatures_of_words_are_never_broadcast(spark, capsys):
+    near_words(spark.range(9).selectExpr("cast(id as string) as word", "id as n")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -95,7 +95,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
                 [pa.array(found.view(np.int64)), batch.column("word").take(take), batch.column("n").take(take)], ["signature", "word", "n"]
             )
 
-    signed = vocabulary.select("word", "n").mapInArrow(run, "signature long, word string, n long")
+    # Spark takes the signatures for as small as the vocabulary, which has one row for eighteen of them: without the hint it would broadcast them.
+    signed = vocabulary.select("word", "n").mapInArrow(run, "signature long, word string, n long").hint("merge")
     a, b = signed.alias("a"), signed.alias("b")
     one_edit = F.levenshtein("a.word", "b.word", 1) == 1
     pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.word") < F.col("b.word")) & one_edit)
