@@ -25,3 +25,8 @@ def test_signature_changes_when_a_table_grows(spark, tmp_path):
     before = content_signature(spark, path)
     spark.range(3).write.mode("append").parquet(path)
     assert content_signature(spark, path) != before
+
+
+def test_generated_methods_stay_compilable(spark):
+    prepare(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
