@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, rows_of
 from trafficlens.operators.decode import decode_frames
 from trafficlens.plans.capture import capture_and_detect, capture_to_log
-from trafficlens.plans.logs import append_to_day_table
+from trafficlens.plans.logs import append_to_day_table, first_copies
 from trafficlens.session import list_files, read_text, write_once
 from trafficlens.sources import id_cuts
 from trafficlens.sources.keyed import VersionedTable, merge_by_key, read_keyed
@@ -176,3 +176,11 @@ def test_a_file_is_written_once(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="once-"), "a.json")
     assert write_once(spark, path, "first é") and not write_once(spark, path, "second")
     assert read_text(spark, path) == "first é" and list_files(spark, os.path.dirname(path)) == ["a.json"]
+
+
+def test_copies_are_found_with_one_sort(spark, capsys):
+    packets = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "packet_id long, flags string")
+    kept = first_copies(packets)
+    assert sorted(kept.collect()) == [(1, "a"), (2, None)]
+    kept.explain()
+    assert capsys.readouterr().out.count("- Sort [") == 1
