@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.test_reports import T, row, table
@@ -85,6 +86,13 @@ def test_values_in_other_layouts_are_recovered(spark):
     assert got[10] == ("s", None, None, "10.0.0.2", None, None, None, None, "", everything.replace("dst_ip, ", ""))
 
 
+def test_texts_are_trimmed_once_for_repair(spark):
+    names = ["sensor", "timestamp", "src_ip", "dst_ip", "protocol", "src_port", "dst_port", "packet_size", "flags"]
+    raw = spark.range(1).select(F.col("id").alias("packet_id"), *(F.col("id").cast("string").alias(name) for name in names))
+    plan = repair_packets(raw)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("trim(") == 10  # eight texts, and the time twice as its usual layout is read
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_repair_writes_complete_rows_apart(spark, name):
     raw, out = read_table(spark, data_dir(name), "packet_log"), os.path.join(tempfile.mkdtemp(), "repaired")

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import hmac
 import ipaddress
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.operators.origins import attack_origins
-from trafficlens.operators.sharing import pseudonym, share_packets
+from trafficlens.operators.sharing import pseudonym, pseudonyms, share_packets
 from trafficlens.plans.capture import export_frames
 from trafficlens.sources.large_captures import read_large_captures
 
@@ -35,6 +37,20 @@ def test_pseudonyms_share_as_many_first_bits_as_addresses():
     assert changed == 50
 
 
+def test_pseudonyms_of_many_addresses_follow_the_bits_before():
+    draw = random.Random(6)
+    addresses = [0, 2**32 - 1, *(draw.getrandbits(32) for _ in range(500))]
+    want = []
+    for address in addresses:
+        octets, value = address.to_bytes(4, "big"), 0
+        for i in range(32):
+            flips = int.from_bytes(hmac.digest(SECRET, octets[: i // 8], "sha256"), "big")
+            node = 1 << i % 8 | octets[i // 8] >> (8 - i % 8)
+            value = value << 1 | (address >> (31 - i) & 1 ^ flips >> node & 1)
+        want.append(str(ipaddress.IPv4Address(value)))
+    assert pseudonyms(SECRET, np.array(addresses)) == want
+
+
 def test_shared_packets_hold_no_address(spark):
     rows = [
         (1, "s", None, "10.0.0.1", "010.000.000.001", "TCP", 1, 2, 60, "SA"),

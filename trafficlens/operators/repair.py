@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.functions.text import is_dotted_ipv4, strip_ws
+from trafficlens.functions.text import is_dotted_ipv4, parse_timestamp, strip_ws
 
 PROTOCOLS = ("TCP", "UDP", "ICMP", "OTHER")
 
-# Time layouts found in capture logs, each with the exact shape of its text.
+# Time layouts found in capture logs beside the usual one, each with the exact shape of its text.
 TIME_LAYOUTS = {
-    r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z": "yyyy-MM-dd HH:mm:ss",
     r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z": "yyyy-MM-dd'T'HH:mm:ss'Z'",
     r"\A\d\d/\d\d/\d{4} \d\d:\d\d:\d\d\z": "dd/MM/yyyy HH:mm:ss",
 }
@@ -21,7 +20,7 @@ def repaired_time(text: Column) -> Column:
     """A time in any of the known layouts, or as ten digits of epoch seconds, else null."""
     known = [F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(layout))) for shape, layout in TIME_LAYOUTS.items()]
     epoch = F.when(text.rlike(r"\A[0-9]{10}\z"), F.timestamp_seconds(text.try_cast("bigint")))
-    return F.coalesce(*known, epoch)
+    return F.coalesce(parse_timestamp(text), *known, epoch)
 
 
 def _is_whole(text: Column) -> Column:
@@ -38,8 +37,11 @@ def _is_whole(text: Column) -> Column:
 
 def repaired_int(text: Column, least: int, most: int) -> Column:
     """A whole number within the bounds, also written with a fraction or an exponent, else null."""
+    plain = F.length(text).between(1, 9) & (F.translate(text, "0123456789", "") == "")
+    digits = text.try_cast("int")
     number = F.when(text.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
-    return F.when(number.between(least, most) & _is_whole(text), number.try_cast("int"))
+    other = F.when(number.between(least, most) & _is_whole(text), number.try_cast("int"))
+    return F.when(plain, F.when(digits.between(least, most), digits)).otherwise(other)
 
 
 def repair_packets(raw: DataFrame) -> DataFrame:
@@ -47,7 +49,10 @@ def repair_packets(raw: DataFrame) -> DataFrame:
 
     ``missing`` lists the columns without a value, flags aside; it is empty for complete rows.
     """
-    text = {name: strip_ws(F.col(name).cast("string")) for name in raw.columns}
+    texts = ("timestamp", "src_ip", "dst_ip", "protocol", "src_port", "dst_port", "packet_size", "flags")
+    # The texts are stripped in a step of their own, as each is looked at several times.
+    raw = raw.select("packet_id", "sensor", *(strip_ws(F.col(name).cast("string")).alias(name) for name in texts))
+    text = {name: F.col(name) for name in texts}
     protocol = F.upper(text["protocol"])
     columns = {
         "packet_id": F.col("packet_id").cast("bigint"),
