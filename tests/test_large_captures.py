@@ -61,3 +61,8 @@ def test_ranges_give_the_records_of_whole_files(spark, landed, range_bytes):
 def test_one_file_is_read_by_many_tasks(spark, landed):
     rows = read_large_captures(spark, landed, glob="little.pcap", range_bytes=5_000)
     assert rows.select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_small_ranges_share_tasks(spark, landed):
+    ranged = read_large_captures(spark, landed, range_bytes=500)
+    assert ranged.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism

@@ -28,6 +28,7 @@ FILE_HEADER, RECORD_HEADER = 24, 16
 CHAIN = 8  # headers in a row that make a place plausible
 LONGEST_FRAME = 262_144  # the usual upper limit of what a capture stores of a frame
 NEAR_SECONDS = 366 * 86_400  # a capture's records lie within a year of its first one
+TASK_BYTES = 64 << 20  # small ranges share a task, as starting one takes longer than reading them
 MOST_TASKS = 10_000
 BATCH_BYTES = 8 << 20
 
@@ -198,7 +199,8 @@ def read_large_captures(
     ranges = files.select("path", "length", F.explode(begins).alias("begin")).select(
         "*", F.least("length", F.col("begin") + range_bytes).alias("end"), F.lit(None).cast("long").alias("first")
     )
-    tasks = max(1, min(MOST_TASKS, ranges.count()))
+    count, size = ranges.agg(F.count("begin"), F.sum(F.col("end") - F.col("begin"))).first()
+    tasks = max(1, min(MOST_TASKS, count, max(4 * spark.sparkContext.defaultParallelism, (size or 0) // TASK_BYTES)))
     marks = ranges.repartition(tasks).mapInPandas(_marker(opener), MARK_SCHEMA).checkpoint()
     while True:
         placed = _expected(marks)
