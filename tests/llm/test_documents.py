@@ -64,6 +64,13 @@ def test_fingerprint_keys_are_never_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_tables_that_grow_with_the_corpus_are_never_broadcast(spark, capsys):
+    rows = documents(spark, ["a b c d e", "a b c d e", "f g h i j"])
+    simhash_groups(rows).explain()
+    keep_one_per_group(rows).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_near_duplicate_groups_of_odd_rows(spark):
     text = prose(1, 400)
     rows = documents(spark, [*ODD, text, text.upper(), text + " more", prose(2, 400)])

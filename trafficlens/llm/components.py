@@ -17,7 +17,7 @@ from trafficlens.llm.batches import stored
 def _contract(directed: DataFrame) -> DataFrame:
     """Link the neighbours in (node, near) to the smallest of node and neighbours."""
     least = directed.groupBy("node").agg(F.min("near").alias("low")).withColumn("low", F.least("node", "low"))
-    return directed.join(least, "node")
+    return directed.join(least.hint("merge"), "node")  # never broadcast: it grows with the links
 
 
 def _large_star(links: DataFrame) -> DataFrame:

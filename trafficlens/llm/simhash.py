@@ -175,8 +175,9 @@ def _first_of_groups(documents: DataFrame, shingle_words: int, max_bits: int, id
     node = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "version"))
     distinct = stored(prints.groupBy("fp").agg(F.min(node).alias("node")), "distinct-fingerprints")
     groups = connected_components(near_links(distinct.where("node is not null"), max_bits), "a", "b")
-    classes = distinct.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("first"))
-    return prints.join(stored(classes, "fingerprint-groups"), "fp")
+    # These tables grow with the corpus but are small as files: without the hints Spark would gather them on the driver to broadcast them.
+    classes = distinct.join(groups.hint("merge"), "node", "left").select("fp", F.coalesce("component", "node").alias("first"))
+    return prints.join(stored(classes, "fingerprint-groups").hint("merge"), "fp")
 
 
 def simhash_groups(
@@ -204,8 +205,8 @@ def keep_one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: i
     rows = stored(_first_of_groups(documents, shingle_words, max_bits).where("doc_id is not null"), "grouped-rows")
     own = rows.select(F.col("doc_id").alias("_tl_id"), F.col("version").alias("_tl_version"), "first")
     leads = (F.col("_tl_id") == F.col("first.doc_id")) & (F.col("_tl_version") == F.col("first.version"))
-    copies = own.where(~leads).drop("first")
-    repeated = stored(own.where(leads).groupBy("_tl_id", "_tl_version").count().where("count > 1").drop("count"), "repeated-rows")
+    copies = own.where(~leads).drop("first").hint("merge")
+    repeated = stored(own.where(leads).groupBy("_tl_id", "_tl_version").count().where("count > 1").drop("count"), "repeated-rows").hint("merge")
     version = F.xxhash64(F.col("text").cast("string"))
     same = (F.col("doc_id").cast("long") == F.col("_tl_id")) & (version == F.col("_tl_version"))
     kept = documents.join(copies, same, "left_anti")
