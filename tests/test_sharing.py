@@ -15,6 +15,7 @@ from trafficlens.operators.origins import attack_origins
 from trafficlens.operators.sharing import pseudonym, pseudonyms, share_packets
 from trafficlens.plans.capture import export_frames
 from trafficlens.sources.large_captures import read_large_captures
+from trafficlens.sources.pcap_export import write_files
 
 SECRET = b"made up for this test"
 
@@ -104,3 +105,20 @@ def test_exported_frames_come_back_from_the_files(spark, tmp_path):
     assert sorted((r.captured_at, r.orig_len, bytes(r.frame)) for r in back) == sorted(want)
     with pytest.raises(Exception):
         export_frames(frames, str(tmp_path / "out"))
+
+
+def test_writing_files_holds_few_of_them_at_once(spark, tmp_path, monkeypatch):
+    files = spark.range(0, 40, 1, 1).selectExpr("concat(id, '.pcap') as name", "cast(repeat('x', 1000000) as binary) as content")
+    plain = type(files).mapInPandas
+
+    def watched(frame, function, schema):
+        def small(batches):
+            for batch in batches:
+                assert batch["content"].str.len().sum() <= 6_000_000
+                yield batch
+
+        return plain(frame, lambda batches: function(small(batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInPandas", watched)
+    assert write_files(files, str(tmp_path / "files")) == 40
+    assert sorted(f.stat().st_size for f in (tmp_path / "files").glob("*.pcap")) == [1_000_000] * 40

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.operators.numbering import number_rows
-from trafficlens.session import path_exists
+from trafficlens.session import path_exists, python_batches
 from trafficlens.sources.large_captures import storage_of
 
 SNAPSHOT_LENGTH = 262_144
+WRITE_BYTES = 4 << 20  # content that a writing task holds at once, if no file is larger
 # Little-endian magic number, version 2.4, and zero for time zone and accuracy.
 FILE_START = "D4C3B2A1" "0200" "0400" "00000000" "00000000"
 
@@ -73,4 +74,5 @@ def write_files(files: DataFrame, folder: str) -> int:
                 system.move(part, path)
             yield pd.DataFrame({"name": batch["name"]})
 
-    return files.select("name", "content").mapInPandas(write, "name string").agg(F.count("name")).first()[0]
+    with python_batches(files.sparkSession, WRITE_BYTES):
+        return files.select("name", "content").mapInPandas(write, "name string").agg(F.count("name")).first()[0]
