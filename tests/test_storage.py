@@ -54,6 +54,19 @@ def test_csv_log_round_trip_keeps_text(spark):
         append_packet_csv(raw.select("sensor", "packet_id"), folder)
 
 
+def test_csv_records_are_numbered_by_file_and_row_without_a_sort(spark, tmp_path, capsys):
+    # Made-up records; the later files are larger, so tasks take them first.
+    for name, count in (("a", 1), ("b", 0), ("c", 40), ("d", 900)):
+        lines = [f'"{name}\n{row}",x' for row in range(count)]
+        (tmp_path / f"{name}.csv").write_text("\n".join(["flags,my label", *lines, ""]))
+    numbered = read_packet_csv(spark, str(tmp_path))
+    numbered.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+    got = [r.flags for r in sorted(numbered.collect(), key=lambda r: r.packet_id)]
+    assert got == ["a\n0", *(f"c\n{i}" for i in range(40)), *(f"d\n{i}" for i in range(900))]
+    assert sorted(r.packet_id for r in numbered.collect()) == list(range(941))
+
+
 def test_day_table_merges_on_packet_id(spark):
     parsed = parse_packet_log(spark.createDataFrame(ODD_TEXT, RAW))
     table = os.path.join(tempfile.mkdtemp(prefix="days-"), "t")
