@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import encoding
+from trafficlens.llm.batches import stored
 from trafficlens.llm.components import connected_components
 from trafficlens.llm.decontaminate import benchmark_overlap, drop_contaminated
 from trafficlens.llm.language_id import fit_languages, identify
@@ -90,6 +93,21 @@ def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, own), (1, first), (5, own), (5, other)])
 
 
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+
+    before = shuffles()
+    rows = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    end = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < end:  # they are removed in the background
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert rows.count() == 7
+
+
 def test_near_lines_are_removed_after_the_first(spark):
     line, other = prose(3, 60), prose(4, 60)
     rows = documents(spark, [f"{line}\n\n{other}\nshort one", f"{line} end\nnew here\nSHORT  one", f"{other[:200]}\n{line}", *ODD])

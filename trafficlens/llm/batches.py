@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from trafficlens.session import run_dir
+from trafficlens.session import brief_shuffles, run_dir
 
 BATCH_BYTES = 2_000_000
 
@@ -45,10 +45,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 
     Steps that are read more than once are computed once this way, and a lost
-    executor does not have to compute them again.
+    executor does not have to compute them again. The files are compressed well, as they stay
+    until the session ends; the shuffles behind them don't.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with brief_shuffles(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -265,6 +265,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, crowd: int = CROW
         .groupBy(F.col("doc_id").alias("_tl_id"), F.col("version").alias("_tl_version"))
         .agg(F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("span.begin")).alias("begin"), (F.col("start") + F.col("span.end") + length - 1).alias("end")))).alias("_tl_spans"))
     )
+    spans = stored(spans, "removed-spans")
 
     @F.arrow_udf("struct<kept:binary,n_removed:long,n_spans:long>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
