@@ -288,6 +288,7 @@ def dedup_lines(documents: DataFrame, counts: bool = False) -> DataFrame:
     )
     if not counts:
         removed = removed.where(F.size("_tl_removed") > 0)
+    removed = stored(removed, "removed-lines")
     text = F.col("text").cast("string")
     cut = documents.join(
         removed, (F.col("doc_id").cast("long") == F.col("_tl_id")) & (F.xxhash64(text) == F.col("_tl_version")), "left"
